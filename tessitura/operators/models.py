@@ -87,3 +87,28 @@ def fit_indexed_features(df: DataFrame, features: str, max_categories: int):
 def with_prediction_label(df: DataFrame, out: str, as_double: bool) -> DataFrame:
     col = F.col("predicted_text")
     return df.withColumn(out, col.cast("double") if as_double else col).drop("predicted_text")
+
+
+def save_model(model: PipelineModel, folder: str) -> str:
+    """Save a fitted pipeline as a new version below ``folder``; returns its path."""
+    from tessitura.sources.sinks import _stamp, record_version
+    path = f"{folder.rstrip('/')}/v={_stamp()}"
+    model.write().save(path)
+    record_version(model_spark(), folder, path.rsplit("/", 1)[1])
+    return path
+
+
+def load_latest_model(spark, folder: str) -> PipelineModel | None:
+    from tessitura.sources.sinks import latest_snapshot
+    path = latest_snapshot(spark, folder)
+    return PipelineModel.load(path) if path else None
+
+
+def model_spark():
+    from pyspark.sql import SparkSession
+    return SparkSession.getActiveSession()
+
+
+def scoring_stages(model: PipelineModel) -> PipelineModel:
+    """The fitted pipeline without its label indexer, for rows whose label is unknown."""
+    return PipelineModel(stages=model.stages[1:])

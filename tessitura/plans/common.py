@@ -1,25 +1,46 @@
-"""Shared building blocks of the track reports: current rows, validity, genres."""
+"""Shared building blocks of the track reports: current rows, validity, genres.
+
+Each helper has a DataFrame form (``*_of``), used by jobs that take any
+input path or glob, and a table form reading ``tracks`` from a folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessitura.operators.tracks import current_deliveries, drop_unlabelled, keep_positive, with_genre
-from tessitura.sources.tables import read_table
+from tessitura.sources.tables import TRACKS, read_table
+
+
+def read_tracks(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Track deliveries from Parquet files, folders or globs, with the declared schema."""
+    return spark.read.schema(TRACKS).parquet(*([path] if isinstance(path, str) else path))
+
+
+def current_of(raw: DataFrame, *columns: str) -> DataFrame:
+    cols = ["track_id", "loaded_at", *[c for c in dict.fromkeys(columns) if c not in ("track_id", "loaded_at")]]
+    return current_deliveries(raw.select(*cols))
+
+
+def valid_with_genre_of(raw: DataFrame, *columns: str) -> DataFrame:
+    cols = ["artist_terms", "year", "tempo", "time_signature", *columns]
+    return with_genre(keep_positive(current_of(raw, *cols)))
+
+
+def labelled_of(raw: DataFrame, *columns: str) -> DataFrame:
+    return drop_unlabelled(valid_with_genre_of(raw, *columns))
 
 
 def current_tracks(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Current row (latest delivery) of every track, with the given columns."""
-    cols = ["track_id", "loaded_at", *[c for c in columns if c not in ("track_id", "loaded_at")]]
-    return current_deliveries(read_table(spark, tables_dir, "tracks").select(*cols))
+    return current_of(read_table(spark, tables_dir, "tracks"), *columns)
 
 
 def valid_tracks_with_genre(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Valid current tracks with ``term`` and ``genre`` (genre may be null)."""
-    cols = ["artist_terms", "year", "tempo", "time_signature", *columns]
-    return with_genre(keep_positive(current_tracks(spark, tables_dir, *dict.fromkeys(cols))))
+    return valid_with_genre_of(read_table(spark, tables_dir, "tracks"), *columns)
 
 
 def labelled_tracks(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Valid current tracks whose first term maps to a genre."""
-    return drop_unlabelled(valid_tracks_with_genre(spark, tables_dir, *columns))
+    return labelled_of(read_table(spark, tables_dir, "tracks"), *columns)

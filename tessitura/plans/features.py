@@ -17,7 +17,8 @@ from tessitura.functions.series import channel_drift, channel_means, mean_diff,
 from tessitura.operators.counts import count_by
 from tessitura.operators.features import (N_FEATURES, SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
-from tessitura.plans.common import current_tracks, labelled_tracks
+from tessitura.plans.common import current_tracks, labelled_of, labelled_tracks
+from tessitura.sources.tables import read_table
 from tessitura.session import job_folder
 from tessitura.sources.sinks import write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS
@@ -56,25 +57,44 @@ def pitch_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("track_id", channel_means("segments_pitches").alias("means"))
 
 
+def song_features_of(raw: DataFrame) -> DataFrame:
+    return build_features(labelled_of(raw, *SCALAR_SLOTS, *LIST_COLUMNS))
+
+
 def song_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """43 features of every valid labelled current track (slots may be null or NaN)."""
-    tracks = labelled_tracks(spark, tables_dir, *SCALAR_SLOTS, *LIST_COLUMNS)
-    return build_features(tracks)
+    return song_features_of(read_table(spark, tables_dir, "tracks"))
+
+
+def flag_features(feats: DataFrame) -> DataFrame:
+    return feats.select(*[c for c in feats.columns if c != "features"], "features",
+                        has_null("features").alias("has_null"),
+                        all_defined("features").alias("defined"))
+
+
+def write_training_table_of(raw: DataFrame, folder: str) -> str:
+    """Featurise once and write the table with null/defined flags; returns the version folder."""
+    return write_snapshot(flag_features(song_features_of(raw)), folder)
 
 
 def write_training_table(spark: SparkSession, tables_dir: str) -> str:
-    """Featurise once and write the table with a ``defined`` flag; returns its folder."""
-    feats = song_features(spark, tables_dir)
-    flagged = feats.select("track_id", "genre", "features",
-                           has_null("features").alias("has_null"),
-                           all_defined("features").alias("defined"))
-    return write_snapshot(flagged, f"{job_folder(spark, 'training_table', tables_dir)}/features")
+    return write_training_table_of(read_table(spark, tables_dir, "tracks"),
+                                   f"{job_folder(spark, 'training_table', tables_dir)}/features")
 
 
 def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(write_training_table(spark, tables_dir))
 
 
+def drop_report(rows: DataFrame) -> DataFrame:
+    """Counts of labelled rows, rows with a null slot, with a non-finite slot, and kept rows."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count(F.when(F.col("has_null"), 1)).alias("n_null"),
+        F.count(F.when(~F.col("has_null") & ~F.col("defined"), 1)).alias("n_nonfinite"),
+        F.count(F.when(F.col("defined"), 1)).alias("n_kept"))
+
+
 def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table: genre label and 43 defined features per track."""
     rows = _training_rows(spark, tables_dir)
@@ -82,12 +102,7 @@ def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _training_rows(spark, tables_dir)
-    return rows.agg(
-        F.count(F.lit(1)).alias("n_labelled"),
-        F.count(F.when(F.col("has_null"), 1)).alias("n_null"),
-        F.count(F.when(~F.col("has_null") & ~F.col("defined"), 1)).alias("n_nonfinite"),
-        F.count(F.when(F.col("defined"), 1)).alias("n_kept"))
+    return drop_report(_training_rows(spark, tables_dir))
 
 
 def genre_feature_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,10 +142,13 @@ def genre_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_index(count_by(labelled_tracks(spark, tables_dir), "genre"))
 
 
+def labels_in_order(index: DataFrame, label: str = "genre") -> list[str]:
+    """Label names in index order (one per genre, so a dozen values)."""
+    return [r[label] for r in index.orderBy("index").collect()]
+
+
 def genre_labels(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Genre names in index order (at most one per taxonomy category)."""
-    rows = genre_label_index(spark, tables_dir).orderBy("index").collect()
-    return [r["genre"] for r in rows]
+    return labels_in_order(genre_label_index(spark, tables_dir))
 
 
 def label_indexer(labels: list[str], input_col: str, output_col: str) -> StringIndexerModel:

@@ -44,9 +44,14 @@ def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet",
     out = f"{table_dir.rstrip('/')}/{version}"
     writer = (df.coalesce(1) if single_file else df).write.mode("errorifexists")
     writer.format(fmt).save(out)
+    record_version(spark, table_dir, version)
+    return out
+
+
+def record_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Append a committed version name to the table's version log."""
     (spark.createDataFrame([(version,)], "value string").coalesce(1)
           .write.mode("append").text(f"{table_dir.rstrip('/')}/{VERSIONS}"))
-    return out
 
 
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
