@@ -44,3 +44,48 @@ def valid_tracks_with_genre(spark: SparkSession, tables_dir: str, *columns: str)
 def labelled_tracks(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Valid current tracks whose first term maps to a genre."""
     return labelled_of(read_table(spark, tables_dir, "tracks"), *columns)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered under their own names.
+# The fragments restate the current-row, first-term and genre rules independently of the
+# Spark expressions, so the reports can be checked against a second engine.
+
+def sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _genre_case(term: str) -> str:
+    from tessitura.functions.taxonomy import GENRE_KEYWORDS, TERM_GENRES
+    keywords = " ".join(f"WHEN contains(lower({term}), {sql_text(k)}) THEN {sql_text(g)}"
+                        for k, g in GENRE_KEYWORDS)
+    dictionary = " ".join(f"WHEN {sql_text(k)} THEN {sql_text(g)}" for k, g in TERM_GENRES.items())
+    return f"CASE {keywords} ELSE (CASE lower({term}) {dictionary} END) END"
+
+
+def keyword_case_sql(term: str) -> str:
+    from tessitura.functions.taxonomy import GENRE_KEYWORDS
+    return "CASE " + " ".join(f"WHEN contains({term}, {sql_text(k)}) THEN {sql_text(g)}"
+                              for k, g in GENRE_KEYWORDS) + " END"
+
+
+def dictionary_case_sql(term: str) -> str:
+    from tessitura.functions.taxonomy import TERM_GENRES
+    return f"CASE {term} " + " ".join(f"WHEN {sql_text(k)} THEN {sql_text(g)}"
+                                      for k, g in TERM_GENRES.items()) + " END"
+
+
+CURRENT_TRACKS_SQL = """
+SELECT * FROM tracks
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY loaded_at DESC) = 1
+"""
+STRIPPED_TERMS_SQL = "translate(artist_terms, '\\\"[]', '')"
+FIRST_TERM_SQL = f"split_part({STRIPPED_TERMS_SQL}, ', ', 1)"
+VALID_SQL = "(year > 0 AND tempo > 0 AND time_signature > 0)"
+GENRE_SQL = _genre_case(f"({FIRST_TERM_SQL})")
+
+# Valid current tracks with their lower-cased first term and genre (null when unlabelled).
+VALID_WITH_GENRE_SQL = f"""
+SELECT *, lower({FIRST_TERM_SQL}) AS term, {GENRE_SQL} AS genre
+FROM ({CURRENT_TRACKS_SQL}) c WHERE coalesce({VALID_SQL}, false)
+"""
+LABELLED_SQL = f"SELECT * FROM ({VALID_WITH_GENRE_SQL}) v WHERE genre IS NOT NULL"

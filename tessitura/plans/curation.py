@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tessitura.functions.lists import first_term
 from tessitura.operators.features import SCALAR_SLOTS, parse_track_lists
 from tessitura.operators.tracks import failed_rules, is_valid
-from tessitura.plans.common import current_of
+from tessitura.plans.common import CURRENT_TRACKS_SQL, VALID_SQL, current_of
 from tessitura.session import job_folder
 from tessitura.sources.sinks import append_batches, logged_batch_keys, read_batches, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS, read_table
@@ -124,3 +124,40 @@ def upserted_table(spark: SparkSession, log_dir: str) -> DataFrame:
 def upsert_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_deliveries(read_table(spark, tables_dir, "tracks"),
                             f"{job_folder(spark, 'upsert_tracks', tables_dir)}/log")
+
+
+# Reference SQL (DuckDB) for the exact reports above.
+
+FAILED_RULES_SQL = f"""
+SELECT track_id, loaded_at,
+       list_filter([CASE WHEN NOT coalesce(year > 0, false) THEN 'year' END,
+                    CASE WHEN NOT coalesce(tempo > 0, false) THEN 'tempo' END,
+                    CASE WHEN NOT coalesce(time_signature > 0, false) THEN 'time_signature' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM ({CURRENT_TRACKS_SQL}) c WHERE NOT coalesce({VALID_SQL}, false)
+"""
+REDELIVERED_TRACKS_SQL = """
+SELECT track_id, count(*)::BIGINT AS rows, count(DISTINCT loaded_at)::BIGINT AS deliveries,
+       (count(*) - count(DISTINCT loaded_at))::BIGINT AS copies,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(DISTINCT (artist_id, artist_name, title, release, artist_terms, artist_terms_freq,
+                       artist_familiarity, song_hotness, duration, end_of_fade_in, key, loudness, mode,
+                       start_of_fade_out, tempo, time_signature, year, sections_start, segments_start,
+                       tatums_start, bars_start, beats_start, segments_loudness_max, segments_timbre,
+                       segments_pitches, analyzed_at)) > 1 AS changed
+FROM tracks GROUP BY track_id HAVING count(*) > 1
+"""
+NEWEST_DELIVERY_SQL = f"""
+SELECT c.track_id, c.loaded_at, d.deliveries, c.artist_terms, c.year, c.tempo, c.time_signature
+FROM ({CURRENT_TRACKS_SQL}) c
+JOIN (SELECT track_id, count(DISTINCT loaded_at)::BIGINT AS deliveries FROM tracks GROUP BY track_id) d
+USING (track_id)
+"""
+DAILY_ANALYSIS_COUNTS_SQL = f"""
+WITH cur AS (SELECT CAST(analyzed_at AS DATE) AS day, count(*)::BIGINT AS tracks
+             FROM ({CURRENT_TRACKS_SQL}) c GROUP BY ALL),
+dl AS (SELECT day, count(*)::BIGINT AS deliveries
+       FROM (SELECT DISTINCT track_id, loaded_at, CAST(analyzed_at AS DATE) AS day FROM tracks) x GROUP BY ALL)
+SELECT day, coalesce(tracks, 0)::BIGINT AS tracks, coalesce(deliveries, 0)::BIGINT AS deliveries
+FROM cur FULL OUTER JOIN dl USING (day)
+"""

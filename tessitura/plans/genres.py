@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.tracks import ANALYSED_COLUMNS
-from tessitura.plans.common import current_tracks, labelled_tracks, valid_tracks_with_genre
+from tessitura.plans.common import (CURRENT_TRACKS_SQL, LABELLED_SQL, VALID_SQL, VALID_WITH_GENRE_SQL,
+                                    current_tracks, labelled_tracks, valid_tracks_with_genre)
 from tessitura.operators.tracks import keep_positive
 from tessitura.session import job_folder
 from tessitura.sources.sinks import write_json
@@ -100,3 +101,35 @@ def approx_distinct_first_terms(spark: SparkSession, tables_dir: str) -> DataFra
     return tracks.groupBy("genre").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("distinct_terms"))
+
+
+# Reference SQL (DuckDB) for the exact reports above.
+
+VALID_GENRE_COUNTS_SQL = f"""
+SELECT genre, count(*)::BIGINT AS count FROM ({LABELLED_SQL}) l
+GROUP BY genre ORDER BY count DESC, genre
+"""
+LABEL_COVERAGE_SQL = f"""
+SELECT count(*)::BIGINT AS n_before, count(genre)::BIGINT AS n_after FROM ({VALID_WITH_GENRE_SQL}) v
+"""
+TOP_TEN_GENRES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, genre))::INT AS rank, genre, count
+FROM ({VALID_GENRE_COUNTS_SQL}) g ORDER BY rank LIMIT 10
+"""
+GENRE_YEAR_COUNTS_SQL = f"""
+SELECT year, genre, count(*)::BIGINT AS count FROM ({LABELLED_SQL}) l GROUP BY year, genre
+"""
+ARTIST_GENRE_COUNTS_SQL = f"""
+SELECT artist_id, genre, count(*)::BIGINT AS count FROM ({LABELLED_SQL}) l GROUP BY artist_id, genre
+"""
+VALID_TRACK_COLUMNS_SQL = f"""
+SELECT track_id, artist_terms, duration, end_of_fade_in, key, loudness, mode, start_of_fade_out,
+       tempo, time_signature, year, sections_start, segments_start, tatums_start, bars_start,
+       beats_start, segments_loudness_max, segments_timbre, segments_pitches
+FROM ({CURRENT_TRACKS_SQL}) c WHERE coalesce({VALID_SQL}, false)
+"""
+RUN_SUMMARY_SQL = f"""
+SELECT 'songs_before' AS name, count(*)::BIGINT AS count FROM ({VALID_WITH_GENRE_SQL}) v
+UNION ALL SELECT 'songs_after', count(genre)::BIGINT FROM ({VALID_WITH_GENRE_SQL}) v
+UNION ALL SELECT 'genre:' || genre, count(*)::BIGINT FROM ({LABELLED_SQL}) l GROUP BY genre
+"""

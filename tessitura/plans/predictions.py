@@ -62,3 +62,55 @@ def prediction_preview(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     """
     test = unique_predictions(spark, tables_dir).filter(F.col("split") == "test")
     return preview(test, "model", "track_id", k).select("model", "track_id", "label", "predicted_label")
+
+
+# Reference SQL (DuckDB) for the reports above.
+UNIQUE_PREDICTIONS_SQL = """
+SELECT DISTINCT track_id, model, split, label, predicted_label FROM saved_predictions
+"""
+CONFUSION_CELLS_SQL = f"""
+SELECT model, split, label, predicted_label, count(*)::BIGINT AS count
+FROM ({UNIQUE_PREDICTIONS_SQL}) u GROUP BY ALL
+"""
+_CLASS_STATS_SQL = f"""
+WITH u AS ({UNIQUE_PREDICTIONS_SQL}),
+s AS (SELECT model, split, label AS genre, count(*) AS support,
+             sum(CASE WHEN label = predicted_label THEN 1 ELSE 0 END) AS tp FROM u GROUP BY ALL),
+p AS (SELECT model, split, predicted_label AS genre, count(*) AS predicted FROM u GROUP BY ALL)
+SELECT model, split, genre, coalesce(support, 0)::BIGINT AS support,
+       coalesce(predicted, 0)::BIGINT AS predicted, coalesce(tp, 0)::BIGINT AS tp
+FROM s FULL OUTER JOIN p USING (model, split, genre)
+"""
+GROUP_ACCURACY_SQL = f"""
+SELECT model, split, count(*)::BIGINT AS rows,
+       sum(CASE WHEN label = predicted_label THEN 1 ELSE 0 END)::BIGINT AS correct,
+       sum(CASE WHEN label = predicted_label THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM ({UNIQUE_PREDICTIONS_SQL}) u GROUP BY ALL
+"""
+GROUP_WEIGHTED_PRECISION_SQL = f"""
+WITH c AS ({_CLASS_STATS_SQL}), n AS (SELECT model, split, sum(support) AS n FROM c GROUP BY ALL)
+SELECT model, split,
+       sum(CASE WHEN predicted > 0 THEN support / n * tp / predicted ELSE 0 END) AS weighted_precision
+FROM c JOIN n USING (model, split) WHERE support > 0 GROUP BY ALL
+"""
+GROUP_WEIGHTED_RECALL_SQL = f"""
+WITH c AS ({_CLASS_STATS_SQL}), n AS (SELECT model, split, sum(support) AS n FROM c GROUP BY ALL)
+SELECT model, split, sum(support / n * tp / support) AS weighted_recall
+FROM c JOIN n USING (model, split) WHERE support > 0 GROUP BY ALL
+"""
+GROUP_ERROR_SQL = f"SELECT model, split, 1 - accuracy AS error FROM ({GROUP_ACCURACY_SQL}) a"
+METRIC_LONG_TABLE_SQL = f"""
+SELECT model, split, 'accuracy' AS metric, accuracy AS value FROM ({GROUP_ACCURACY_SQL}) a
+UNION ALL SELECT model, split, 'weightedPrecision', weighted_precision FROM ({GROUP_WEIGHTED_PRECISION_SQL}) p
+UNION ALL SELECT model, split, 'weightedRecall', weighted_recall FROM ({GROUP_WEIGHTED_RECALL_SQL}) r
+"""
+PER_GENRE_PRECISION_RECALL_SQL = f"""
+SELECT model, split, genre, support, predicted, tp,
+       CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
+       CASE WHEN support > 0 THEN tp / support END AS recall
+FROM ({_CLASS_STATS_SQL}) c
+"""
+FIRST_TEST_PREDICTIONS_SQL = f"""
+SELECT model, track_id, label, predicted_label FROM ({UNIQUE_PREDICTIONS_SQL}) u WHERE split = 'test'
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY track_id) <= 5
+"""

@@ -157,3 +157,41 @@ def upsert_book_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     books = read_table(spark, tables_dir, "books")
     return merge_book_counts(lines, book_arrivals(books, lines),
                              f"{job_folder(spark, 'book_word_counts', tables_dir)}/log")
+
+
+# Reference SQL (DuckDB) for the exact reports above.
+_TOKENS_SQL = ("CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+               "ELSE string_split(rtrim(value, ' '), ' ') END")
+LINE_TOKENS_SQL = f"""
+SELECT book_id, line_no, (unnest(range(len(t))))::INT AS position, unnest(t) AS word
+FROM (SELECT book_id, line_no, {_TOKENS_SQL} AS t FROM book_lines) l
+"""
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest({_TOKENS_SQL}) AS word FROM book_lines) t GROUP BY word
+"""
+WORD_COUNT_LINES_SQL = f"SELECT '(' || word || ',' || count || ')' AS line FROM ({WORD_COUNTS_SQL}) c"
+TOP_TEN_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, word))::INT AS rank, word, count
+FROM ({WORD_COUNTS_SQL}) c ORDER BY rank LIMIT 10
+"""
+BOOK_TOKEN_TOTALS_SQL = f"""
+WITH l AS (SELECT book_id, {_TOKENS_SQL} AS t FROM book_lines),
+per AS (SELECT book_id, count(*)::BIGINT AS lines, sum(len(t))::BIGINT AS tokens,
+               sum(len(list_filter(t, lambda x: x = '')))::BIGINT AS empty_tokens FROM l GROUP BY book_id),
+w AS (SELECT book_id, count(DISTINCT word)::BIGINT AS distinct_words
+      FROM (SELECT book_id, unnest(t) AS word FROM l) x GROUP BY book_id)
+SELECT book_id, lines, tokens, empty_tokens, coalesce(distinct_words, 0)::BIGINT AS distinct_words
+FROM per LEFT JOIN w USING (book_id)
+"""
+UNCATALOGUED_BOOKS_SQL = """
+WITH l AS (SELECT book_id, count(*)::BIGINT AS lines FROM book_lines GROUP BY book_id)
+SELECT coalesce(l.book_id, b.book_id) AS book_id,
+       CASE WHEN b.book_id IS NULL THEN 'no_catalogue_row' ELSE 'no_lines' END AS issue,
+       coalesce(l.lines, 0)::BIGINT AS lines
+FROM l FULL OUTER JOIN books b ON l.book_id = b.book_id
+WHERE l.book_id IS NULL OR b.book_id IS NULL
+"""
+BOOK_WORD_COUNTS_SQL = f"""
+SELECT book_id, word, count(*)::BIGINT AS count
+FROM (SELECT book_id, unnest({_TOKENS_SQL}) AS word FROM book_lines) t GROUP BY book_id, word
+"""
