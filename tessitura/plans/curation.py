@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from tessitura.functions.lists import first_term
 from tessitura.operators.features import SCALAR_SLOTS, parse_track_lists
 from tessitura.operators.tracks import failed_rules, is_valid
-from tessitura.plans.common import CURRENT_TRACKS_SQL, VALID_SQL, current_of
+from tessitura.plans.common import CURRENT_TRACKS_SQL, FIRST_TERM_SQL, VALID_SQL, current_of
+from tessitura.plans.features import PARSED_CURRENT_SQL
 from tessitura.session import job_folder
 from tessitura.sources.sinks import append_batches, logged_batch_keys, read_batches, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS, read_table
@@ -161,3 +162,8 @@ dl AS (SELECT day, count(*)::BIGINT AS deliveries
 SELECT day, coalesce(tracks, 0)::BIGINT AS tracks, coalesce(deliveries, 0)::BIGINT AS deliveries
 FROM cur FULL OUTER JOIN dl USING (day)
 """
+
+CURATED_TRACKS_SQL = f"""
+SELECT {", ".join(c if c != "first_term" else f"{FIRST_TERM_SQL} AS first_term" for c in CURATED_COLUMNS)}
+FROM ({PARSED_CURRENT_SQL}) p WHERE coalesce({VALID_SQL}, false)
+"""

@@ -17,7 +17,7 @@ from tessitura.functions.series import channel_drift, channel_means, mean_diff,
 from tessitura.operators.counts import count_by
 from tessitura.operators.features import (N_FEATURES, SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
-from tessitura.plans.common import current_tracks, labelled_of, labelled_tracks
+from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_of, labelled_tracks
 from tessitura.sources.tables import read_table
 from tessitura.session import job_folder
 from tessitura.sources.sinks import write_snapshot
@@ -176,3 +176,102 @@ def one_hot_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 assert N_FEATURES == 43
+
+
+# Reference SQL (DuckDB) for the reports above. Series maths is restated from the definitions:
+# mean difference from the end items, drift as first minus last item of each channel, channel
+# means as explicit sums; lists index from 1 in DuckDB.
+
+
+def _parse_sql(c: str) -> str:
+    return (f"list_transform(string_split(translate({c}, '\\\"[]', ''), ', '), "
+            f"lambda x: TRY_CAST(x AS DOUBLE))")
+
+
+def _mean_diff_sql(x: str) -> str:
+    return f"(CASE WHEN len({x}) >= 2 THEN ({x}[len({x})] - {x}[1]) / (len({x}) - 1) END)"
+
+
+_TWELVE_NULLS = "list_transform(range(12), lambda j: NULL::DOUBLE)"
+
+
+def _drift_sql(x: str) -> str:
+    return (f"(CASE WHEN len({x}) >= 12 THEN list_transform(range(12), lambda j: "
+            f"({x}[j + 1] - {x}[j + 1 + 12 * ((len({x}) - 1 - j) // 12)]) / (len({x}) // 12)) "
+            f"ELSE {_TWELVE_NULLS} END)")
+
+
+def _means_sql(x: str) -> str:
+    channel = f"list_filter({x}, lambda v, i: (i - 1) % 12 = j)"
+    return (f"(CASE WHEN len({x}) >= 12 THEN list_transform(range(12), lambda j: "
+            f"CASE WHEN list_bool_or(list_transform({channel}, lambda v: v IS NULL)) THEN NULL "
+            f"ELSE list_sum({channel}) / (len({x}) // 12) END) ELSE {_TWELVE_NULLS} END)")
+
+
+_PARSED = ", ".join(f"{_parse_sql(c)} AS {c}" for c in LIST_COLUMNS)
+_OTHER = "* EXCLUDE (" + ", ".join(LIST_COLUMNS) + ")"
+PARSED_CURRENT_SQL = f"SELECT {_OTHER}, {_PARSED} FROM ({CURRENT_TRACKS_SQL}) c"
+PARSED_LABELLED_SQL = f"SELECT {_OTHER}, {_PARSED} FROM ({LABELLED_SQL}) c"
+
+TYPED_TRACK_ARRAYS_SQL = f"SELECT track_id, {', '.join(LIST_COLUMNS)} FROM ({PARSED_CURRENT_SQL}) p"
+SERIES_LENGTHS_SQL = f"""
+SELECT track_id, len(segments_start)::INT AS n_segments, len(sections_start)::INT AS n_sections,
+       len(bars_start)::INT AS n_bars, len(beats_start)::INT AS n_beats, len(tatums_start)::INT AS n_tatums
+FROM ({PARSED_CURRENT_SQL}) p
+"""
+MEAN_DIFFERENCES_SQL = f"""
+SELECT track_id, {_mean_diff_sql('sections_start')} AS sections, {_mean_diff_sql('segments_start')} AS segments,
+       {_mean_diff_sql('tatums_start')} AS tatums, {_mean_diff_sql('bars_start')} AS bars,
+       {_mean_diff_sql('beats_start')} AS beats, {_mean_diff_sql('segments_loudness_max')} AS loudness_max
+FROM ({PARSED_CURRENT_SQL}) p
+"""
+TIMBRE_DRIFT_SQL = f"SELECT track_id, {_drift_sql('segments_timbre')} AS drift FROM ({PARSED_CURRENT_SQL}) p"
+PITCH_MEANS_SQL = f"SELECT track_id, {_means_sql('segments_pitches')} AS means FROM ({PARSED_CURRENT_SQL}) p"
+
+_FEATURES = (
+    "list_concat([" + ", ".join(f"{c}::DOUBLE" for c in SCALAR_SLOTS) + ", "
+    + ", ".join(_mean_diff_sql(c) for c in ("sections_start", "segments_start", "tatums_start",
+                                              "bars_start", "beats_start", "segments_loudness_max")) + ", "
+    + ", ".join(f"len({c})::DOUBLE" for c in ("segments_start", "sections_start", "bars_start", "beats_start"))
+    + f"], {_drift_sql('segments_timbre')}, {_means_sql('segments_pitches')})"
+)
+SONG_FEATURES_SQL = f"SELECT track_id, genre, {_FEATURES} AS features FROM ({PARSED_LABELLED_SQL}) p"
+_DEFINED = "list_bool_and(list_transform(features, lambda v: v IS NOT NULL AND isfinite(v)))"
+_HAS_NULL = "list_bool_or(list_transform(features, lambda v: v IS NULL))"
+DEFINED_FEATURE_ROWS_SQL = f"""
+SELECT track_id, genre AS label, features FROM ({SONG_FEATURES_SQL}) f WHERE {_DEFINED}
+"""
+FEATURE_DROP_COUNTS_SQL = f"""
+SELECT count(*)::BIGINT AS n_labelled, count(*) FILTER (WHERE {_HAS_NULL})::BIGINT AS n_null,
+       count(*) FILTER (WHERE NOT {_HAS_NULL} AND NOT {_DEFINED})::BIGINT AS n_nonfinite,
+       count(*) FILTER (WHERE {_DEFINED})::BIGINT AS n_kept
+FROM ({SONG_FEATURES_SQL}) f
+"""
+GENRE_SLOT_MEANS_SQL = f"""
+SELECT genre, slot, count(*)::BIGINT AS tracks, avg(v) AS mean
+FROM (SELECT label AS genre, (unnest(range(len(features))))::INT AS slot, unnest(features) AS v
+      FROM ({DEFINED_FEATURE_ROWS_SQL}) d) x GROUP BY genre, slot
+"""
+_BUCKET_42 = "(('0x' || substr(md5('42:' || track_id), 1, 8))::BIGINT % 100)::INT"
+TRACK_BUCKETS_SQL = f"""
+SELECT track_id, {_BUCKET_42} AS bucket, CASE WHEN {_BUCKET_42} < 70 THEN 'train' ELSE 'test' END AS split
+FROM ({CURRENT_TRACKS_SQL}) c
+"""
+SPLIT_GENRE_COUNTS_SQL = f"""
+SELECT CASE WHEN {_BUCKET_42} < 70 THEN 'train' ELSE 'test' END AS split, label AS genre, count(*)::BIGINT AS count
+FROM ({DEFINED_FEATURE_ROWS_SQL}) d GROUP BY ALL
+"""
+GENRE_INDEX_SQL = f"""
+SELECT genre, (row_number() OVER (ORDER BY count(*) DESC, genre) - 1)::INT AS index, count(*)::BIGINT AS count
+FROM ({LABELLED_SQL}) l GROUP BY genre
+"""
+LABEL_ROUNDTRIP_SQL = f"""
+SELECT l.track_id, l.genre, i.index AS label_index, i.genre AS decoded
+FROM ({LABELLED_SQL}) l JOIN ({GENRE_INDEX_SQL}) i USING (genre)
+"""
+ONE_HOT_SQL = f"""
+SELECT l.track_id, l.genre, i.index AS label_index,
+       list_transform(range((SELECT count(*) FROM ({GENRE_INDEX_SQL}) k) - 1),
+                      lambda p: CASE WHEN p = i.index THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS one_hot
+FROM ({LABELLED_SQL}) l JOIN ({GENRE_INDEX_SQL}) i USING (genre)
+"""
