@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessitura.session import materialize
+
 _SUMMARY_SCHEMA = "item string, count long, total long, slack long, counter boolean"
 
 
@@ -56,7 +58,8 @@ def frequent_items(df: DataFrame, column: str, share: float, error: float) -> Da
     capacity = math.ceil(1 / error)
     summaries = (df.select(F.col(column).cast("string").alias(column))
                    .filter(F.col(column).isNotNull())
-                   .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA)).cache()
+                   .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA))
+    summaries = materialize(summaries)
     totals = summaries.filter(~F.col("counter")).agg(F.sum("total"), F.sum("slack")).first()
     n_items, slack = int(totals[0] or 0), int(totals[1] or 0)
     estimates = (summaries.filter(F.col("counter")).groupBy("item")

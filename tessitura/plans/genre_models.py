@@ -110,7 +110,7 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
     stop replaces all of them. Returns the 18-row metric report.
     """
     raw = read_tracks(spark, tracks)
-    summary = run_summary(valid_with_genre_of(raw)).cache()
+    summary = run_summary(valid_with_genre_of(raw))
     write_json(summary.filter(F.col("name").startswith("genre:")).orderBy(F.desc("count"), "name"),
                f"{out_dir}/data_used/genre_counts")
     write_json(summary.filter(~F.col("name").startswith("genre:")), f"{out_dir}/data_used/song_counts")

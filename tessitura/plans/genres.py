@@ -16,7 +16,7 @@ from tessitura.operators.tracks import ANALYSED_COLUMNS
 from tessitura.plans.common import (CURRENT_TRACKS_SQL, LABELLED_SQL, VALID_SQL, VALID_WITH_GENRE_SQL,
                                     current_tracks, labelled_tracks, valid_tracks_with_genre)
 from tessitura.operators.tracks import keep_positive
-from tessitura.session import job_folder
+from tessitura.session import job_folder, materialize
 from tessitura.sources.sinks import write_json
 
 # Relative rank error of the tempo quartiles (1 / accuracy of percentile_approx).
@@ -63,7 +63,7 @@ def artist_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(valid: DataFrame) -> DataFrame:
     """Rows songs_before, songs_after and one ``genre:<name>`` row per genre."""
-    per_genre = count_by(valid, "genre").cache()
+    per_genre = materialize(count_by(valid, "genre"))
     totals = per_genre.agg(F.sum("count").alias("songs_before"),
                            F.sum(F.when(F.col("genre").isNotNull(), F.col("count"))).alias("songs_after"))
     songs = totals.select(F.explode(F.array(
@@ -77,7 +77,7 @@ def run_summary(valid: DataFrame) -> DataFrame:
 
 def genre_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-used summary of the genre job, written as JSON (genre counts and song counts)."""
-    summary = run_summary(valid_tracks_with_genre(spark, tables_dir)).cache()
+    summary = run_summary(valid_tracks_with_genre(spark, tables_dir))
     out = job_folder(spark, "genre_run_summary", tables_dir)
     write_json(summary.filter(F.col("name").startswith("genre:")).orderBy(F.desc("count"), "name"),
                f"{out}/genre_counts")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessitura.functions.tokens import word_tokens as tokens_of
 from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.heavy_hitters import frequent_items
-from tessitura.session import job_folder
+from tessitura.session import job_folder, materialize
 from tessitura.sources.files import read_lines
 from tessitura.sources.sinks import (_stamp, append_batches, logged_batch_keys, read_batches,
                                      write_pairs)
@@ -44,7 +44,7 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_words(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Count every word of every book line and write ``(word,count)`` lines to a new folder."""
-    counts = word_counts(read_table(spark, tables_dir, "book_lines")).cache()
+    counts = materialize(word_counts(read_table(spark, tables_dir, "book_lines")))
     write_pairs(counts, dest or f"{job_folder(spark, 'count_words', tables_dir)}/run={_stamp()}")
     return counts
 
@@ -53,7 +53,7 @@ def count_words_in_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """The file job: read text lines from ``src``, write ``(word,count)`` lines to new folder ``dest``."""
     if not dest:
         raise ValueError("an output folder is required")
-    counts = word_counts(read_lines(spark, src)).cache()
+    counts = materialize(word_counts(read_lines(spark, src)))
     write_pairs(counts, dest)
     return counts
 

@@ -56,6 +56,17 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used instead of ``cache()`` for results that are read several times: a
+    checkpoint survives the loss of an executor and is never confused with a
+    later read of the same input path.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, below the storage root.
 

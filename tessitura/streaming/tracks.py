@@ -96,7 +96,7 @@ def daily_analysis_stream(spark: SparkSession, source: str, state_dir: str, max_
                .agg(F.max_by(F.col("day"), "loaded_at").alias("day"),
                     F.collect_set(F.struct("loaded_at", "day")).alias("seen")))
     run_keyed_stream(updates, state_dir)
-    tracks = latest_by_key(spark, state_dir, DAILY_SCHEMA, ["track_id"]).cache()
+    tracks = latest_by_key(spark, state_dir, DAILY_SCHEMA, ["track_id"])
     per_day = count_by(tracks, "day", name="tracks")
     deliveries = count_by(tracks.select(F.explode("seen").alias("s")).select("s.day").withColumnRenamed("day", "day"),
                           "day", name="deliveries")
