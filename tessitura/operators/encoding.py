@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessitura.operators.counts import count_by
+from tessitura.session import materialize
 
 
 def frequency_labels(df: DataFrame, label: str) -> list:
@@ -19,23 +20,25 @@ def categorical_slots(points: DataFrame, size: int, max_categories: int = 4,
     """Slots of sparse points holding at most ``max_categories`` distinct values.
 
     An absent entry is the value 0. Categories number 0 first when present,
-    then the other values ascending. Work is one aggregation per (slot,
-    value) plus one per slot; no point is densified.
+    then the other values ascending. The entries are exploded and counted per
+    (slot, value) once; everything after works on that small table and on one
+    row per slot, and no point is densified.
     """
     spark = points.sparkSession
     n_points = points.count()
     entries = points.select(F.explode(F.arrays_zip(F.col(indices).alias("slot"),
                                                    F.col(values).alias("value"))).alias("e")) \
         .select(F.col("e.slot").alias("slot"), F.col("e.value").alias("value"))
-    seen = count_by(entries, "slot", "value", name="n")
-    per_slot = seen.groupBy("slot").agg(F.sum("n").alias("present"))
-    slots = spark.range(size).select(F.col("id").cast("int").alias("slot"))
-    absent = (slots.join(per_slot, "slot", "left")
-              .filter(F.coalesce("present", F.lit(0)) < n_points)
-              .select("slot", F.lit(0.0).alias("value")))
-    values_ = seen.select("slot", "value").unionByName(absent).distinct()
-    small = (values_.groupBy("slot").agg(F.count(F.lit(1)).alias("k"))
-             .filter(F.col("k") <= max_categories).select("slot"))
-    chosen = values_.join(small, "slot", "left_semi")
+    seen = materialize(count_by(entries, "slot", "value", name="n"))
+    stats = seen.groupBy("slot").agg(F.sum("n").alias("present"), F.count(F.lit(1)).alias("k"),
+                                     F.max((F.col("value") == 0).cast("int")).alias("has_zero"))
+    slots = (spark.range(size).select(F.col("id").cast("int").alias("slot"))
+             .join(stats, "slot", "left")
+             .select("slot", (F.coalesce("present", F.lit(0)) < n_points).alias("absent"),
+                     F.coalesce("k", F.lit(0)).alias("k"), F.coalesce("has_zero", F.lit(0)).alias("has_zero")))
+    slots = slots.withColumn("zero_added", F.col("absent") & (F.col("has_zero") == 0))
+    chosen = slots.filter(F.col("k") + F.col("zero_added").cast("int") <= max_categories)
+    values_ = (seen.join(chosen.select("slot"), "slot", "left_semi").select("slot", "value")
+               .unionByName(chosen.filter("zero_added").select("slot", F.lit(0.0).alias("value"))))
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).cast("int"), "value")
-    return chosen.select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("category"))
+    return values_.select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("category"))
