@@ -52,8 +52,8 @@ def _fit_and_score(spark: SparkSession, tables_dir: str, name: str, estimator) -
     save_model(model, f"{folder}/model")
     scored = model.transform(data).select("track_id", "split", "label",
                                           F.col("predicted_text").alias("predicted_label"))
-    path = write_snapshot(scored.repartition("split"), f"{folder}/predictions")
-    return spark.read.parquet(path)
+    path = write_snapshot(scored, f"{folder}/predictions", partition_by=("split",))
+    return spark.read.parquet(path).select("track_id", "split", "label", "predicted_label")
 
 
 def fit_decision_tree_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
         save_model(model, f"{out_dir}/{name}/model")
         scored = model.transform(data).select(F.lit(name).alias("model"), "track_id", "split", "label",
                                               F.col("predicted_text").alias("predicted_label"))
-        path = write_snapshot(scored.repartition("split"), f"{out_dir}/{name}/predictions")
-        part = spark.read.parquet(path)
+        path = write_snapshot(scored, f"{out_dir}/{name}/predictions", partition_by=("split",))
+        part = spark.read.parquet(path).select("model", "track_id", "split", "label", "predicted_label")
         scored_all = part if scored_all is None else scored_all.unionByName(part)
     report = metric_report(confusion(scored_all, ("model", "split")), ("model", "split")).cache()
     for name in MODELS:

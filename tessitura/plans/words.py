@@ -68,17 +68,22 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 
 def book_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines, tokens, empty tokens and distinct words per book."""
-    lines = read_table(spark, tables_dir, "book_lines").select("book_id", tokens_of("value").alias("t"))
-    per_line = lines.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.size("t")).cast("bigint").alias("tokens"),
-        F.sum(F.size(F.filter("t", lambda x: x == ""))).cast("bigint").alias("empty_tokens"))
-    words = lines.select("book_id", F.explode("t").alias("word")).distinct()
-    distinct = count_by(words, "book_id", name="distinct_words")
-    return (per_line.join(distinct, "book_id", "left")
-            .select("book_id", "lines", "tokens", "empty_tokens",
-                    F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")))
+    """Lines, tokens, empty tokens and distinct words per book, in one scan.
+
+    Tokens are counted per (book, word) first, so a very large book spreads
+    over many tasks; a line with no tokens still counts as a line through
+    its single null row from ``posexplode_outer``.
+    """
+    lines = read_table(spark, tables_dir, "book_lines")
+    tokens = lines.select("book_id", F.posexplode_outer(tokens_of("value")).alias("position", "word"))
+    per_word = tokens.groupBy("book_id", "word").agg(
+        F.count("word").alias("n"),
+        F.count(F.when(F.col("position").isNull() | (F.col("position") == 0), 1)).alias("starts"))
+    return per_word.groupBy("book_id").agg(
+        F.sum("starts").cast("bigint").alias("lines"),
+        F.sum("n").cast("bigint").alias("tokens"),
+        F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty_tokens"),
+        F.count("word").cast("bigint").alias("distinct_words"))
 
 
 def uncatalogued_books(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,12 +37,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet",
-                   single_file: bool = False) -> str:
-    """Write ``df`` as the newest version of a table; returns the version folder."""
+                   single_file: bool = False, partition_by=()) -> str:
+    """Write ``df`` as the newest version of a table; returns the version folder.
+
+    ``single_file`` is for small reports only; ``partition_by`` splits the
+    output into folders while every task keeps writing its own rows.
+    """
     spark = df.sparkSession
     version = f"v={_stamp()}"
     out = f"{table_dir.rstrip('/')}/{version}"
     writer = (df.coalesce(1) if single_file else df).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(out)
     record_version(spark, table_dir, version)
     return out
