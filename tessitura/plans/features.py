@@ -96,9 +96,11 @@ def drop_report(rows: DataFrame) -> DataFrame:
 
 
 def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training table: genre label and 43 defined features per track."""
+    """The training table: genre label and 43 defined features per track, written as a table."""
     rows = _training_rows(spark, tables_dir)
-    return rows.filter("defined").select("track_id", F.col("genre").alias("label"), "features")
+    kept = rows.filter("defined").select("track_id", F.col("genre").alias("label"), "features")
+    path = write_snapshot(kept, f"{job_folder(spark, 'labelled_vectors', tables_dir)}/vectors")
+    return spark.read.parquet(path)
 
 
 def feature_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
