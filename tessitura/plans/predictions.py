@@ -114,3 +114,57 @@ FIRST_TEST_PREDICTIONS_SQL = f"""
 SELECT model, track_id, label, predicted_label FROM ({UNIQUE_PREDICTIONS_SQL}) u WHERE split = 'test'
 QUALIFY row_number() OVER (PARTITION BY model ORDER BY track_id) <= 5
 """
+
+
+# Added reports: how the saved models relate to each other.
+
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split and pair of models: tracks both scored, and the share with the same prediction.
+
+    Predictions are pivoted to one column per model (the handful of model
+    names is collected first), so each track yields one row and no pairs of
+    rows are ever formed.
+    """
+    rows = unique_predictions(spark, tables_dir)
+    models = sorted(r.model for r in rows.select("model").distinct().collect())
+    wide = rows.groupBy("split", "track_id").pivot("model", models).agg(F.first("predicted_label"))
+    pairs = [(a, b) for i, a in enumerate(models) for b in models[i + 1:]]
+    if not pairs:
+        return spark.createDataFrame([], "split string, model_a string, model_b string, tracks bigint, agreement double")
+    aggs = []
+    for n, (a, b) in enumerate(pairs):
+        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
+        aggs += [F.count(F.when(both, 1)).alias(f"t{n}"),
+                 F.count(F.when(both & (F.col(f"`{a}`") == F.col(f"`{b}`")), 1)).alias(f"s{n}")]
+    per_split = wide.groupBy("split").agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"t{n}").alias("tracks"),
+                 (F.col(f"s{n}") / F.col(f"t{n}")).alias("agreement"))
+        for n, (a, b) in enumerate(pairs)]))
+    out = per_split.select("split", stacked.alias("p")).select("split", "p.*")
+    return out.filter(F.col("tracks") > 0)
+
+
+def confused_genre_pairs(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent (true, predicted) mistakes per model and split, ranked."""
+    from pyspark.sql import Window
+    cells = confusion_counts(spark, tables_dir).filter(F.col("label") != F.col("predicted_label"))
+    w = Window.partitionBy("model", "split").orderBy(F.desc("count"), "label", "predicted_label")
+    ranked = cells.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("model", "split", "rank", "label", "predicted_label", "count")
+
+
+MODEL_AGREEMENT_SQL = f"""
+WITH u AS ({UNIQUE_PREDICTIONS_SQL})
+SELECT a.split, a.model AS model_a, b.model AS model_b, count(*)::BIGINT AS tracks,
+       avg(CASE WHEN a.predicted_label = b.predicted_label THEN 1.0 ELSE 0.0 END)::DOUBLE AS agreement
+FROM u a JOIN u b ON a.track_id = b.track_id AND a.split = b.split AND a.model < b.model
+GROUP BY ALL
+"""
+CONFUSED_GENRE_PAIRS_SQL = f"""
+SELECT model, split, (row_number() OVER (PARTITION BY model, split
+                                         ORDER BY count DESC, label, predicted_label))::INT AS rank,
+       label, predicted_label, count
+FROM ({CONFUSION_CELLS_SQL}) c WHERE label <> predicted_label
+QUALIFY rank <= 5
+"""
