@@ -64,7 +64,11 @@ def materialize(df):
     later read of the same input path.
     """
     storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
