@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tessitura.operators.metrics import metric_report
 from tessitura.session import job_folder
 from tessitura.sources.tables import SAVED_PREDICTIONS, read_stream_files, table_path
-from tessitura.streaming.engine import latest_by_key, run_keyed_stream
+from tessitura.streaming.engine import current_table, run_keyed_stream
 
 CELL_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("split", T.StringType()),
@@ -29,7 +29,7 @@ def prediction_metric_stream(spark: SparkSession, source: str, state_dir: str,
     rows = read_stream_files(spark, source, SAVED_PREDICTIONS, max_files)
     updates = rows.dropDuplicates(["track_id", "model", "split"]).groupBy(*KEYS).count()
     run_keyed_stream(updates, state_dir)
-    cells = latest_by_key(spark, state_dir, CELL_SCHEMA, KEYS)
+    cells = current_table(spark, state_dir, CELL_SCHEMA, KEYS)
     return metric_report(cells, ("model", "split"))
 
 

@@ -24,7 +24,7 @@ from tessitura.operators.models import scoring_stages
 from tessitura.operators.tracks import is_valid
 from tessitura.session import job_folder
 from tessitura.sources.tables import LIST_COLUMNS, read_stream_files, table_path, TRACKS
-from tessitura.streaming.engine import latest_by_key, run_keyed_stream
+from tessitura.streaming.engine import current_table, run_keyed_stream
 
 UPSERT_SCHEMA = T.StructType([
     T.StructField("track_id", T.StringType()),
@@ -50,7 +50,7 @@ def upsert_stream(spark: SparkSession, source: str, state_dir: str, max_files: i
                .select("track_id", "r.loaded_at", F.size("seen").cast("bigint").alias("deliveries"),
                        *[F.col(f"r.{c}").alias(c) for c in values[1:]]))
     run_keyed_stream(updates, state_dir)
-    return latest_by_key(spark, state_dir, UPSERT_SCHEMA, ["track_id"])
+    return current_table(spark, state_dir, UPSERT_SCHEMA, ["track_id"])
 
 
 GROUP_SCHEMA = T.StructType([
@@ -65,7 +65,7 @@ def _newest_value_stream(spark, source, state_dir, value, max_files):
                .agg(F.max_by(F.struct("loaded_at", "value"), "loaded_at").alias("r"))
                .select("track_id", "r.loaded_at", "r.value"))
     run_keyed_stream(updates, state_dir)
-    return latest_by_key(spark, state_dir, GROUP_SCHEMA, ["track_id"])
+    return current_table(spark, state_dir, GROUP_SCHEMA, ["track_id"])
 
 
 def genre_count_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def daily_analysis_stream(spark: SparkSession, source: str, state_dir: str, max_
                .agg(F.max_by(F.col("day"), "loaded_at").alias("day"),
                     F.collect_set(F.struct("loaded_at", "day")).alias("seen")))
     run_keyed_stream(updates, state_dir)
-    tracks = latest_by_key(spark, state_dir, DAILY_SCHEMA, ["track_id"])
+    tracks = current_table(spark, state_dir, DAILY_SCHEMA, ["track_id"])
     per_day = count_by(tracks, "day", name="tracks")
     deliveries = count_by(tracks.select(F.explode("seen").alias("s")).select("s.day").withColumnRenamed("day", "day"),
                           "day", name="deliveries")
@@ -136,7 +136,7 @@ def score_stream(spark: SparkSession, source: str, state_dir: str, model, max_fi
                .agg(F.max_by(F.struct("loaded_at", "qualifies", "label", "predicted_label"), "loaded_at").alias("r"))
                .select("track_id", "r.*"))
     run_keyed_stream(updates, state_dir)
-    latest = latest_by_key(spark, state_dir, SCORE_SCHEMA, ["track_id"])
+    latest = current_table(spark, state_dir, SCORE_SCHEMA, ["track_id"])
     return latest.filter("qualifies").select("track_id", "loaded_at", "label", "predicted_label")
 
 

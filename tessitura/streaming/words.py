@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tessitura.functions.tokens import word_tokens
 from tessitura.session import job_folder
 from tessitura.sources.tables import BOOK_LINES, read_stream_files, table_path
-from tessitura.streaming.engine import latest_by_key, run_keyed_stream
+from tessitura.streaming.engine import current_table, run_keyed_stream
 
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -23,7 +23,7 @@ def word_count_stream(spark: SparkSession, source: str, state_dir: str, max_file
     lines = read_stream_files(spark, source, BOOK_LINES, max_files)
     updates = lines.select(F.explode(word_tokens("value")).alias("word")).groupBy("word").count()
     run_keyed_stream(updates, state_dir)
-    return latest_by_key(spark, state_dir, COUNT_SCHEMA, ["word"])
+    return current_table(spark, state_dir, COUNT_SCHEMA, ["word"])
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
