@@ -42,3 +42,27 @@ def categorical_slots(points: DataFrame, size: int, max_categories: int = 4,
                .unionByName(chosen.filter("zero_added").select("slot", F.lit(0.0).alias("value"))))
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).cast("int"), "value")
     return values_.select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("category"))
+
+
+def split(df: DataFrame, weights=(0.7, 0.3), seed: int = 42, key: str | None = None):
+    """Split rows into parts with the given weights.
+
+    With a ``key`` the split is a stable hash of it (see
+    ``tessitura.functions.hashing``): a row always lands in the same part,
+    whatever the partitioning or the other rows. Without one it is Spark's
+    seeded ``randomSplit``.
+    """
+    if key is None:
+        return tuple(df.randomSplit(list(weights), seed))
+    from tessitura.functions.hashing import hash_bucket
+    total = float(sum(weights))
+    bucket = hash_bucket(key, seed)
+    bounds, acc = [], 0.0
+    for w in weights:
+        acc += w
+        bounds.append(round(100 * acc / total))
+    parts, low = [], 0
+    for high in bounds:
+        parts.append(df.filter((bucket >= low) & (bucket < high)))
+        low = high
+    return tuple(parts)
