@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from tessitura.functions.hashing import hash_bucket
 from tessitura.functions.series import channel_drift, channel_means, mean_diff, series_length
 from tessitura.operators.counts import count_by
-from tessitura.operators.features import (N_FEATURES, SCALAR_SLOTS, all_defined, has_null,
+from tessitura.operators.features import (SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
 from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_of, labelled_tracks
 from tessitura.sources.tables import read_table
@@ -177,8 +177,6 @@ def one_hot_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
                       vector_to_array("_vec").alias("one_hot"))
 
 
-assert N_FEATURES == 43
-
 
 # Reference SQL (DuckDB) for the reports above. Series maths is restated from the definitions:
 # mean difference from the end items, drift as first minus last item of each channel, channel

@@ -18,10 +18,9 @@ from tessitura.operators.metrics import confusion, metric_report
 from tessitura.operators.models import (fit_boosted, fit_forest, fit_logistic, fit_tree,
                                         indexed_pipeline, load_latest_model, save_model,
                                         scoring_stages)
-from tessitura.operators.features import N_FEATURES
 from tessitura.plans.common import labelled_of, read_tracks, valid_with_genre_of
 from tessitura.plans.features import (drop_report, flag_features, label_index, labels_in_order,
-                                      song_features_of, split_of, write_training_table_of)
+                                      split_of, write_training_table_of)
 from tessitura.plans.genres import run_summary
 from tessitura.session import job_folder
 from tessitura.sources.sinks import write_json, write_snapshot
@@ -141,5 +140,3 @@ def classify_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_genres_job(spark, table_path(tables_dir, "tracks"),
                                job_folder(spark, "classify_genres", tables_dir))
 
-
-assert N_FEATURES == 43

@@ -19,11 +19,11 @@ from pyspark.sql import types as T
 from tessitura.functions.lists import first_term
 from tessitura.functions.taxonomy import categorize
 from tessitura.operators.counts import count_by
-from tessitura.operators.features import N_FEATURES, SCALAR_SLOTS, all_defined, feature_array, parse_track_lists
+from tessitura.operators.features import N_FEATURES, all_defined, feature_array, parse_track_lists
 from tessitura.operators.models import scoring_stages
 from tessitura.operators.tracks import is_valid
 from tessitura.session import job_folder
-from tessitura.sources.tables import LIST_COLUMNS, read_stream_files, table_path, TRACKS
+from tessitura.sources.tables import TRACKS, read_stream_files, table_path
 from tessitura.streaming.engine import current_table, run_keyed_stream
 
 UPSERT_SCHEMA = T.StructType([
@@ -172,5 +172,3 @@ def stream_score_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = trained_model(spark, tables_dir, "fit_decision_tree_genres")
     return score_stream(spark, src, job_folder(spark, "stream_score_tracks", src), model)
 
-
-assert SCALAR_SLOTS and LIST_COLUMNS

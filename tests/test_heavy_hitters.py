@@ -1,6 +1,5 @@
 """Frequent items against brute-force counts, including one key holding a third of the rows."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessitura.operators.heavy_hitters import frequent_items

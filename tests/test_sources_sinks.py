@@ -5,7 +5,6 @@ import tempfile
 
 import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from tessitura.functions.tokens import word_tokens
 from tessitura.plans.words import count_words_in_files, word_counts
