@@ -61,10 +61,10 @@ def test_tokens_golden(spark):
 
 def test_word_count_file_job(spark):
     src = tempfile.mkdtemp(prefix="books-")
-    with open(os.path.join(src, "book.txt"), "w") as f:
-        f.write("the cat\nthe  dog\n")
+    with open(os.path.join(src, "book.txt"), "w", newline="") as f:
+        f.write("the cat\nthe  dog\r\n")
     counts = {r.word: r["count"] for r in count_words_in_files(spark, src, src + "-out").collect()}
-    assert counts == {"the": 2, "cat": 1, "": 1, "dog": 1}
+    assert counts == {"the": 2, "cat": 1, "": 1, "dog\r": 1}
     with pytest.raises(ValueError):
         read_lines(spark, "")
 
