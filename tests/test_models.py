@@ -87,3 +87,19 @@ def test_metrics_golden_and_mllib(spark):
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
     assert ev.setMetricName("weightedPrecision").evaluate(df) == pytest.approx(m.weighted_precision)
     assert ev.setMetricName("accuracy").evaluate(df) == pytest.approx(m.accuracy)
+
+
+def test_report_metrics_agree_with_mllib_evaluator(spark, small):
+    scored = genre_models.fit_random_forest_genres(spark, small)
+    labels = sorted({r.label for r in scored.select("label").distinct().collect()} |
+                    {r.predicted_label for r in scored.select("predicted_label").distinct().collect()})
+    code = F.array(*[F.lit(x) for x in labels])
+    numeric = scored.select("split", (F.array_position(code, F.col("label")) - 1).cast("double").alias("y"),
+                            (F.array_position(code, F.col("predicted_label")) - 1).cast("double").alias("p"))
+    mine = {r.split: r for r in group_metrics(confusion(scored, ("split",)), ("split",)).collect()}
+    ev = MulticlassClassificationEvaluator(labelCol="y", predictionCol="p")
+    for split in ("train", "test"):
+        part = numeric.filter(F.col("split") == split)
+        assert ev.setMetricName("weightedPrecision").evaluate(part) == pytest.approx(mine[split].weighted_precision)
+        assert ev.setMetricName("weightedRecall").evaluate(part) == pytest.approx(mine[split].weighted_recall)
+        assert ev.setMetricName("accuracy").evaluate(part) == pytest.approx(mine[split].accuracy)
