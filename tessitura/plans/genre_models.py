@@ -18,7 +18,7 @@ from tessitura.operators.metrics import confusion, metric_report
 from tessitura.operators.models import (fit_boosted, fit_forest, fit_logistic, fit_tree,
                                         indexed_pipeline, load_latest_model, save_model,
                                         scoring_stages)
-from tessitura.plans.common import labelled_of, read_tracks, valid_with_genre_of
+from tessitura.plans.common import read_tracks, valid_with_genre_of
 from tessitura.plans.features import (drop_report, flag_features, label_index, labels_in_order,
                                       split_of, write_training_table_of)
 from tessitura.plans.genres import run_summary
@@ -29,24 +29,27 @@ from tessitura.sources.tables import read_table, table_path
 MODELS = {"DecisionTree": fit_tree, "RandomForest": fit_forest, "Regression": fit_logistic}
 
 
-def _training_data(raw: DataFrame, folder: str) -> DataFrame:
-    """Defined rows of the written training table with split, vector and label text."""
+def _training_data(raw: DataFrame, folder: str) -> tuple[DataFrame, list[str]]:
+    """Defined rows of the written training table (split, label, vector) and the label order.
+
+    The written table holds every valid labelled track, before the drop for
+    undefined features, so the label index counts genres over it.
+    """
     _, split = split_of()
     rows = raw.sparkSession.read.parquet(write_training_table_of(raw, folder))
-    return rows.filter("defined").select(
+    labels = labels_in_order(label_index(count_by(rows, "genre")))
+    data = rows.filter("defined").select(
         "track_id", split.alias("split"), F.col("genre").alias("label"),
         array_to_vector("features").alias("vector"))
-
-
-def _labels(raw: DataFrame) -> list[str]:
-    return labels_in_order(label_index(count_by(labelled_of(raw), "genre")))
+    return data, labels
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, name: str, estimator) -> DataFrame:
     raw = read_table(spark, tables_dir, "tracks")
     folder = job_folder(spark, name, tables_dir)
-    data = _training_data(raw, f"{folder}/training").cache()
-    model = indexed_pipeline(estimator, _labels(raw), label="label", features="vector") \
+    data, labels = _training_data(raw, f"{folder}/training")
+    data = data.cache()
+    model = indexed_pipeline(estimator, labels, label="label", features="vector") \
         .fit(data.filter(F.col("split") == "train"))
     save_model(model, f"{folder}/model")
     scored = model.transform(data).select("track_id", "split", "label",
@@ -71,7 +74,7 @@ def fit_boosted_electronic(spark: SparkSession, tables_dir: str, genre: str = "E
     """Boosted trees separating one genre from all others (label 1 for that genre)."""
     raw = read_table(spark, tables_dir, "tracks")
     folder = job_folder(spark, "fit_boosted_electronic", tables_dir)
-    data = (_training_data(raw, f"{folder}/training")
+    data = (_training_data(raw, f"{folder}/training")[0]
             .withColumn("label", (F.col("label") == genre).cast("double")).cache())
     model = fit_boosted(features="vector", label="label").fit(data.filter(F.col("split") == "train"))
     return model.transform(data).select("track_id", "split", "label", F.col("prediction").alias("predicted"))
