@@ -31,6 +31,7 @@ def _reports():
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tessitura")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def hash_bucket(key: Column | str, seed: int, buckets: int = 100) -> Column:
+    """Bucket 0..buckets-1 of a key for a seed, stable across runs and partitionings."""
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def word_tokens(line: Column | str) -> Column:
+    """The tokens of a line as an array (see the module notes for the rules)."""
     value = F.col(line) if isinstance(line, str) else line
     trimmed = F.rtrim(value)
     return (F.when(value == "", F.array(F.lit("")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
+    """Row count per group, as column ``name``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 

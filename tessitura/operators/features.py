@@ -61,6 +61,7 @@ def all_defined(features: Column | str) -> Column:
 
 
 def has_null(features: Column | str) -> Column:
+    """Some slot is null."""
     a = F.col(features) if isinstance(features, str) else features
     return F.exists(a, lambda x: x.isNull())
 

@@ -45,11 +45,13 @@ def fit_boosted(features: str = "features", label: str = "label_index", seed: in
 
 
 def fit_mlp(layers=(4, 5, 4, 3), features: str = "features", label: str = "label"):
+    """Multilayer perceptron with the given layer sizes, block size 128, seed 1234, 100 iterations."""
     return MultilayerPerceptronClassifier(featuresCol=features, labelCol=label, layers=list(layers),
                                           blockSize=128, seed=1234, maxIter=100)
 
 
 def fit_naive_bayes(features: str = "features", label: str = "label"):
+    """Multinomial naive Bayes with smoothing 1; feature values must be non-negative."""
     return NaiveBayes(featuresCol=features, labelCol=label, smoothing=1.0, modelType="multinomial")
 
 
@@ -85,6 +87,7 @@ def fit_indexed_features(df: DataFrame, features: str, max_categories: int):
 
 
 def with_prediction_label(df: DataFrame, out: str, as_double: bool) -> DataFrame:
+    """Rename the decoded prediction, as a number or as text."""
     col = F.col("predicted_text")
     return df.withColumn(out, col.cast("double") if as_double else col).drop("predicted_text")
 
@@ -99,12 +102,14 @@ def save_model(model: PipelineModel, folder: str) -> str:
 
 
 def load_latest_model(spark, folder: str) -> PipelineModel | None:
+    """The newest pipeline saved below ``folder``, or None."""
     from tessitura.sources.sinks import latest_snapshot
     path = latest_snapshot(spark, folder)
     return PipelineModel.load(path) if path else None
 
 
 def model_spark():
+    """The active session (used to record model versions)."""
     from pyspark.sql import SparkSession
     return SparkSession.getActiveSession()
 

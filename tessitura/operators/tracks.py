@@ -67,4 +67,5 @@ def with_genre(df: DataFrame, terms: str = "artist_terms", taxonomy: Taxonomy =
 
 
 def drop_unlabelled(df: DataFrame, label: str = "genre") -> DataFrame:
+    """Remove rows whose label is null."""
     return df.filter(F.col(label).isNotNull())

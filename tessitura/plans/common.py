@@ -18,16 +18,19 @@ def read_tracks(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def current_of(raw: DataFrame, *columns: str) -> DataFrame:
+    """Newest delivery of each track in ``raw``, with the given columns."""
     cols = ["track_id", "loaded_at", *[c for c in dict.fromkeys(columns) if c not in ("track_id", "loaded_at")]]
     return current_deliveries(raw.select(*cols))
 
 
 def valid_with_genre_of(raw: DataFrame, *columns: str) -> DataFrame:
+    """Valid current tracks of ``raw`` with their first term and genre."""
     cols = ["artist_terms", "year", "tempo", "time_signature", *columns]
     return with_genre(keep_positive(current_of(raw, *cols)))
 
 
 def labelled_of(raw: DataFrame, *columns: str) -> DataFrame:
+    """Valid current tracks of ``raw`` that have a genre."""
     return drop_unlabelled(valid_with_genre_of(raw, *columns))
 
 
@@ -51,6 +54,7 @@ def labelled_tracks(spark: SparkSession, tables_dir: str, *columns: str) -> Data
 # Spark expressions, so the reports can be checked against a second engine.
 
 def sql_text(value: str) -> str:
+    """A quoted SQL string literal."""
     return "'" + value.replace("'", "''") + "'"
 
 
@@ -63,12 +67,14 @@ def _genre_case(term: str) -> str:
 
 
 def keyword_case_sql(term: str) -> str:
+    """SQL CASE giving the keyword-rule genre of a lower-cased term."""
     from tessitura.functions.taxonomy import GENRE_KEYWORDS
     return "CASE " + " ".join(f"WHEN contains({term}, {sql_text(k)}) THEN {sql_text(g)}"
                               for k, g in GENRE_KEYWORDS) + " END"
 
 
 def dictionary_case_sql(term: str) -> str:
+    """SQL CASE giving the dictionary genre of a lower-cased term."""
     from tessitura.functions.taxonomy import TERM_GENRES
     return f"CASE {term} " + " ".join(f"WHEN {sql_text(k)} THEN {sql_text(g)}"
                                       for k, g in TERM_GENRES.items()) + " END"

@@ -49,6 +49,7 @@ def ingest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def quarantine_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current tracks failing validity with the failed rules, written as a new version of the quarantine table."""
     _, quarantine = curate(read_table(spark, tables_dir, "tracks"))
     path = write_snapshot(quarantine, f"{job_folder(spark, 'quarantine_tracks', tables_dir)}/quarantine")
     return spark.read.parquet(path)
@@ -114,6 +115,7 @@ def merge_deliveries(raw: DataFrame, log_dir: str, through_day: str | None = Non
 
 
 def upserted_table(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The merged table: newest delivery per track and its total distinct deliveries."""
     rows = read_batches(spark, log_dir, UPSERT_LOG, "batch")
     merged = rows.groupBy("track_id").agg(
         F.max_by(F.struct("loaded_at", *UPSERT_VALUES), "loaded_at").alias("r"),
@@ -123,6 +125,7 @@ def upserted_table(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def upsert_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all not-yet-applied days of ``tracks`` into the keyed table and return it."""
     return merge_deliveries(read_table(spark, tables_dir, "tracks"),
                             f"{job_folder(spark, 'upsert_tracks', tables_dir)}/log")
 

@@ -28,11 +28,13 @@ TRAIN_BUCKETS = 70
 
 
 def typed_track_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight list-as-text columns of every current track as arrays of doubles."""
     return parse_track_lists(current_tracks(spark, tables_dir, *LIST_COLUMNS)) \
         .select("track_id", *LIST_COLUMNS)
 
 
 def series_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of segments, sections, bars, beats and tatums per current track."""
     cols = ("segments_start", "sections_start", "bars_start", "beats_start", "tatums_start")
     names = ("n_segments", "n_sections", "n_bars", "n_beats", "n_tatums")
     parsed = parse_track_lists(current_tracks(spark, tables_dir, *cols))
@@ -40,6 +42,7 @@ def series_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed mean successive difference of six series per current track."""
     cols = ("sections_start", "segments_start", "tatums_start", "bars_start", "beats_start",
             "segments_loudness_max")
     names = ("sections", "segments", "tatums", "bars", "beats", "loudness_max")
@@ -48,16 +51,19 @@ def mean_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timbre_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve per-channel timbre drift values per current track."""
     parsed = parse_track_lists(current_tracks(spark, tables_dir, "segments_timbre"))
     return parsed.select("track_id", channel_drift("segments_timbre").alias("drift"))
 
 
 def pitch_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve per-channel pitch means per current track."""
     parsed = parse_track_lists(current_tracks(spark, tables_dir, "segments_pitches"))
     return parsed.select("track_id", channel_means("segments_pitches").alias("means"))
 
 
 def song_features_of(raw: DataFrame) -> DataFrame:
+    """43 features of the valid labelled current tracks of ``raw``."""
     return build_features(labelled_of(raw, *SCALAR_SLOTS, *LIST_COLUMNS))
 
 
@@ -67,6 +73,7 @@ def song_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_features(feats: DataFrame) -> DataFrame:
+    """Add ``has_null`` and ``defined`` flags for the feature array."""
     return feats.select(*[c for c in feats.columns if c != "features"], "features",
                         has_null("features").alias("has_null"),
                         all_defined("features").alias("defined"))
@@ -78,6 +85,7 @@ def write_training_table_of(raw: DataFrame, folder: str) -> str:
 
 
 def write_training_table(spark: SparkSession, tables_dir: str) -> str:
+    """Featurise the tracks table once and write it with its flags; returns the version folder."""
     return write_training_table_of(read_table(spark, tables_dir, "tracks"),
                                    f"{job_folder(spark, 'training_table', tables_dir)}/features")
 
@@ -104,6 +112,7 @@ def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many labelled tracks are kept, or dropped for a null or non-finite feature."""
     return drop_report(_training_rows(spark, tables_dir))
 
 
@@ -115,16 +124,19 @@ def genre_feature_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_of(key: str = "track_id", seed: int = SPLIT_SEED, train_buckets: int = TRAIN_BUCKETS):
+    """(bucket, 'train'/'test') columns of the stable hash split."""
     bucket = hash_bucket(key, seed)
     return bucket, F.when(bucket < train_buckets, F.lit("train")).otherwise(F.lit("test"))
 
 
 def track_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train or test for every current track, by a stable hash of its id (70/30)."""
     bucket, split = split_of()
     return current_tracks(spark, tables_dir).select("track_id", bucket.alias("bucket"), split.alias("split"))
 
 
 def split_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-table tracks per split and genre, to check both splits cover every genre."""
     _, split = split_of()
     rows = labelled_vectors(spark, tables_dir).select(split.alias("split"), F.col("label").alias("genre"))
     return count_by(rows, "split", "genre")
@@ -141,6 +153,7 @@ def label_index(counts: DataFrame, label: str = "genre") -> DataFrame:
 
 
 def genre_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class index of every genre, most frequent first (ties by name)."""
     return label_index(count_by(labelled_tracks(spark, tables_dir), "genre"))
 
 
@@ -150,10 +163,12 @@ def labels_in_order(index: DataFrame, label: str = "genre") -> list[str]:
 
 
 def genre_labels(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Genre names in class-index order."""
     return labels_in_order(genre_label_index(spark, tables_dir))
 
 
 def label_indexer(labels: list[str], input_col: str, output_col: str) -> StringIndexerModel:
+    """A fitted label indexer for a fixed label order."""
     return StringIndexerModel.from_labels(labels, inputCol=input_col, outputCol=output_col,
                                           handleInvalid="error")
 

@@ -59,14 +59,17 @@ def _fit_and_score(spark: SparkSession, tables_dir: str, name: str, estimator) -
 
 
 def fit_decision_tree_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the genre decision tree on the training split and predict every track of both splits; the model is kept."""
     return _fit_and_score(spark, tables_dir, "fit_decision_tree_genres", fit_tree())
 
 
 def fit_random_forest_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the genre random forest on the training split and predict every track of both splits; the model is kept."""
     return _fit_and_score(spark, tables_dir, "fit_random_forest_genres", fit_forest())
 
 
 def fit_logistic_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the elastic-net multinomial logistic regression and predict every track of both splits."""
     return _fit_and_score(spark, tables_dir, "fit_logistic_genres", fit_logistic())
 
 
@@ -81,6 +84,7 @@ def fit_boosted_electronic(spark: SparkSession, tables_dir: str, genre: str = "E
 
 
 def trained_model(spark: SparkSession, tables_dir: str, name: str) -> PipelineModel:
+    """The newest saved model of a fit job for these tables, fitting it first when there is none."""
     model = load_latest_model(spark, f"{job_folder(spark, name, tables_dir)}/model")
     if model is None:
         {"fit_decision_tree_genres": fit_decision_tree_genres,
@@ -140,6 +144,7 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
 
 
 def classify_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison job over the tracks table, with outputs below the job folder."""
     return classify_genres_job(spark, table_path(tables_dir, "tracks"),
                                job_folder(spark, "classify_genres", tables_dir))
 

@@ -44,10 +44,12 @@ def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_genres(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` genres with the most valid labelled tracks, ranked."""
     return top_k(count_by(labelled_tracks(spark, tables_dir), "genre"), "genre", k)
 
 
 def genre_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid labelled tracks per release year and genre."""
     return count_by(labelled_tracks(spark, tables_dir), "year", "genre")
 
 

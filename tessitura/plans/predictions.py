@@ -18,11 +18,13 @@ KEY = ("track_id", "model", "split")
 
 
 def unique_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved prediction rows, each (track_id, model, split) once."""
     rows = read_table(spark, tables_dir, "saved_predictions").select(*KEY, "label", "predicted_label")
     return rows.dropDuplicates(list(KEY))
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (model, split, label, predicted_label)."""
     return confusion(unique_predictions(spark, tables_dir), GROUPS)
 
 
@@ -31,26 +33,32 @@ def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, correct rows and accuracy per model and split."""
     return _metrics(spark, tables_dir).select(*GROUPS, "rows", "correct", "accuracy")
 
 
 def weighted_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support-weighted precision per model and split."""
     return _metrics(spark, tables_dir).select(*GROUPS, "weighted_precision")
 
 
 def weighted_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support-weighted recall (equal to accuracy) per model and split."""
     return _metrics(spark, tables_dir).select(*GROUPS, "weighted_recall")
 
 
 def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One minus accuracy per model and split."""
     return _metrics(spark, tables_dir).select(*GROUPS, "error")
 
 
 def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, weighted precision and weighted recall per model and split, as a long table."""
     return metric_report(confusion_counts(spark, tables_dir), GROUPS)
 
 
 def per_genre_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, predictions, true positives, precision and recall per genre, model and split."""
     return per_class(confusion_counts(spark, tables_dir), GROUPS)
 
 

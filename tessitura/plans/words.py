@@ -34,10 +34,12 @@ def explode_words(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
 
 
 def word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Occurrences of every token of the lines."""
     return count_by(lines.select(F.explode(tokens_of(value)).alias("word")), "word")
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token of every book line with its book, line and position."""
     lines = read_table(spark, tables_dir, "book_lines")
     return explode_words(lines, keep=("book_id", "line_no"))
 
@@ -59,11 +61,13 @@ def count_words_in_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
 
 
 def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``(word,count)`` text line of every distinct word."""
     counts = word_counts(read_table(spark, tables_dir, "book_lines"))
     return counts.select(F.format_string("(%s,%d)", "word", "count").alias("line"))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tokens, ranked (ties in code-point order)."""
     return top_k(word_counts(read_table(spark, tables_dir, "book_lines")), "word", k)
 
 
@@ -99,12 +103,14 @@ def uncatalogued_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tokens (HyperLogLog++) and the exact token total, in one pass."""
     tokens = read_table(spark, tables_dir, "book_lines").select(F.explode(tokens_of("value")).alias("word"))
     return tokens.agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_words"),
                       F.count(F.lit(1)).alias("tokens"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter words with a bounded count error."""
     tokens = read_table(spark, tables_dir, "book_lines").select(F.explode(tokens_of("value")).alias("word"))
     return frequent_items(tokens, "word", TOP_WORD_SHARE, TOP_WORD_ERROR)
 
@@ -152,12 +158,14 @@ def merge_book_counts(lines: DataFrame, arrivals: DataFrame, log_dir: str) -> Da
 
 
 def current_book_counts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Per book, the word counts of its latest arrival."""
     rows = read_batches(spark, log_dir, BOOK_COUNT_LOG, "batch")
     latest = rows.groupBy("book_id").agg(F.max("arrival").alias("arrival"))
     return rows.join(latest, ["book_id", "arrival"], "left_semi").select("book_id", "word", "count")
 
 
 def upsert_book_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every not-yet-merged book arrival into the per-book word counts and return them."""
     lines = read_table(spark, tables_dir, "book_lines")
     books = read_table(spark, tables_dir, "books")
     return merge_book_counts(lines, book_arrivals(books, lines),

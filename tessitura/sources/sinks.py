@@ -30,6 +30,7 @@ def _stamp() -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -71,6 +72,7 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
 
 def read_snapshot(spark: SparkSession, table_dir: str, fmt: str = "parquet",
                   schema: T.StructType | None = None) -> DataFrame | None:
+    """The newest version of a table, or None when none was written."""
     path = latest_snapshot(spark, table_dir)
     if path is None:
         return None

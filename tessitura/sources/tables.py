@@ -79,6 +79,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

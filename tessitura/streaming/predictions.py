@@ -26,6 +26,7 @@ KEYS = ["model", "split", "label", "predicted_label"]
 
 def prediction_metric_stream(spark: SparkSession, source: str, state_dir: str,
                              max_files: int | None = None) -> DataFrame:
+    """Run the prediction stream from ``source`` and return the current metric report."""
     rows = read_stream_files(spark, source, SAVED_PREDICTIONS, max_files)
     updates = rows.dropDuplicates(["track_id", "model", "split"]).groupBy(*KEYS).count()
     run_keyed_stream(updates, state_dir)
@@ -34,5 +35,6 @@ def prediction_metric_stream(spark: SparkSession, source: str, state_dir: str,
 
 
 def stream_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model report kept current over the saved_predictions table read as a stream."""
     src = table_path(tables_dir, "saved_predictions")
     return prediction_metric_stream(spark, src, job_folder(spark, "stream_prediction_metrics", src))

@@ -147,26 +147,31 @@ def _source(tables_dir: str) -> str:
 
 
 def stream_upsert_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest delivery per track, kept current over the tracks table read as a stream."""
     src = _source(tables_dir)
     return upsert_stream(spark, src, job_folder(spark, "stream_upsert_tracks", src))
 
 
 def stream_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre counts kept current over the tracks table read as a stream."""
     src = _source(tables_dir)
     return genre_count_stream(spark, src, job_folder(spark, "stream_genre_counts", src))
 
 
 def stream_popular_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-term counts kept current over the tracks table read as a stream."""
     src = _source(tables_dir)
     return popular_term_stream(spark, src, job_folder(spark, "stream_popular_terms", src))
 
 
 def stream_daily_analysis_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks and deliveries per analysis day, kept current over the tracks table read as a stream."""
     src = _source(tables_dir)
     return daily_analysis_stream(spark, src, job_folder(spark, "stream_daily_analysis_counts", src))
 
 
 def stream_score_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest genre prediction per track, scored with the fitted tree as deliveries stream in."""
     from tessitura.plans.genre_models import trained_model
     src = _source(tables_dir)
     model = trained_model(spark, tables_dir, "fit_decision_tree_genres")

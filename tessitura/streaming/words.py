@@ -20,6 +20,7 @@ COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructFiel
 
 
 def word_count_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Run the word-count stream from ``source`` and return the current counts."""
     lines = read_stream_files(spark, source, BOOK_LINES, max_files)
     updates = lines.select(F.explode(word_tokens("value")).alias("word")).groupBy("word").count()
     run_keyed_stream(updates, state_dir)
@@ -27,5 +28,6 @@ def word_count_stream(spark: SparkSession, source: str, state_dir: str, max_file
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts kept current over the book_lines table read as a stream."""
     src = table_path(tables_dir, "book_lines")
     return word_count_stream(spark, src, job_folder(spark, "stream_word_count", src))
