@@ -74,3 +74,17 @@ def test_compaction_keeps_the_table(spark, small, monkeypatch):
     assert_same(result, small, words.WORD_COUNTS_SQL)
     assert engine.compact(spark, state, sw.COUNT_SCHEMA, ["word"], min_batches=2)
     assert_same(engine.latest_by_key(spark, state, sw.COUNT_SCHEMA, ["word"]), small, words.WORD_COUNTS_SQL)
+
+
+def test_scoring_stream_restarts(spark, small):
+    from tessitura.plans.genre_models import fit_decision_tree_genres, trained_model
+    batch = {r.track_id: r.predicted_label for r in fit_decision_tree_genres(spark, small).collect()}
+    model = trained_model(spark, small, "fit_decision_tree_genres")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    source = os.path.join(small, "tracks.parquet")
+    _land(source, "loaded_at", landing, 0, 2, 4)
+    st.score_stream(spark, landing, state, model, max_files=1)
+    _land(source, "loaded_at", landing, 2, 4, 4)
+    scored = st.score_stream(spark, landing, state, model, max_files=1)
+    assert {r.track_id: r.predicted_label for r in scored.collect()} == batch
