@@ -151,9 +151,12 @@ def merge_book_counts(lines: DataFrame, arrivals: DataFrame, log_dir: str) -> Da
     done = logged_batch_keys(spark, log_dir, BOOK_COUNT_LOG, "batch")
     pending = arrivals.filter(~F.col("batch").isin(list(done))) if done else arrivals
     if pending.limit(1).count():
-        tokens = lines.join(pending, "book_id").select("book_id", "arrival", "batch",
-                                                       F.explode(tokens_of("value")).alias("word"))
-        append_batches(count_by(tokens, "book_id", "arrival", "batch", "word"), log_dir, "batch")
+        # Count per (book, word) before joining: a very large book then brings at most its
+        # vocabulary to the join instead of all of its lines.
+        counts = count_by(lines.select("book_id", F.explode(tokens_of("value")).alias("word")),
+                          "book_id", "word")
+        merged = counts.join(pending, "book_id").select("book_id", "arrival", "batch", "word", "count")
+        append_batches(merged, log_dir, "batch")
     return current_book_counts(spark, log_dir)
 
 
