@@ -45,3 +45,29 @@ def test_random_split_without_key(spark):
     train, test = split(df, (0.7, 0.3), seed=1234)
     assert train.count() + test.count() == 200
     assert train.join(test, "id").count() == 0
+
+
+def test_encoders_golden(spark):
+    from tessitura.operators.encoding import decode_labels, index_features, index_labels, one_hot
+    from pyspark.ml.linalg import Vectors
+    df = spark.createDataFrame(list(enumerate("abcaac")), "id int, category string")
+    indexed, labels = index_labels(df, "category")
+    assert labels == ["a", "c", "b"]
+    back = decode_labels(indexed, labels, col="label_index", output="decoded")
+    assert all(r.decoded == r.category for r in back.collect())
+    hot = {r.category: r.one_hot for r in one_hot(df, "category").collect()}
+    assert hot == {"a": [1.0, 0.0], "c": [0.0, 1.0], "b": [0.0, 0.0]}
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.sql.types import StructField, StructType
+    rows = [(Vectors.dense([v, 5.0 * i]),) for i, v in enumerate([-1.0, 0.0, 2.0, 0.0, 2.0, -1.0])]
+    vecs = spark.createDataFrame(rows, StructType([StructField("features", VectorUDT())]))
+    out = {tuple(r.features): r.indexed_features[0] for r in index_features(vecs).collect()}
+    assert {k[0]: v for k, v in out.items()} == {0.0: 0.0, -1.0: 1.0, 2.0: 2.0}
+
+
+def test_scored_metrics(spark):
+    from tessitura.operators.metrics import accuracy, error_rate, weighted_precision, weighted_recall
+    pairs = [(0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (2.0, 0.0)]
+    df = spark.createDataFrame(pairs, "label double, predicted_label double")
+    assert accuracy(df).first()[0] == 0.5 and error_rate(df).first()[0] == 0.5
+    assert abs(weighted_precision(df).first()[0] - 5 / 12) < 1e-12 and weighted_recall(df).first()[0] == 0.5
