@@ -107,6 +107,7 @@ def read_stream_files(spark: SparkSession, path: str, schema: T.StructType,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
-        parent = path.rsplit("/", 1)[0]
-        return reader.option("basePath", parent).parquet(path + "*")
+        parent, name = path.rsplit("/", 1)
+        # A one-name glob: the file source needs a pattern, and braces match exactly this file.
+        return reader.option("basePath", parent).parquet(f"{parent}/{{{name}}}")
     return reader.parquet(path)
