@@ -82,6 +82,28 @@ def read_snapshot(spark: SparkSession, table_dir: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def committed_attempts(spark: SparkSession, log_dir: str) -> list[str]:
+    """Attempt folders of a log whose write job committed (they hold a ``_SUCCESS`` marker).
+
+    A failed write can leave files behind (depending on the output committer);
+    only committed attempts are read. One name per write, so the list is small.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir.rstrip('/')}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(status.getPath().getParent().getName().split("=", 1)[1] for status in found)
+
+
+def _committed_rows(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame | None:
+    attempts = committed_attempts(spark, log_dir) if path_exists(spark, log_dir) else []
+    if not attempts:
+        return None
+    full = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", log_dir).parquet(log_dir)
+    return rows.filter(F.col("attempt").isin(attempts))
+
+
 def append_batches(df: DataFrame, log_dir: str, batch_col: str) -> str:
     """Append rows partitioned by their batch key, in a new attempt folder."""
     out = f"{log_dir.rstrip('/')}/attempt=a{_stamp()}"
@@ -96,21 +118,19 @@ def read_batches(spark: SparkSession, log_dir: str, schema: T.StructType,
     ``schema`` lists the data columns plus ``batch_col`` (a string); an empty
     or missing log gives an empty table of that schema.
     """
-    full = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-    if not path_exists(spark, log_dir):
+    rows = _committed_rows(spark, log_dir, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).option("basePath", log_dir).parquet(log_dir)
     chosen = rows.groupBy(batch_col).agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, [batch_col, "attempt"], "left_semi").drop("attempt")
+    return rows.join(chosen, [batch_col, "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 def logged_batch_keys(spark: SparkSession, log_dir: str, schema: T.StructType,
                       batch_col: str) -> set[str]:
     """Batch keys already applied to a log (one small distinct list)."""
-    if not path_exists(spark, log_dir):
+    rows = _committed_rows(spark, log_dir, schema)
+    if rows is None:
         return set()
-    full = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(full).option("basePath", log_dir).parquet(log_dir)
     return {r[0] for r in rows.select(batch_col).distinct().collect()}
 
 

@@ -76,3 +76,17 @@ def test_libsvm_round_trip(spark):
     rows = read_libsvm(spark, folder, num_features=3).orderBy("label").collect()
     assert rows[0].features == Vectors.sparse(3, [0, 2], [1.5, 2.0])
     assert rows[1].label == 1.0
+
+
+def test_uncommitted_attempt_is_ignored(spark):
+    from pyspark.sql import types as T
+    log = tempfile.mkdtemp(prefix="log-") + "/log"
+    df = spark.createDataFrame([("a", 1, "b1")], "k string, v int, batch string")
+    append_batches(df, log, "batch")
+    # An attempt whose job never committed: files present, no _SUCCESS marker.
+    broken = spark.createDataFrame([("zz", 9, "b1"), ("zz", 9, "b2")], "k string, v int, batch string")
+    broken.write.partitionBy("batch").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(log + "/attempt=a000000000000000-deadbeef")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType()),
+                           T.StructField("batch", T.StringType())])
+    assert sorted(tuple(r) for r in read_batches(spark, log, schema, "batch").collect()) == [("a", 1, "b1")]
