@@ -71,11 +71,17 @@ def materialize(df):
         df.unpersist()
 
 
+# Layout version of job state (logs, checkpoints, snapshots). Change it when a job's state
+# layout changes, so new code starts from fresh folders instead of resuming incompatible state.
+STATE_FORMAT = "state-2"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, below the storage root.
 
-    The inputs (paths or parameters) are hashed, so reruns over the same input
-    find their earlier state and runs over other inputs never share it.
+    The inputs (paths or parameters) and the state layout version are hashed,
+    so reruns over the same input find their earlier state and runs over
+    other inputs never share it.
     """
-    digest = hashlib.sha1("\x1f".join(inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\x1f".join((STATE_FORMAT, *inputs)).encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/tessitura/{job}/{digest}"
