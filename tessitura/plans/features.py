@@ -18,9 +18,9 @@ from tessitura.operators.counts import count_by
 from tessitura.operators.features import (SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
 from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_of, labelled_tracks
-from tessitura.sources.tables import read_table
+from tessitura.sources.tables import read_table, table_path
 from tessitura.session import job_folder
-from tessitura.sources.sinks import write_snapshot
+from tessitura.sources.sinks import derived_snapshot, fingerprint, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS
 
 SPLIT_SEED = 42
@@ -85,9 +85,15 @@ def write_training_table_of(raw: DataFrame, folder: str) -> str:
 
 
 def write_training_table(spark: SparkSession, tables_dir: str) -> str:
-    """Featurise the tracks table once and write it with its flags; returns the version folder."""
-    return write_training_table_of(read_table(spark, tables_dir, "tracks"),
-                                   f"{job_folder(spark, 'training_table', tables_dir)}/features")
+    """The featurised tracks table with its flags; returns its version folder.
+
+    The table is keyed by the tracks input's fingerprint: it is built once per
+    input version and reused by every report over the same input.
+    """
+    source = table_path(tables_dir, "tracks")
+    folder = f"{job_folder(spark, 'training_table', tables_dir, fingerprint(spark, source))}/features"
+    raw = read_table(spark, tables_dir, "tracks")
+    return derived_snapshot(spark, folder, lambda: flag_features(song_features_of(raw)))
 
 
 def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

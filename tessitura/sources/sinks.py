@@ -37,6 +37,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of an input's current content: size and last modification of its files.
+
+    Derived tables are keyed by it, so they are rebuilt exactly when the
+    input changes.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    size, latest, count = 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        size += status.getLen()
+        latest = max(latest, status.getModificationTime())
+        count += 1
+    return f"{count}:{size}:{latest}"
+
+
+def derived_snapshot(spark: SparkSession, table_dir: str, build, fmt: str = "parquet") -> str:
+    """Folder of the newest version of a derived table, writing it with ``build()`` if none exists."""
+    path = latest_snapshot(spark, table_dir)
+    return path if path is not None else write_snapshot(build(), table_dir, fmt)
+
+
 def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet",
                    single_file: bool = False, partition_by=()) -> str:
     """Write ``df`` as the newest version of a table; returns the version folder.

@@ -54,3 +54,21 @@ def test_ingest_rerun_gives_same_table(spark, small):
     quarantined = curation.quarantine_tracks(spark, small)
     both = first.select("track_id").unionByName(quarantined.select("track_id"))
     assert both.count() == both.distinct().count()
+
+
+def test_derived_training_table_follows_its_input(spark, small):
+    import os
+    import time
+    import pyarrow.parquet as pq
+    from tessitura.plans import features
+    tables = tempfile.mkdtemp(prefix="tables-")
+    target = os.path.join(tables, "tracks.parquet")
+    full = pq.read_table(os.path.join(small, "tracks.parquet"))
+    pq.write_table(full, target)
+    first = features.write_training_table(spark, tables)
+    assert features.write_training_table(spark, tables) == first       # same input: reused
+    time.sleep(1.1)
+    pq.write_table(full.slice(0, full.num_rows // 2), target)          # the input changes
+    second = features.write_training_table(spark, tables)
+    assert second != first
+    assert spark.read.parquet(second).count() < spark.read.parquet(first).count()
