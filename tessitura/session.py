@@ -74,6 +74,9 @@ def materialize(df):
 # Layout version of job state (logs, checkpoints, snapshots). Change it when a job's state
 # layout changes, so new code starts from fresh folders instead of resuming incompatible state.
 STATE_FORMAT = "state-2"
+# Session setting that separates the state of different environments (for example staging and
+# production, or independent benchmark runs) below one storage root.
+STATE_NAMESPACE = "spark.tessitura.stateNamespace"
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -83,5 +86,6 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     so reruns over the same input find their earlier state and runs over
     other inputs never share it.
     """
-    digest = hashlib.sha1("\x1f".join((STATE_FORMAT, *inputs)).encode()).hexdigest()[:12]
+    namespace = spark.conf.get(STATE_NAMESPACE, "")
+    digest = hashlib.sha1("\x1f".join((STATE_FORMAT, namespace, *inputs)).encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/tessitura/{job}/{digest}"
