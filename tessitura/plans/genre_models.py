@@ -20,7 +20,7 @@ from tessitura.operators.models import (fit_boosted, fit_forest, fit_logistic, f
                                         scoring_stages)
 from tessitura.plans.common import read_tracks, valid_with_genre_of
 from tessitura.plans.features import (drop_report, flag_features, label_index, labels_in_order,
-                                      split_of, write_training_table_of)
+                                      split_of, write_training_table, write_training_table_of)
 from tessitura.plans.genres import run_summary
 from tessitura.session import job_folder
 from tessitura.sources.sinks import write_json, write_snapshot
@@ -29,14 +29,14 @@ from tessitura.sources.tables import read_table, table_path
 MODELS = {"DecisionTree": fit_tree, "RandomForest": fit_forest, "Regression": fit_logistic}
 
 
-def _training_data(raw: DataFrame, folder: str) -> tuple[DataFrame, list[str]]:
-    """Defined rows of the written training table (split, label, vector) and the label order.
+def _training_data(spark: SparkSession, table: str) -> tuple[DataFrame, list[str]]:
+    """Defined rows of a written training table (split, label, vector) and the label order.
 
     The written table holds every valid labelled track, before the drop for
     undefined features, so the label index counts genres over it.
     """
     _, split = split_of()
-    rows = raw.sparkSession.read.parquet(write_training_table_of(raw, folder))
+    rows = spark.read.parquet(table)
     labels = labels_in_order(label_index(count_by(rows, "genre")))
     data = rows.filter("defined").select(
         "track_id", split.alias("split"), F.col("genre").alias("label"),
@@ -45,9 +45,8 @@ def _training_data(raw: DataFrame, folder: str) -> tuple[DataFrame, list[str]]:
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, name: str, estimator) -> DataFrame:
-    raw = read_table(spark, tables_dir, "tracks")
     folder = job_folder(spark, name, tables_dir)
-    data, labels = _training_data(raw, f"{folder}/training")
+    data, labels = _training_data(spark, write_training_table(spark, tables_dir))
     data = data.cache()
     model = indexed_pipeline(estimator, labels, label="label", features="vector") \
         .fit(data.filter(F.col("split") == "train"))
@@ -75,9 +74,7 @@ def fit_logistic_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_boosted_electronic(spark: SparkSession, tables_dir: str, genre: str = "Electronic") -> DataFrame:
     """Boosted trees separating one genre from all others (label 1 for that genre)."""
-    raw = read_table(spark, tables_dir, "tracks")
-    folder = job_folder(spark, "fit_boosted_electronic", tables_dir)
-    data = (_training_data(raw, f"{folder}/training")[0]
+    data = (_training_data(spark, write_training_table(spark, tables_dir))[0]
             .withColumn("label", (F.col("label") == genre).cast("double")).cache())
     model = fit_boosted(features="vector", label="label").fit(data.filter(F.col("split") == "train"))
     return model.transform(data).select("track_id", "split", "label", F.col("prediction").alias("predicted"))
