@@ -137,7 +137,7 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
     report = metric_report(confusion(scored_all, ("model", "split")), ("model", "split")).cache()
     for name in MODELS:
         write_json(report.filter(F.col("model") == name), f"{out_dir}/{name}/results")
-    return report
+    return report.orderBy("model", "split", "metric")
 
 
 def classify_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
