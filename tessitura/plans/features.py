@@ -18,7 +18,7 @@ from tessitura.operators.counts import count_by
 from tessitura.operators.features import (SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
 from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_of, labelled_tracks
-from tessitura.sources.tables import read_table, table_path
+from tessitura.sources.tables import table_path
 from tessitura.session import job_folder
 from tessitura.sources.sinks import derived_snapshot, fingerprint, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS
@@ -69,7 +69,7 @@ def song_features_of(raw: DataFrame) -> DataFrame:
 
 def song_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """43 features of every valid labelled current track (slots may be null or NaN)."""
-    return song_features_of(read_table(spark, tables_dir, "tracks"))
+    return build_features(labelled_tracks(spark, tables_dir, *SCALAR_SLOTS, *LIST_COLUMNS))
 
 
 def flag_features(feats: DataFrame) -> DataFrame:
@@ -92,8 +92,7 @@ def write_training_table(spark: SparkSession, tables_dir: str) -> str:
     """
     source = table_path(tables_dir, "tracks")
     folder = f"{job_folder(spark, 'training_table', tables_dir, fingerprint(spark, source))}/features"
-    raw = read_table(spark, tables_dir, "tracks")
-    return derived_snapshot(spark, folder, lambda: flag_features(song_features_of(raw)))
+    return derived_snapshot(spark, folder, lambda: flag_features(song_features(spark, tables_dir)))
 
 
 def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

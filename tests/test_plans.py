@@ -12,10 +12,17 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "segments_timbre" not in plan and "artist_terms" in plan
 
 
-def test_featurisation_has_no_python_and_one_exchange(spark, small):
+def test_featurisation_has_no_python_and_no_extra_shuffle(spark, small):
+    from tessitura.operators.features import song_features
+    from tessitura.operators.tracks import drop_unlabelled, keep_positive, with_genre
+    from tessitura.plans.common import current_of
+    from tessitura.sources.tables import read_table
     plan = _plan(features.song_features(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange") == 1
+    assert "Exchange" not in plan          # reads the shared current-row table
+    raw = drop_unlabelled(with_genre(keep_positive(current_of(read_table(spark, small, "tracks"),
+                                                              *read_table(spark, small, "tracks").columns))))
+    assert _plan(song_features(raw)).count("Exchange") == 1   # only the newest-delivery pick
 
 
 def test_counts_combine_before_the_shuffle(spark, small):
