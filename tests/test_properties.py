@@ -71,3 +71,20 @@ def test_scored_metrics(spark):
     df = spark.createDataFrame(pairs, "label double, predicted_label double")
     assert accuracy(df).first()[0] == 0.5 and error_rate(df).first()[0] == 0.5
     assert abs(weighted_precision(df).first()[0] - 5 / 12) < 1e-12 and weighted_recall(df).first()[0] == 0.5
+
+
+def _python_tokens(line: str) -> list[str]:
+    if line == "":
+        return [""]
+    trimmed = line.rstrip(" ")
+    return [] if trimmed == "" else trimmed.split(" ")
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab ,.\t\r é中")), max_size=12),
+                min_size=1, max_size=25))
+def test_tokens_match_the_rules(spark, lines):
+    from tessitura.functions.tokens import word_tokens
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = {r.i: r.t for r in df.select("i", word_tokens("value").alias("t")).collect()}
+    assert all(got[i] == _python_tokens(v) for i, v in enumerate(lines))
