@@ -81,7 +81,7 @@ def _python_tokens(line: str) -> list[str]:
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("ab ,.\t\r é中")), max_size=12),
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab ,.\t\r \u00a0é中")), max_size=12),
                 min_size=1, max_size=25))
 def test_tokens_match_the_rules(spark, lines):
     from tessitura.functions.tokens import word_tokens
