@@ -38,6 +38,7 @@ def main(argv=None) -> None:
     c = sub.add_parser("classify-genres", help="train and compare the three genre classifiers")
     c.add_argument("--tracks", required=True, nargs="+", help="track files, folders or globs")
     c.add_argument("--out", required=True)
+    c.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
     w = sub.add_parser("count-words", help="count the words of text files")
     w.add_argument("--src", required=True)
     w.add_argument("--dest", required=True, help="new folder for (word,count) lines")
@@ -50,7 +51,7 @@ def main(argv=None) -> None:
     spark = build_session(master=args.master)
     if args.command == "classify-genres":
         from tessitura.plans.genre_models import classify_genres_job
-        classify_genres_job(spark, args.tracks, args.out).show(truncate=False)
+        classify_genres_job(spark, args.tracks, args.out, args.format).show(truncate=False)
     elif args.command == "count-words":
         from tessitura.plans.words import count_words_in_files
         count_words_in_files(spark, args.src, args.dest)

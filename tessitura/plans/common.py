@@ -14,9 +14,16 @@ from tessitura.sources.sinks import derived_snapshot, fingerprint
 from tessitura.sources.tables import TRACKS, read_table, table_path
 
 
-def read_tracks(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Track deliveries from Parquet files, folders or globs, with the declared schema."""
-    return spark.read.schema(TRACKS).parquet(*([path] if isinstance(path, str) else path))
+def read_tracks(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+    """Track deliveries from files, folders or globs, with the declared schema.
+
+    ``fmt`` is ``parquet`` or ``tsv`` (tab-separated with a header, cast by column name).
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    if fmt == "tsv":
+        from tessitura.sources.files import read_tsv_typed
+        return read_tsv_typed(spark, paths, TRACKS)
+    return spark.read.schema(TRACKS).parquet(*paths)
 
 
 def current_of(raw: DataFrame, *columns: str) -> DataFrame:

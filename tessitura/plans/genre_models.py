@@ -104,7 +104,8 @@ def predict_unlabelled_genres(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: str) -> DataFrame:
+def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: str,
+                        fmt: str = "parquet") -> DataFrame:
     """The genre comparison job over track files (path, folder or glob).
 
     Writes below ``out_dir``: genre counts and before/after label counts, the
@@ -112,7 +113,7 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
     the metric report. Every output is a new version, so a rerun after a
     stop replaces all of them. Returns the 18-row metric report.
     """
-    raw = read_tracks(spark, tracks)
+    raw = read_tracks(spark, tracks, fmt)
     summary = run_summary(valid_with_genre_of(raw))
     write_json(summary.filter(F.col("name").startswith("genre:")).orderBy(F.desc("count"), "name"),
                f"{out_dir}/data_used/genre_counts")

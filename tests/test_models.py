@@ -103,3 +103,13 @@ def test_report_metrics_agree_with_mllib_evaluator(spark, small):
         assert ev.setMetricName("weightedPrecision").evaluate(part) == pytest.approx(mine[split].weighted_precision)
         assert ev.setMetricName("weightedRecall").evaluate(part) == pytest.approx(mine[split].weighted_recall)
         assert ev.setMetricName("accuracy").evaluate(part) == pytest.approx(mine[split].accuracy)
+
+
+def test_comparison_job_reads_tsv_like_parquet(spark, small):
+    import os
+    import tempfile
+    out = tempfile.mkdtemp(prefix="classify-")
+    spark.read.parquet(os.path.join(small, "tracks.parquet")).write.csv(f"{out}/tsv", sep="\t", header=True)
+    from_tsv = genre_models.classify_genres_job(spark, f"{out}/tsv", f"{out}/a", fmt="tsv")
+    from_parquet = genre_models.classify_genres_job(spark, os.path.join(small, "tracks.parquet"), f"{out}/b")
+    assert sorted(map(tuple, from_tsv.collect())) == sorted(map(tuple, from_parquet.collect()))

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tessitura.functions.tokens import word_tokens
 from tessitura.plans.words import count_words_in_files, word_counts
@@ -90,3 +91,19 @@ def test_uncommitted_attempt_is_ignored(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType()),
                            T.StructField("batch", T.StringType())])
     assert sorted(tuple(r) for r in read_batches(spark, log, schema, "batch").collect()) == [("a", 1, "b1")]
+
+
+def test_typed_tsv_binds_by_name(spark, small):
+    from tessitura.sources.files import read_tsv_typed
+    from tessitura.sources.tables import TRACKS
+    tracks = read_table(spark, small, "tracks")
+    out = tempfile.mkdtemp(prefix="tsv-") + "/songs"
+    # Reordered columns plus one the schema does not know.
+    tracks.select("year", "track_id", "tempo", F.lit("x").alias("extra"), "artist_terms", "loaded_at") \
+        .write.csv(out, sep="\t", header=True)
+    back = read_tsv_typed(spark, out, TRACKS)
+    assert back.columns == TRACKS.fieldNames()
+    got = sorted((r.track_id, r.year, r.tempo, r.artist_terms) for r in back.collect())
+    want = sorted((r.track_id, r.year, r.tempo, r.artist_terms) for r in tracks.collect())
+    assert got == want
+    assert back.filter(F.col("duration").isNotNull()).count() == 0
