@@ -13,7 +13,6 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
                                        RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MODEL_SEED = 42
 
@@ -57,15 +56,21 @@ def fit_naive_bayes(features: str = "features", label: str = "label"):
 
 def indexed_pipeline(classifier, labels: list[str], label: str = "label_text",
                      features: str = "features", index_features: bool = False,
-                     max_categories: int = 4) -> Pipeline:
+                     max_categories: int = 4, feature_indexer=None) -> Pipeline:
     """Label indexer, optional categorical-slot indexer, classifier, label decoder.
 
     ``labels`` fixes the label order (most frequent first), so the index does
-    not depend on which rows happen to be in the training split.
+    not depend on which rows happen to be in the training split. Categorical
+    slots are either indexed by a stage fitted with the pipeline
+    (``index_features``) or by an already fitted ``feature_indexer`` (for
+    slots decided over all rows, not only the training split).
     """
     stages = [StringIndexerModel.from_labels(labels, inputCol=label, outputCol="label_index")]
     feature_col = features
-    if index_features:
+    if feature_indexer is not None:
+        stages.append(feature_indexer)
+        feature_col = feature_indexer.getOutputCol()
+    elif index_features:
         stages.append(VectorIndexer(inputCol=features, outputCol="indexed_features",
                                     maxCategories=max_categories))
         feature_col = "indexed_features"
@@ -80,18 +85,12 @@ def score(model: PipelineModel, df: DataFrame, keep=()) -> DataFrame:
     return model.transform(df).select(*keep, "predicted_text")
 
 
-def fit_indexed_features(df: DataFrame, features: str, max_categories: int):
-    """Fit only the categorical-slot indexer (used to fit it on all points)."""
+def fit_indexed_features(df: DataFrame, features: str = "features", max_categories: int = 4):
+    """Fit only the categorical-slot indexer, for example over all rows before a split."""
     return VectorIndexer(inputCol=features, outputCol="indexed_features",
                          maxCategories=max_categories).fit(df)
 
 
-def with_prediction_label(df: DataFrame, out: str, as_double: bool) -> DataFrame:
-    """Rename the decoded prediction, as a number or as text."""
-    col = F.col("predicted_text")
-    return df.withColumn(out, col.cast("double") if as_double else col).drop("predicted_text")
-
-
 def save_model(model: PipelineModel, folder: str) -> str:
     """Save a fitted pipeline as a new version below ``folder``; returns its path."""
     from tessitura.sources.sinks import _stamp, record_version
