@@ -91,3 +91,22 @@ def test_long_arrays_filter_on_features(spark):
     start = time.time()
     n = means.filter(F.col("m")[0] > 0).count()
     assert n == 60 and time.time() - start < 30
+
+
+def test_ragged_frames_on_embeddings(spark, small):
+    """64 values per row are five whole frames of 12 plus a ragged frame of 4."""
+    import duckdb
+    import os
+    from tessitura.plans.features import _drift_sql, _means_sql
+    path = os.path.join(small, "embeddings.parquet")
+    df = spark.read.parquet(path).select("vec_id", F.col("embedding").cast("array<double>").alias("a"))
+    got = df.select("vec_id", channel_means("a").alias("m"), channel_drift("a").alias("d"))
+    sql = (f"SELECT vec_id, {_means_sql('a')} AS m, {_drift_sql('a')} AS d "
+           f"FROM (SELECT vec_id, embedding::DOUBLE[] AS a FROM read_parquet('{path}')) e")
+    want = {r[0]: (r[1], r[2]) for r in duckdb.connect().execute(sql).fetchall()}
+    rows = got.collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        m, d = want[r.vec_id]
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(r.m, m))
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(r.d, d))
