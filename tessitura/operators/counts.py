@@ -30,8 +30,8 @@ def top_k(counts: DataFrame, key: str, k: int = 10, count: str = "count") -> Dat
     """
     order = [F.desc(count), F.asc_nulls_first(key)]
     best = counts.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                       key, count)
+    ranked = best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, count)
+    return ranked.orderBy("rank")
 
 
 def preview(df: DataFrame, group: str, order: str, k: int = 5) -> DataFrame:
