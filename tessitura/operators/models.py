@@ -93,8 +93,8 @@ def fit_indexed_features(df: DataFrame, features: str = "features", max_categori
 
 def save_model(model: PipelineModel, folder: str) -> str:
     """Save a fitted pipeline as a new version below ``folder``; returns its path."""
-    from tessitura.sources.sinks import _stamp, record_version
-    path = f"{folder.rstrip('/')}/v={_stamp()}"
+    from tessitura.sources.sinks import new_stamp, record_version
+    path = f"{folder.rstrip('/')}/v={new_stamp()}"
     model.write().save(path)
     record_version(model_spark(), folder, path.rsplit("/", 1)[1])
     return path

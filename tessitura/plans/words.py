@@ -15,7 +15,7 @@ from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.heavy_hitters import frequent_items
 from tessitura.session import job_folder, materialize
 from tessitura.sources.files import read_lines
-from tessitura.sources.sinks import (_stamp, append_batches, logged_batch_keys, read_batches,
+from tessitura.sources.sinks import (append_batches, logged_batch_keys, new_stamp, read_batches,
                                      write_pairs)
 from tessitura.sources.tables import read_table
 from pyspark.sql import types as T
@@ -47,7 +47,7 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_words(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Count every word of every book line and write ``(word,count)`` lines to a new folder."""
     counts = materialize(word_counts(read_table(spark, tables_dir, "book_lines")))
-    write_pairs(counts, dest or f"{job_folder(spark, 'count_words', tables_dir)}/run={_stamp()}")
+    write_pairs(counts, dest or f"{job_folder(spark, 'count_words', tables_dir)}/run={new_stamp()}")
     return counts
 
 

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 VERSIONS = "_versions"
 
 
-def _stamp() -> str:
+def new_stamp() -> str:
+    """A name part that sorts by creation time and is unique per call."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -70,7 +71,7 @@ def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet",
     output into folders while every task keeps writing its own rows.
     """
     spark = df.sparkSession
-    version = f"v={_stamp()}"
+    version = f"v={new_stamp()}"
     out = f"{table_dir.rstrip('/')}/{version}"
     writer = (df.coalesce(1) if single_file else df).write.mode("errorifexists")
     if partition_by:
@@ -131,7 +132,7 @@ def _committed_rows(spark: SparkSession, log_dir: str, schema: T.StructType) ->
 
 def append_batches(df: DataFrame, log_dir: str, batch_col: str) -> str:
     """Append rows partitioned by their batch key, in a new attempt folder."""
-    out = f"{log_dir.rstrip('/')}/attempt=a{_stamp()}"
+    out = f"{log_dir.rstrip('/')}/attempt=a{new_stamp()}"
     df.write.mode("errorifexists").partitionBy(batch_col).parquet(out)
     return out
 

@@ -82,7 +82,7 @@ def latest_by_key(spark: SparkSession, state_dir: str, schema: T.StructType, key
 def compact(spark: SparkSession, state_dir: str, schema: T.StructType, keys,
             min_batches: int = COMPACT_AFTER) -> bool:
     """Snapshot the current table when at least ``min_batches`` batches were logged since the last one."""
-    from tessitura.sources.sinks import _stamp, record_version
+    from tessitura.sources.sinks import new_stamp, record_version
     if not path_exists(spark, f"{state_dir}/log"):
         return False
     _, mark = _compacted(spark, state_dir)
@@ -96,7 +96,7 @@ def compact(spark: SparkSession, state_dir: str, schema: T.StructType, keys,
     base, _ = _compacted(spark, state_dir)
     if base is not None:
         rows = base.unionByName(rows.filter(F.col(BATCH) > F.lit(mark)))
-    version = f"v={_stamp()}"
+    version = f"v={new_stamp()}"
     folder = f"{state_dir}/compacted/{version}"
     _newest(rows, schema, keys).write.mode("errorifexists").parquet(f"{folder}/rows")
     spark.createDataFrame([(upto,)], "value string").coalesce(1).write.text(f"{folder}/_mark")
