@@ -88,3 +88,48 @@ def test_tokens_match_the_rules(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = {r.i: r.t for r in df.select("i", word_tokens("value").alias("t")).collect()}
     assert all(got[i] == _python_tokens(v) for i, v in enumerate(lines))
+
+
+def _strip(cell):
+    return None if cell is None else "".join(ch for ch in cell if ch not in '\\"[]')
+
+
+def _python_first_terms(cell, n):
+    s = _strip(cell)
+    if s is None:
+        return None
+    parts = s.split(", ")
+    if n == 0:
+        return ""
+    return ", ".join(parts[:n]) if n > 0 else ", ".join(parts[n:])
+
+
+def _python_double(item):
+    text = item.strip()
+    if text.lower() == "nan":
+        return "nan"
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab1.5 ,[]"\\\'x-')), max_size=16)),
+                min_size=1, max_size=20),
+       st.integers(min_value=-3, max_value=4))
+def test_list_cells_match_the_rules(spark, cells, n):
+    import math
+    from tessitura.functions.lists import first_terms, parse_list, term_list
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, v string")
+    rows = {r.i: r for r in df.select("i", first_terms("v", n).alias("f"), term_list("v").alias("t"),
+                                      parse_list("v").alias("d")).collect()}
+    for i, cell in enumerate(cells):
+        r = rows[i]
+        assert r.f == _python_first_terms(cell, n)
+        s = _strip(cell)
+        assert r.t == (None if s is None else s.split(", "))
+        if s is not None:
+            want = [_python_double(x) for x in s.split(", ")]
+            got = ["nan" if isinstance(x, float) and math.isnan(x) else x for x in r.d]
+            assert got == want
