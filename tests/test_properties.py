@@ -133,3 +133,33 @@ def test_list_cells_match_the_rules(spark, cells, n):
             want = [_python_double(x) for x in s.split(", ")]
             got = ["nan" if isinstance(x, float) and math.isnan(x) else x for x in r.d]
             assert got == want
+
+
+def _python_line_status(value):
+    import re
+    decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+    s = value.strip(" \t\n\r\f\v")
+    if s == "" or s.startswith("#"):
+        return "skipped"
+    pieces = [p for p in s.split(" ") if p != ""]
+    if not re.fullmatch(decimal, pieces[0]):
+        return "invalid"
+    indexes = []
+    for p in pieces[1:]:
+        if not re.fullmatch(rf"[0-9]+:{decimal}", p):
+            return "invalid"
+        indexes.append(int(p.split(":")[0]))
+    ok = all(i > 0 for i in indexes) and all(b > a for a, b in zip(indexes, indexes[1:]))
+    ok = ok and all(i < 2 ** 31 for i in indexes)
+    return "valid" if ok else "invalid"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["0", "1", "1.0", "-2", "x", "3:1", "2:0.5", "1:7", "0:1",
+                                          "4:", ":2", "5:x", "#", "\t", " ", "", "9:9"]),
+                         max_size=6).map(" ".join), min_size=1, max_size=25))
+def test_libsvm_lines_match_the_rules(spark, lines):
+    from tessitura.operators.libsvm import parse_lines
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
+    got = {r.line_id: r.status for r in parse_lines(df).collect()}
+    assert all(got[i] == _python_line_status(v) for i, v in enumerate(lines))
