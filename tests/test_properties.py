@@ -163,3 +163,15 @@ def test_libsvm_lines_match_the_rules(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
     got = {r.line_id: r.status for r in parse_lines(df).collect()}
     assert all(got[i] == _python_line_status(v) for i, v in enumerate(lines))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(min_size=0, max_size=20), min_size=1, max_size=30), st.sampled_from([42, 1234]))
+def test_hash_bucket_matches_md5(spark, keys, seed):
+    import hashlib
+    from tessitura.functions.hashing import hash_bucket
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
+    got = {r.i: r.b for r in df.select("i", hash_bucket("k", seed).alias("b")).collect()}
+    for i, k in enumerate(keys):
+        digest = hashlib.md5(f"{seed}:{k}".encode()).hexdigest()
+        assert got[i] == int(digest[:8], 16) % 100
