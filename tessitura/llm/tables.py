@@ -47,3 +47,16 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str, rows: int)
             .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_cell") == F.col("_at")))
             .withColumn(name, F.col("_start") + F.col("_row") - 1)
             .drop("_cell", "_row", "_group", "_at", "_start"))
+
+
+def ranked(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... over the whole table in ``order``, without sorting it in one task.
+
+    The rows are dealt to tasks by range; each task numbers its own rows, after those of the tasks before.
+    """
+    parts = saved(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranked")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each task
+    starts = parts.groupBy("_part").agg(F.count("*").alias("_n")).withColumn(
+        "_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (parts.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+            .join(starts, "_part").withColumn(name, F.col("_start") + F.col("_row") - 1).drop("_part", "_row", "_start"))
