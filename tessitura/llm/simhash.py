@@ -16,7 +16,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessitura.llm.components import connected_components
@@ -173,22 +173,35 @@ def neighbour_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")).where("a <> b"))
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
     Reads ``doc_id`` and ``text`` only. Returns one row per input row with ``doc_id``, ``fp`` and
-    ``component_id``, the smallest doc_id of the group. Null, empty and blank texts have fingerprint 0
-    and are linked like any other. A row without doc_id gets the group of its text; an empty table
-    gives an empty result.
+    ``component_id``, the smallest doc_id of the group, and ``first``, which tells whether the row is the
+    group's first document. Null, empty and blank texts have fingerprint 0 and are linked like any other.
+    Rows without doc_id are grouped too, but come first only in a group without any doc_id. Repeated rows
+    are all first or none. An empty table gives an empty result.
     """
-    hashed = saved(docs.select("doc_id", fingerprints("text", shingle_words).alias("fp")), "fingerprints")
-    prints = saved(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    hashed = saved(docs.select("doc_id", _row_key().alias("key"), fingerprints("text", shingle_words).alias("fp")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").alias("id"), F.col("key").alias("key"))
+    prints = saved(hashed.groupBy("fp").agg(F.min(order).alias("lowest")), "distinct-fingerprints")
     roots = connected_components(find_links(prints.select("fp"), max_bits))
-    rooted = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return hashed.join(rooted.join(lowest, "root").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id")
+    rooted = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("chosen"))
+    return hashed.join(rooted.join(lowest, "root").select("fp", "chosen"), "fp").select(
+        "doc_id", "fp", F.col("chosen.id").alias("component_id"), "key", (order == F.col("chosen")).alias("first"))
+
+
+def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The first document of each near-duplicate group, all columns kept; see ``near_duplicates``."""
+    first = (near_duplicates(docs, shingle_words, max_bits).where("first")
+             .select(F.col("key").alias("_key"), F.col("doc_id").alias("_id")).distinct())
+    kept = docs.withColumn("_key", _row_key()).join(first, "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+    return kept.dropDuplicates(["_key", "_id"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,24 +29,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, group: str, order: list[str], name: str, rows: int) -> DataFrame:
+def numbered(df: DataFrame, group: str, order: list[str], name: str, largest: int) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each ``group``, without one task for a whole group.
 
-    Every group is cut into cells by a hash of ``order``, about 50,000 of the table's ``rows`` to a
-    cell. Rows are ordered within their cell, and a cell starts where the cells before it end.
-    ``order`` must tell rows apart for reruns to agree.
+    Every group is cut into cells by a hash of ``order``, about 50,000 rows each in the ``largest`` group.
+    Rows are ordered within their cell, and a cell starts where the cells before it end. ``order`` must
+    tell rows apart for reruns to agree, and no group may be null.
     """
-    cells = max(1, math.ceil(rows / ROWS_PER_CELL))
-    df = df.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(cells)))
+    df = df.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(max(1, math.ceil(largest / ROWS_PER_CELL)))))
     before = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (df.groupBy(group, "_cell").agg(F.count("*").alias("_n"))
-              .select(F.col(group).alias("_group"), F.col("_cell").alias("_at"),
-                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    within = Window.partitionBy(group, "_cell").orderBy(*order)
-    return (df.withColumn("_row", F.row_number().over(within))
-            .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_cell") == F.col("_at")))
-            .withColumn(name, F.col("_start") + F.col("_row") - 1)
-            .drop("_cell", "_row", "_group", "_at", "_start"))
+    starts = df.groupBy(group, "_cell").agg(F.count("*").alias("_n")).select(
+        group, "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (df.withColumn("_row", F.row_number().over(Window.partitionBy(group, "_cell").orderBy(*order)))
+            .join(starts, [group, "_cell"]).withColumn(name, F.col("_start") + F.col("_row") - 1)
+            .drop("_cell", "_row", "_start"))
 
 
 def ranked(df: DataFrame, order: list, name: str) -> DataFrame:

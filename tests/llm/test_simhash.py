@@ -71,6 +71,18 @@ def test_crowded_buckets_and_every_plan_find_all_links(spark, monkeypatch):
         assert set(map(frozenset, got.values())) == sets
 
 
+def test_one_document_of_each_group_stays(documents):
+    texts = near_texts(seed=8)
+    rows = [(i, t, "en", "web") for i, t in enumerate(texts)]
+    extra = [rows[5], rows[5], (None, texts[0], None, None), (None, "only here " * 9, None, None), (None, "only here " * 9, None, None)]
+    kept = simhash.without_copies(documents(rows + extra).withColumn("key", F.lit("mine")))
+    assert kept.columns[-1] == "key"
+    found = [r.doc_id for r in kept.collect()]
+    groups = plain_components([plain_fingerprint(t) for t in texts])
+    assert sorted(i for i in found if i is not None) == sorted(set(groups)) and found.count(None) == 1
+    assert simhash.without_copies(documents([])).count() == 0
+
+
 def test_thresholds_keep_the_pigeonhole_sum():
     rng = np.random.default_rng(1)
     bits = rng.integers(0, 2, (500, 64)).astype(float)
