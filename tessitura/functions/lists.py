@@ -3,7 +3,8 @@
 A list cell is cleaned by deleting every backslash, double quote and square
 bracket (so nested lists flatten), then split on comma plus space. Numeric
 items are read with ``try_cast``: surrounding white space is ignored, ``nan``
-in any case becomes NaN and anything else that is not a number becomes null.
+in any case becomes NaN and anything else that is not a decimal number becomes
+null, number literals of programming languages (``1d``, ``0x1p3``) included.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import types as T
 
 # Characters deleted from a list cell before it is split.
 MARKUP_CHARS = '\\"[]'
+# Letters that a cast would accept in a number literal, but that no decimal number or nan has.
+LITERAL_LETTERS = "dDfFxXpP"
 # Separator between list items.
 ITEM_SEPARATOR = ", "
 
@@ -34,12 +37,12 @@ def parse_list(c: Column | str, element_type: T.DataType | str = "double") -> Co
     without the space after each comma gives a single item that does not parse.
     A null cell stays null.
     """
-    items = F.split(strip_markup(c), ITEM_SEPARATOR)
     if isinstance(element_type, str):
         element_type = T._parse_datatype_string(element_type)
     if isinstance(element_type, T.StringType):
-        return items
-    return items.try_cast(T.ArrayType(element_type))
+        return F.split(strip_markup(c), ITEM_SEPARATOR)
+    numbers = F.translate(_col(c), LITERAL_LETTERS + MARKUP_CHARS, "?" * len(LITERAL_LETTERS))
+    return F.split(numbers, ITEM_SEPARATOR).try_cast(T.ArrayType(element_type))
 
 
 def parse_double_lists(df: DataFrame, columns) -> DataFrame:

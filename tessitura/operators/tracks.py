@@ -2,8 +2,9 @@
 
 A track can be delivered several times; the current row is the one with the
 latest ``loaded_at`` (rows equal in ``track_id`` and ``loaded_at`` are
-copies). The pick is one hash aggregation on ``track_id`` with ``max_by``, so
-copies collapse map-side before the shuffle and no sort is needed.
+copies). The pick is one aggregation on ``track_id`` with ``max_by``, so copies
+collapse map-side before the shuffle. The picked columns travel and are sorted
+with it, so only the needed ones are selected first.
 
 Validity is judged on the current row, after the pick: a newer invalid
 delivery hides an older valid one.

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessitura.operators.tracks import current_deliveries, drop_unlabelled, keep_positive, with_genre
-from tessitura.session import job_folder
-from tessitura.sources.sinks import derived_snapshot, fingerprint
-from tessitura.sources.tables import TRACKS, read_table, table_path
+from tessitura.sources.tables import TRACKS, read_table
 
 
 def read_tracks(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
@@ -43,23 +41,9 @@ def labelled_of(raw: DataFrame, *columns: str) -> DataFrame:
     return drop_unlabelled(valid_with_genre_of(raw, *columns))
 
 
-def current_tracks_table(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the current-row table of ``tracks`` (newest delivery of every track).
-
-    It is derived once per version of the input (keyed by its fingerprint)
-    and shared by every report over that input, which then reads only the
-    columns it needs from Parquet.
-    """
-    source = table_path(tables_dir, "tracks")
-    folder = f"{job_folder(spark, 'current_tracks', tables_dir, fingerprint(spark, source))}/rows"
-    raw = read_table(spark, tables_dir, "tracks")
-    return derived_snapshot(spark, folder, lambda: current_of(raw, *raw.columns))
-
-
 def current_tracks(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Current row (latest delivery) of every track, with the given columns."""
-    cols = ["track_id", "loaded_at", *[c for c in dict.fromkeys(columns) if c not in ("track_id", "loaded_at")]]
-    return spark.read.schema(TRACKS).parquet(current_tracks_table(spark, tables_dir)).select(*cols)
+    """Current row (latest delivery) of every track, with the given columns; only these are scanned and shuffled."""
+    return current_of(read_table(spark, tables_dir, "tracks"), *columns)
 
 
 def valid_tracks_with_genre(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

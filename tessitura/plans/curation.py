@@ -5,24 +5,27 @@ typed curated table and a list of rule failures; together they hold every
 current track once. ``upsert_tracks`` merges deliveries day by day into a
 table keyed by track_id. The merge (newest ``loaded_at`` wins, deliveries =
 distinct ``loaded_at`` values) is associative and commutative, so applying
-days one at a time or many in one job gives the same table; each day is one
-batch of an append-only log, and a day already in the log is never applied
-again.
+days one at a time or many in one job gives the same table. Each day is one
+batch of an append-only log. A run starts again with the last day in the log,
+because more deliveries may have arrived on it, and the newest attempt at a
+day replaces the earlier ones.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessitura.functions.lists import first_term
 from tessitura.operators.features import SCALAR_SLOTS, parse_track_lists
-from tessitura.operators.tracks import failed_rules, is_valid
+from tessitura.operators.tracks import VALIDITY_COLUMNS, failed_rules, is_valid
 from tessitura.plans.common import CURRENT_TRACKS_SQL, FIRST_TERM_SQL, VALID_SQL, current_of
 from tessitura.plans.features import PARSED_CURRENT_SQL
 from tessitura.session import job_folder
-from tessitura.sources.sinks import append_batches, logged_batch_keys, read_batches, write_snapshot
+from tessitura.sources.sinks import append_batches, last_batch_key, read_batches, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS, read_table
 
 CURATED_COLUMNS = ("track_id", "artist_id", "first_term", *SCALAR_SLOTS, *LIST_COLUMNS, "loaded_at")
@@ -31,12 +34,15 @@ CURATED_COLUMNS = ("track_id", "artist_id", "first_term", *SCALAR_SLOTS, *LIST_C
 def curate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(curated valid rows, quarantined rows with reasons) from raw deliveries."""
     current = current_of(raw, "artist_id", "artist_terms", *SCALAR_SLOTS, *LIST_COLUMNS)
-    flagged = current.withColumn("_valid", is_valid())
-    curated = parse_track_lists(flagged.filter("_valid")) \
+    curated = parse_track_lists(current.filter(is_valid())) \
         .withColumn("first_term", first_term("artist_terms")).select(*CURATED_COLUMNS)
-    quarantine = flagged.filter(~F.col("_valid")).select("track_id", "loaded_at",
-                                                         failed_rules().alias("reasons"))
-    return curated, quarantine
+    return curated, failed_tracks(raw)
+
+
+def failed_tracks(raw: DataFrame) -> DataFrame:
+    """Current tracks that fail validity, with the failed rules."""
+    return current_of(raw, *VALIDITY_COLUMNS).filter(~is_valid()).select(
+        "track_id", "loaded_at", failed_rules().alias("reasons"))
 
 
 def ingest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +56,7 @@ def ingest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def quarantine_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current tracks failing validity with the failed rules, written as a new version of the quarantine table."""
-    _, quarantine = curate(read_table(spark, tables_dir, "tracks"))
+    quarantine = failed_tracks(read_table(spark, tables_dir, "tracks"))
     path = write_snapshot(quarantine, f"{job_folder(spark, 'quarantine_tracks', tables_dir)}/quarantine")
     return spark.read.parquet(path)
 
@@ -89,8 +95,13 @@ def _day_batch(ts: str = "loaded_at"):
     return F.concat(F.lit("d"), F.date_format(ts, "yyyyMMdd"))
 
 
+def _midnight(batch: str, days: int = 0):
+    """Start of a batch's day, or of a later one, as a time without zone."""
+    return F.lit(str(datetime.strptime(batch, "d%Y%m%d") + timedelta(days))).cast("timestamp_ntz")
+
+
 def merge_deliveries(raw: DataFrame, log_dir: str, through_day: str | None = None) -> DataFrame:
-    """Apply every not-yet-applied day of deliveries (up to ``through_day``) and return the table.
+    """Apply the days of deliveries since the last run (up to ``through_day``) and return the table.
 
     Each day is reduced to one row per track (newest delivery of that day and
     its distinct ``loaded_at`` count), then logged under its day key. Copies
@@ -98,19 +109,22 @@ def merge_deliveries(raw: DataFrame, log_dir: str, through_day: str | None = Non
     per-day counts the track's distinct delivery count.
     """
     spark = raw.sparkSession
-    done = logged_batch_keys(spark, log_dir, UPSERT_LOG, "batch")
-    days = raw.select("track_id", "loaded_at", *UPSERT_VALUES).withColumn("batch", _day_batch())
+    days = raw.select("track_id", "loaded_at", *UPSERT_VALUES)
+    last = last_batch_key(spark, log_dir, UPSERT_LOG, "batch")
+    # Plain comparisons on loaded_at let Parquet skip the files and row groups of other days.
+    if last:
+        days = days.filter(F.col("loaded_at") >= _midnight(last))
     if through_day:
-        days = days.filter(F.col("batch") <= F.lit(through_day))
-    if done:
-        days = days.filter(~F.col("batch").isin(sorted(done)))
-    reduced = days.groupBy("batch", "track_id").agg(
+        days = days.filter(F.col("loaded_at") < _midnight(through_day, days=1))
+    if days.isEmpty():
+        return upserted_table(spark, log_dir)
+    reduced = days.withColumn("batch", _day_batch()).groupBy("batch", "track_id").agg(
         F.max_by(F.struct("loaded_at", *UPSERT_VALUES), "loaded_at").alias("r"),
         F.count_distinct("loaded_at").alias("deliveries"))
     batch = reduced.select("track_id", "r.loaded_at", "deliveries",
                            *[F.col(f"r.{c}").alias(c) for c in UPSERT_VALUES], "batch")
-    if batch.limit(1).count():
-        append_batches(batch, log_dir, "batch")
+    # A day's rows go to one task for each part of its tracks, so a day isn't scattered over many files.
+    append_batches(batch.repartition("batch", F.pmod(F.xxhash64("track_id"), F.lit(8))), log_dir, "batch")
     return upserted_table(spark, log_dir)
 
 
@@ -125,7 +139,7 @@ def upserted_table(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def upsert_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all not-yet-applied days of ``tracks`` into the keyed table and return it."""
+    """Merge all deliveries of ``tracks`` since the last run into the keyed table and return it."""
     return merge_deliveries(read_table(spark, tables_dir, "tracks"),
                             f"{job_folder(spark, 'upsert_tracks', tables_dir)}/log")
 

@@ -124,7 +124,7 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
     data = table.filter("defined").select("track_id", split.alias("split"), F.col("genre").alias("label"),
                                           array_to_vector("features").alias("vector")).cache()
     labels = labels_in_order(label_index(summary.filter(F.col("name").startswith("genre:"))
-                                         .select(F.substring("name", 7, 1000).alias("genre"), "count")))
+                                         .select(F.substr("name", F.lit(7)).alias("genre"), "count")))
     scored_all = None
     for name, make in MODELS.items():
         model = indexed_pipeline(make(), labels, label="label", features="vector") \

@@ -15,8 +15,7 @@ from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.heavy_hitters import frequent_items
 from tessitura.session import job_folder, materialize
 from tessitura.sources.files import read_lines
-from tessitura.sources.sinks import (append_batches, logged_batch_keys, new_stamp, read_batches,
-                                     write_pairs)
+from tessitura.sources.sinks import append_batches, new_stamp, path_exists, read_batches, write_pairs
 from tessitura.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -55,6 +54,8 @@ def count_words_in_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """The file job: read text lines from ``src``, write ``(word,count)`` lines to new folder ``dest``."""
     if not dest:
         raise ValueError("an output folder is required")
+    if path_exists(spark, dest):
+        raise FileExistsError(f"the output folder {dest} exists already")
     counts = materialize(word_counts(read_lines(spark, src)))
     write_pairs(counts, dest)
     return counts
@@ -127,36 +128,36 @@ BOOK_COUNT_LOG = T.StructType([
 
 
 def book_arrivals(books: DataFrame, lines: DataFrame) -> DataFrame:
-    """One arrival per book: catalogued books by ``added_at``, then uncatalogued ones by id.
+    """One arrival per book: its ``added_at``, or '' while it has no catalogue row.
 
-    ``arrival`` sorts in arrival order; ``batch`` groups arrivals by day.
+    The arrivals of one book sort in order: a catalogue row comes after none,
+    and a later ``added_at`` means that the book was loaded again.
     """
-    listed = books.select("book_id", F.concat(F.lit("a"), F.date_format("added_at", "yyyyMMddHHmmssSSSSSS"),
-                                              F.lpad(F.col("book_id").cast("string"), 20, "0")).alias("arrival"),
-                          F.concat(F.lit("d"), F.date_format("added_at", "yyyyMMdd")).alias("batch"))
-    unlisted = (lines.select("book_id").distinct().join(books.select("book_id"), "book_id", "left_anti")
-                .select("book_id", F.concat(F.lit("z"), F.lpad(F.col("book_id").cast("string"), 20, "0")).alias("arrival"),
-                        F.lit("zuncatalogued").alias("batch")))
+    listed = books.select("book_id", F.date_format("added_at", "yyyyMMddHHmmssSSSSSS").alias("arrival"))
+    unlisted = lines.select("book_id").distinct().join(books, "book_id", "left_anti").select("book_id", F.lit("").alias("arrival"))
     return listed.unionByName(unlisted)
 
 
 def merge_book_counts(lines: DataFrame, arrivals: DataFrame, log_dir: str) -> DataFrame:
     """Merge arriving books into the per-book word-count table kept in ``log_dir``.
 
-    Arrival batches already in the log are skipped, so a rerun after a stop
-    resumes without double counting. The table keeps, per book, only the
-    rows of its latest arrival, so a reloaded book replaces its counts.
+    Only arrivals that aren't in the log yet are counted, so a rerun after a
+    stop resumes without double counting. The table keeps, per book, the rows
+    of its latest arrival, so a reloaded book replaces its counts. If it has
+    no tokens any more, a row without a word stands for that in the log; a new
+    book without lines stays pending until it has some.
     """
     spark = lines.sparkSession
-    done = logged_batch_keys(spark, log_dir, BOOK_COUNT_LOG, "batch")
-    pending = arrivals.filter(~F.col("batch").isin(list(done))) if done else arrivals
-    if pending.limit(1).count():
+    logged = read_batches(spark, log_dir, BOOK_COUNT_LOG, "batch").select("book_id", "arrival").distinct()
+    known = logged.select("book_id", F.lit(True).alias("known")).distinct()
+    pending = materialize(arrivals.join(logged, ["book_id", "arrival"], "left_anti").join(known, "book_id", "left"))
+    if not pending.isEmpty():
         # Count per (book, word) before joining: a very large book then brings at most its
         # vocabulary to the join instead of all of its lines.
-        counts = count_by(lines.select("book_id", F.explode(tokens_of("value")).alias("word")),
-                          "book_id", "word")
-        merged = counts.join(pending, "book_id").select("book_id", "arrival", "batch", "word", "count")
-        append_batches(merged, log_dir, "batch")
+        new = lines.join(pending.select("book_id"), "book_id", "left_semi")
+        counts = count_by(new.select("book_id", F.explode(tokens_of("value")).alias("word")), "book_id", "word")
+        merged = pending.join(counts, "book_id", "left").filter(F.col("word").isNotNull() | F.col("known"))
+        append_batches(merged.select("book_id", "arrival", "word", "count", F.lit(new_stamp()).alias("batch")), log_dir, "batch")
     return current_book_counts(spark, log_dir)
 
 
@@ -164,7 +165,8 @@ def current_book_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per book, the word counts of its latest arrival."""
     rows = read_batches(spark, log_dir, BOOK_COUNT_LOG, "batch")
     latest = rows.groupBy("book_id").agg(F.max("arrival").alias("arrival"))
-    return rows.join(latest, ["book_id", "arrival"], "left_semi").select("book_id", "word", "count")
+    return (rows.join(latest, ["book_id", "arrival"], "left_semi").filter(F.col("word").isNotNull())
+            .select("book_id", "word", "count"))
 
 
 def upsert_book_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

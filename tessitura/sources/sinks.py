@@ -6,9 +6,9 @@
   files, and a half-written version is never seen (it is recorded only after
   its write commits).
 * ``append_batches`` adds rows tagged with a batch key to an append-only log.
-  Each write lands in its own ``attempt=`` folder; ``read_batches`` keeps one
-  committed attempt per batch key, so applying a batch twice, or replaying it
-  after a failure, is harmless.
+  Each write lands in its own ``attempt=`` folder; ``read_batches`` keeps the
+  newest committed attempt per batch key, so applying a batch twice, or
+  replaying it after a failure, is harmless.
 * ``write_json`` / ``write_pairs`` produce the text reports. ``write_pairs``
   refuses an existing folder.
 """
@@ -121,13 +121,13 @@ def committed_attempts(spark: SparkSession, log_dir: str) -> list[str]:
     return sorted(status.getPath().getParent().getName().split("=", 1)[1] for status in found)
 
 
-def _committed_rows(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame | None:
+def _committed_rows(spark: SparkSession, log_dir: str, schema: T.StructType, after: str = "") -> DataFrame | None:
     attempts = committed_attempts(spark, log_dir) if path_exists(spark, log_dir) else []
-    if not attempts:
+    folders = [f"{log_dir.rstrip('/')}/attempt={a}" for a in attempts if a > after]
+    if not folders:
         return None
     full = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(full).option("basePath", log_dir).parquet(log_dir)
-    return rows.filter(F.col("attempt").isin(attempts))
+    return spark.read.schema(full).option("basePath", log_dir).parquet(*folders)
 
 
 def append_batches(df: DataFrame, log_dir: str, batch_col: str) -> str:
@@ -138,26 +138,24 @@ def append_batches(df: DataFrame, log_dir: str, batch_col: str) -> str:
 
 
 def read_batches(spark: SparkSession, log_dir: str, schema: T.StructType,
-                 batch_col: str) -> DataFrame:
-    """All logged rows, one committed attempt per batch key.
+                 batch_col: str, after: str = "") -> DataFrame:
+    """All logged rows, from the newest committed attempt at each batch key.
 
     ``schema`` lists the data columns plus ``batch_col`` (a string); an empty
-    or missing log gives an empty table of that schema.
+    or missing log gives an empty table of that schema. Attempts up to
+    ``after`` are not read.
     """
-    rows = _committed_rows(spark, log_dir, schema)
+    rows = _committed_rows(spark, log_dir, schema, after)
     if rows is None:
         return spark.createDataFrame([], schema)
-    chosen = rows.groupBy(batch_col).agg(F.min("attempt").alias("attempt"))
+    chosen = rows.groupBy(batch_col).agg(F.max("attempt").alias("attempt"))
     return rows.join(chosen, [batch_col, "attempt"], "left_semi").select(*schema.fieldNames())
 
 
-def logged_batch_keys(spark: SparkSession, log_dir: str, schema: T.StructType,
-                      batch_col: str) -> set[str]:
-    """Batch keys already applied to a log (one small distinct list)."""
+def last_batch_key(spark: SparkSession, log_dir: str, schema: T.StructType, batch_col: str) -> str | None:
+    """Greatest batch key in a log, or None for an empty one."""
     rows = _committed_rows(spark, log_dir, schema)
-    if rows is None:
-        return set()
-    return {r[0] for r in rows.select(batch_col).distinct().collect()}
+    return rows.agg(F.max(batch_col)).first()[0] if rows is not None else None
 
 
 def write_json(df: DataFrame, folder: str, single_file: bool = True) -> str:

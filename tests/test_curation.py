@@ -1,6 +1,7 @@
 """Batch upserts resume after a stop, and reruns leave the tables unchanged."""
 
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -22,25 +23,51 @@ def test_upsert_resumes_from_next_day(spark, small):
     assert_same(again, small, curation.NEWEST_DELIVERY_SQL)
 
 
+def test_deliveries_later_on_a_merged_day_are_kept(spark, small):
+    raw = read_table(spark, small, "tracks")
+    middle = raw.selectExpr("percentile_approx(cast(loaded_at as timestamp), 0.5)").first()[0]
+    log = tempfile.mkdtemp(prefix="upsert-") + "/log"
+    early = raw.filter(F.col("loaded_at").cast("timestamp") <= F.lit(middle))
+    assert curation.merge_deliveries(early, log).count() == early.select("track_id").distinct().count()
+    assert_same(curation.merge_deliveries(raw, log), small, curation.NEWEST_DELIVERY_SQL)
+
+
 def test_book_counts_resume_without_double_counting(spark, small):
     lines = read_table(spark, small, "book_lines")
     books = read_table(spark, small, "books")
     arrivals = words.book_arrivals(books, lines)
     log = tempfile.mkdtemp(prefix="books-") + "/log"
-    first_batches = sorted(r.batch for r in arrivals.select("batch").distinct().collect())[:3]
-    words.merge_book_counts(lines, arrivals.filter(F.col("batch").isin(first_batches)), log)
+    words.merge_book_counts(lines, arrivals.filter("book_id % 3 = 1"), log)
     final = words.merge_book_counts(lines, arrivals, log)
     assert_same(final, small, words.BOOK_WORD_COUNTS_SQL)
 
 
+def test_books_arriving_one_after_the_other(spark):
+    """Made-up books: two without a catalogue row, one listed later, one reloaded without tokens."""
+    log = tempfile.mkdtemp(prefix="arrivals-") + "/log"
+
+    def merge(books, lines):
+        books = spark.createDataFrame(books, "book_id long, added_at timestamp_ntz")
+        lines = spark.createDataFrame(lines, "book_id long, line_no long, value string")
+        found = words.merge_book_counts(lines, words.book_arrivals(books, lines), log).collect()
+        return sorted(tuple(r) for r in found)
+
+    day, later = datetime(2026, 1, 5, 8), datetime(2026, 1, 5, 20)
+    assert merge([], [(1, 1, "a")]) == [(1, "a", 1)]
+    assert merge([(3, day)], [(1, 1, "a"), (2, 1, "b b")]) == [(1, "a", 1), (2, "b", 2)]
+    assert merge([(3, day), (4, later)], [(2, 1, "b b"), (3, 1, "c"), (4, 1, "d")]) == [
+        (1, "a", 1), (2, "b", 2), (3, "c", 1), (4, "d", 1)]
+    assert merge([(1, day), (4, datetime(2026, 1, 6))], [(1, 1, "new"), (4, 1, "  ")]) == [(1, "new", 1), (2, "b", 2), (3, "c", 1)]
+
+
 def test_reloaded_book_replaces_its_counts(spark):
     # Made-up lines of one book, loaded twice with different text.
     v1 = spark.createDataFrame([(7, 1, "a b"), (7, 2, "b")], "book_id long, line_no long, value string")
     v2 = spark.createDataFrame([(7, 1, "c")], "book_id long, line_no long, value string")
     log = tempfile.mkdtemp(prefix="reload-") + "/log"
-    arrival = "book_id long, arrival string, batch string"
-    words.merge_book_counts(v1, spark.createDataFrame([(7, "a1", "d1")], arrival), log)
-    out = words.merge_book_counts(v2, spark.createDataFrame([(7, "a2", "d2")], arrival), log)
+    arrival = "book_id long, arrival string"
+    words.merge_book_counts(v1, spark.createDataFrame([(7, "1")], arrival), log)
+    out = words.merge_book_counts(v2, spark.createDataFrame([(7, "2")], arrival), log)
     assert sorted(tuple(r) for r in out.collect()) == [(7, "c", 1)]
 
 

@@ -1,5 +1,7 @@
 """Physical-plan checks: pruning, pushdown, no Python in hot paths, map-side aggregation."""
 
+import re
+
 from tessitura.plans import features, genres, predictions, words
 
 
@@ -7,22 +9,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scan_reads_only_needed_columns(spark, small):
-    plan = _plan(genres.genre_counts(spark, small))
-    assert "segments_timbre" not in plan and "artist_terms" in plan
+def _scanned(df) -> set[str]:
+    """The columns that the plan's scans read."""
+    return {name for columns in re.findall(r"FileScan parquet \[(.*?)\]", _plan(df)) for name in re.findall(r"(\w+)#", columns)}
 
 
-def test_featurisation_has_no_python_and_no_extra_shuffle(spark, small):
-    from tessitura.operators.features import song_features
-    from tessitura.operators.tracks import drop_unlabelled, keep_positive, with_genre
-    from tessitura.plans.common import current_of
+def test_scans_read_only_needed_columns(spark, small):
+    from tessitura.plans.curation import failed_tracks
     from tessitura.sources.tables import read_table
+    assert _scanned(genres.genre_counts(spark, small)) == {
+        "track_id", "loaded_at", "artist_terms", "year", "tempo", "time_signature"}
+    assert _scanned(failed_tracks(read_table(spark, small, "tracks"))) == {
+        "track_id", "loaded_at", "year", "tempo", "time_signature"}
+
+
+def test_featurisation_has_no_python_and_one_shuffle(spark, small):
     plan = _plan(features.song_features(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Exchange" not in plan          # reads the shared current-row table
-    raw = drop_unlabelled(with_genre(keep_positive(current_of(read_table(spark, small, "tracks"),
-                                                              *read_table(spark, small, "tracks").columns))))
-    assert _plan(song_features(raw)).count("Exchange") == 1   # only the newest-delivery pick
+    assert plan.count("Exchange") == 1   # only the newest-delivery pick
 
 
 def test_counts_combine_before_the_shuffle(spark, small):

@@ -107,3 +107,10 @@ def test_typed_tsv_binds_by_name(spark, small):
     want = sorted((r.track_id, r.year, r.tempo, r.artist_terms) for r in tracks.collect())
     assert got == want
     assert back.filter(F.col("duration").isNotNull()).count() == 0
+
+
+def test_list_cells_hold_decimal_numbers_only(spark):
+    from tessitura.functions.lists import parse_list
+    cell = '[1d, 2.5f, 0x1p3, NaN, -1e3, " 4 ", x]'
+    row = spark.createDataFrame([(cell,)], "c string").select(parse_list("c").alias("v")).first().v
+    assert row[:3] == [None] * 3 and row[3] != row[3] and row[4:] == [-1000.0, 4.0, None]
