@@ -16,3 +16,9 @@ def hash_bucket(key: Column | str, seed: int, buckets: int = 100) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+
+
+def text_hash(text: Column | str) -> Column:
+    """64-bit hash of a text for distinct-count sketches, which would leave out the empty text; null stays null."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.isNotNull(), F.xxhash64(t))

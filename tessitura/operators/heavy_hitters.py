@@ -1,68 +1,27 @@
-"""Frequent items with a bounded count error, in one pass over the data.
-
-Each task keeps a Misra-Gries summary of at most ``k = ceil(1 / error)``
-counters over its rows (batches are pre-counted with pandas, then merged into
-the summary; when it overflows, the (k+1)-th largest counter is subtracted
-from all and recorded as slack). Summaries are small, so only ``k`` rows per
-task are shuffled. For every item::
-
-    true count <= sum of its counters + total slack <= true count + error * N
-
-because an item's counter in a task undercounts it by at most that task's
-slack, and the total slack is at most ``N / (k + 1)``. Reporting items whose
-estimate reaches ``share * N`` therefore lists every item with true count at
-least ``share * N`` and none below ``(share - error) * N``.
-"""
+"""Frequent items with a bounded count error, in one pass over the data."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessitura.session import materialize
-
-_SUMMARY_SCHEMA = "item string, count long, total long, slack long, counter boolean"
-
-
-def _summarize(column: str, capacity: int):
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        slack = 0
-        for pdf in batches:
-            counts = pdf[column].value_counts(dropna=True).astype("int64")
-            total += int(counts.sum())
-            counters = counts if counters.empty else counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = int(counters.nlargest(capacity + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-                slack += cut
-        if not counters.empty:
-            yield pd.DataFrame({"item": counters.index.astype(str), "count": counters.values,
-                                "total": 0, "slack": 0, "counter": True})
-        yield pd.DataFrame({"item": [None], "count": [0], "total": [total], "slack": [slack],
-                            "counter": [False]})
-    return run
+# An estimate exceeds the true count by at most this, divided by the number of items the sketch tracks, of all rows.
+SKETCH_ERROR = 3.5
 
 
 def frequent_items(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Items whose estimated count reaches ``share * N``, as ``(column, estimate)``.
+    """Items whose estimated count reaches ``share`` of all rows, as ``(column, estimate)``.
 
-    Null items are ignored and not counted in N.
+    An estimate is never below the true count and at most ``error`` of all rows
+    above it. So every item with at least ``share`` of the rows is listed, and
+    none with less than ``share - error``. Null items are ignored and not counted.
     """
     if not 0 < error < share:
         raise ValueError("need 0 < error < share")
-    capacity = math.ceil(1 / error)
-    summaries = (df.select(F.col(column).cast("string").alias(column))
-                   .filter(F.col(column).isNotNull())
-                   .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA))
-    summaries = materialize(summaries)
-    totals = summaries.filter(~F.col("counter")).agg(F.sum("total"), F.sum("slack")).first()
-    n_items, slack = int(totals[0] or 0), int(totals[1] or 0)
-    estimates = (summaries.filter(F.col("counter")).groupBy("item")
-                 .agg((F.sum("count") + F.lit(slack)).alias("estimate")))
-    return (estimates.filter(F.col("estimate") >= F.lit(share * n_items))
-                     .select(F.col("item").alias(column), F.col("estimate").cast("bigint")))
+    most, tracked = math.ceil(1 / (share - error)), math.ceil(SKETCH_ERROR / error)
+    items = df.select(F.col(column).alias("item")).filter(F.col("item").isNotNull())
+    found = items.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(item, {most}, {max(tracked, most)})").alias("top"))
+    return (found.select("rows", F.inline("top")).filter(F.col("count") >= F.lit(share) * F.col("rows"))
+            .select(F.col("item").alias(column), F.col("count").alias("estimate")))

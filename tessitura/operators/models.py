@@ -80,11 +80,6 @@ def indexed_pipeline(classifier, labels: list[str], label: str = "label_text",
     return Pipeline(stages=stages)
 
 
-def score(model: PipelineModel, df: DataFrame, keep=()) -> DataFrame:
-    """Predict every row; returns ``keep`` columns plus the decoded prediction."""
-    return model.transform(df).select(*keep, "predicted_text")
-
-
 def fit_indexed_features(df: DataFrame, features: str = "features", max_categories: int = 4):
     """Fit only the categorical-slot indexer, for example over all rows before a split."""
     return VectorIndexer(inputCol=features, outputCol="indexed_features",
@@ -100,13 +95,6 @@ def save_model(model: PipelineModel, folder: str) -> str:
     return path
 
 
-def load_latest_model(spark, folder: str) -> PipelineModel | None:
-    """The newest pipeline saved below ``folder``, or None."""
-    from tessitura.sources.sinks import latest_snapshot
-    path = latest_snapshot(spark, folder)
-    return PipelineModel.load(path) if path else None
-
-
 def model_spark():
     """The active session (used to record model versions)."""
     from pyspark.sql import SparkSession

@@ -6,22 +6,41 @@ input path or glob, and a table form reading ``tracks`` from a folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessitura.operators.tracks import current_deliveries, drop_unlabelled, keep_positive, with_genre
+from tessitura.sources.files import read_tsv_typed
 from tessitura.sources.tables import TRACKS, read_table
 
 
-def read_tracks(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
-    """Track deliveries from files, folders or globs, with the declared schema.
+def read_tracks(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
+                columns: Sequence[str] = tuple(TRACKS.names)) -> DataFrame:
+    """Track rows from files, folders or globs, with the declared types.
 
-    ``fmt`` is ``parquet`` or ``tsv`` (tab-separated with a header, cast by column name).
+    ``fmt`` is ``parquet`` or ``tsv`` (tab-separated with a header, cast by
+    column name). Columns that aren't declared are read as text.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    if fmt == "tsv":
-        from tessitura.sources.files import read_tsv_typed
-        return read_tsv_typed(spark, paths, TRACKS)
-    return spark.read.schema(TRACKS).parquet(*paths)
+    declared = {f.name: f for f in TRACKS.fields}
+    schema = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in columns])
+    return read_tsv_typed(spark, paths, schema) if fmt == "tsv" else spark.read.schema(schema).parquet(*paths)
+
+
+def songs_of(raw: DataFrame, key: str | None, order: str | None, *columns: str) -> DataFrame:
+    """One row per song with ``track_id`` and the given columns.
+
+    ``key`` identifies a song, and of its rows the one with the greatest
+    ``order`` counts. Without ``order`` every row is a song. Without ``key`` the
+    id is a hash of the row, so that equal rows land in the same split.
+    """
+    if key is None:
+        return raw.select(F.hex(F.xxhash64(*sorted(raw.columns))).alias("track_id"), *columns)
+    rows = raw.select(*dict.fromkeys([key, *([order] if order else []), *columns]))
+    return (current_deliveries(rows, key, order) if order else rows).withColumnRenamed(key, "track_id")
 
 
 def current_of(raw: DataFrame, *columns: str) -> DataFrame:

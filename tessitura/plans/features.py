@@ -17,7 +17,7 @@ from tessitura.functions.series import channel_drift, channel_means, mean_diff,
 from tessitura.operators.counts import count_by
 from tessitura.operators.features import (SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
-from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_of, labelled_tracks
+from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_tracks
 from tessitura.sources.tables import table_path
 from tessitura.session import job_folder
 from tessitura.sources.sinks import derived_snapshot, fingerprint, write_snapshot
@@ -62,11 +62,6 @@ def pitch_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("track_id", channel_means("segments_pitches").alias("means"))
 
 
-def song_features_of(raw: DataFrame) -> DataFrame:
-    """43 features of the valid labelled current tracks of ``raw``."""
-    return build_features(labelled_of(raw, *SCALAR_SLOTS, *LIST_COLUMNS))
-
-
 def song_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """43 features of every valid labelled current track (slots may be null or NaN)."""
     return build_features(labelled_tracks(spark, tables_dir, *SCALAR_SLOTS, *LIST_COLUMNS))
@@ -79,11 +74,6 @@ def flag_features(feats: DataFrame) -> DataFrame:
                         all_defined("features").alias("defined"))
 
 
-def write_training_table_of(raw: DataFrame, folder: str) -> str:
-    """Featurise once and write the table with null/defined flags; returns the version folder."""
-    return write_snapshot(flag_features(song_features_of(raw)), folder)
-
-
 def write_training_table(spark: SparkSession, tables_dir: str) -> str:
     """The featurised tracks table with its flags; returns its version folder.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessitura.functions.hashing import text_hash
 from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.tracks import ANALYSED_COLUMNS
 from tessitura.plans.common import (CURRENT_TRACKS_SQL, LABELLED_SQL, VALID_SQL, VALID_WITH_GENRE_SQL,
@@ -21,8 +22,8 @@ from tessitura.sources.sinks import write_json
 
 # Relative rank error of the tempo quartiles (1 / accuracy of percentile_approx).
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch keeps 2 to this power registers, for a relative error of about half a percent.
+SKETCH_BITS = 14
 
 
 def valid_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,12 +98,12 @@ def approx_tempo_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_first_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct lower-cased first terms per genre (null genre included) from HyperLogLog++."""
+    """Distinct lower-cased first terms per genre (null genre included) from HyperLogLog sketches."""
     from tessitura.operators.tracks import with_genre
     tracks = with_genre(current_tracks(spark, tables_dir, "artist_terms"))
     return tracks.groupBy("genre").agg(
         F.count(F.lit(1)).alias("tracks"),
-        F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("distinct_terms"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text_hash("term"), SKETCH_BITS)), F.lit(0)).cast("double").alias("distinct_terms"))
 
 
 # Reference SQL (DuckDB) for the exact reports above.

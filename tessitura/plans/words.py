@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessitura.functions.hashing import text_hash
 from tessitura.functions.tokens import word_tokens as tokens_of
 from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.heavy_hitters import frequent_items
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 # Share of all tokens a heavy-hitter word must reach, and the allowed count error, relative to N.
 TOP_WORD_SHARE = 0.001
 TOP_WORD_ERROR = 0.0001
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch keeps 2 to this power registers, for a relative error of about half a percent.
+SKETCH_BITS = 14
 
 
 def explode_words(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
@@ -104,9 +105,9 @@ def uncatalogued_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct tokens (HyperLogLog++) and the exact token total, in one pass."""
+    """Estimated distinct tokens (HyperLogLog) and the exact token total, in one pass."""
     tokens = read_table(spark, tables_dir, "book_lines").select(F.explode(tokens_of("value")).alias("word"))
-    return tokens.agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_words"),
+    return tokens.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text_hash("word"), SKETCH_BITS)), F.lit(0)).cast("double").alias("distinct_words"),
                       F.count(F.lit(1)).alias("tokens"))
 
 

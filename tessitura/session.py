@@ -73,7 +73,7 @@ def materialize(df):
 
 # Layout version of job state (logs, checkpoints, snapshots). Change it when a job's state
 # layout changes, so new code starts from fresh folders instead of resuming incompatible state.
-STATE_FORMAT = "state-3"
+STATE_FORMAT = "state-4"
 # Session setting that separates the state of different environments (for example staging and
 # production, or independent benchmark runs) below one storage root.
 STATE_NAMESPACE = "spark.tessitura.stateNamespace"

@@ -8,10 +8,9 @@ replayed after a failure, its second attempt is ignored on read, so the log
 neither loses nor double-counts a row. The current table is the newest
 logged row of each key.
 
-Reads stay proportional to the table, not to its history: after a run that
-logged many batches since the last compaction, the current table is written
-as a snapshot covering the batches up to a mark, and later reads combine
-that snapshot with the batches after it. Nothing is deleted.
+``compact`` is a maintenance step: it writes the current table as a snapshot
+with a mark of what it covers. Reads then start from the snapshot and open only
+what was logged after the mark. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,14 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessitura.sources.sinks import append_batches, path_exists
+from tessitura.sources.sinks import (append_batches, committed_attempts, latest_snapshot, new_stamp,
+                                     read_batches, record_version)
 
 BATCH = "batch"
 
 
-COMPACT_AFTER = 50
-
-
 def run_keyed_stream(updates: DataFrame, state_dir: str, available_now: bool = True,
                      processing_time: str | None = None):
     """Start the update-mode query; with ``available_now`` it drains the source and stops."""
@@ -46,20 +43,19 @@ def run_keyed_stream(updates: DataFrame, state_dir: str, available_now: bool = T
     return query
 
 
-def _log_rows(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    from tessitura.sources.sinks import read_batches
+def _log_rows(spark: SparkSession, state_dir: str, schema: T.StructType, after: str = "") -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
-    return read_batches(spark, f"{state_dir}/log", full, BATCH)
+    return read_batches(spark, f"{state_dir}/log", full, BATCH, after)
 
 
-def _compacted(spark: SparkSession, state_dir: str):
-    """(snapshot rows with their batch, last batch it covers) or (None, None)."""
-    from tessitura.sources.sinks import latest_snapshot
+def _rows(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot, if there is one, and the rows logged after it."""
     path = latest_snapshot(spark, f"{state_dir}/compacted")
     if path is None:
-        return None, None
-    mark = spark.read.text(f"{path}/_mark").first()[0]
-    return spark.read.parquet(f"{path}/rows"), mark
+        return _log_rows(spark, state_dir, schema)
+    batch, attempt = spark.read.text(f"{path}/_mark").first()[0].split()
+    newer = _log_rows(spark, state_dir, schema, attempt).filter(F.col(BATCH) > batch)
+    return spark.read.parquet(f"{path}/rows").unionByName(newer)
 
 
 def _newest(rows: DataFrame, schema: T.StructType, keys) -> DataFrame:
@@ -68,44 +64,21 @@ def _newest(rows: DataFrame, schema: T.StructType, keys) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH}").alias(BATCH))
 
 
-def latest_by_key(spark: SparkSession, state_dir: str, schema: T.StructType, keys) -> DataFrame:
+def current_table(spark: SparkSession, state_dir: str, schema: T.StructType, keys) -> DataFrame:
     """Newest logged row of each key (one committed attempt per batch)."""
-    if not path_exists(spark, f"{state_dir}/log"):
-        return spark.createDataFrame([], schema)
-    rows = _log_rows(spark, state_dir, schema)
-    base, mark = _compacted(spark, state_dir)
-    if base is not None:
-        rows = base.unionByName(rows.filter(F.col(BATCH) > F.lit(mark)))
-    return _newest(rows, schema, keys).drop(BATCH)
-
-
-def compact(spark: SparkSession, state_dir: str, schema: T.StructType, keys,
-            min_batches: int = COMPACT_AFTER) -> bool:
-    """Snapshot the current table when at least ``min_batches`` batches were logged since the last one."""
-    from tessitura.sources.sinks import new_stamp, record_version
-    if not path_exists(spark, f"{state_dir}/log"):
-        return False
-    _, mark = _compacted(spark, state_dir)
-    log = _log_rows(spark, state_dir, schema).select(BATCH).distinct()
-    newer = log.filter(F.col(BATCH) > F.lit(mark)) if mark else log
-    stats = newer.agg(F.count(F.lit(1)), F.max(BATCH)).first()
-    if stats[0] < min_batches:
+    return _newest(_rows(spark, state_dir, schema), schema, keys).drop(BATCH)
+
+
+def compact(spark: SparkSession, state_dir: str, schema: T.StructType, keys) -> bool:
+    """Write the current table as a snapshot that later reads start from; False if nothing was logged yet."""
+    attempts = committed_attempts(spark, f"{state_dir}/log")
+    rows = _rows(spark, state_dir, schema)
+    batch = rows.agg(F.max(BATCH)).first()[0]
+    if not attempts or batch is None:
         return False
-    upto = stats[1]
-    rows = _log_rows(spark, state_dir, schema).filter(F.col(BATCH) <= F.lit(upto))
-    base, _ = _compacted(spark, state_dir)
-    if base is not None:
-        rows = base.unionByName(rows.filter(F.col(BATCH) > F.lit(mark)))
     version = f"v={new_stamp()}"
     folder = f"{state_dir}/compacted/{version}"
     _newest(rows, schema, keys).write.mode("errorifexists").parquet(f"{folder}/rows")
-    spark.createDataFrame([(upto,)], "value string").coalesce(1).write.text(f"{folder}/_mark")
+    spark.createDataFrame([(f"{batch} {attempts[-1]}",)], "value string").coalesce(1).write.text(f"{folder}/_mark")
     record_version(spark, f"{state_dir}/compacted", version)
     return True
-
-
-def current_table(spark: SparkSession, state_dir: str, schema: T.StructType, keys,
-                  min_batches: int = COMPACT_AFTER) -> DataFrame:
-    """Compact if enough batches have piled up, then return the newest row of each key."""
-    compact(spark, state_dir, schema, keys, min_batches)
-    return latest_by_key(spark, state_dir, schema, keys)

@@ -12,6 +12,7 @@ aggregations over the per-track table.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,8 +173,9 @@ def stream_daily_analysis_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_score_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest genre prediction per track, scored with the fitted tree as deliveries stream in."""
-    from tessitura.plans.genre_models import trained_model
+    from tessitura.plans.genre_models import trained_model_path
     src = _source(tables_dir)
-    model = trained_model(spark, tables_dir, "fit_decision_tree_genres")
-    return score_stream(spark, src, job_folder(spark, "stream_score_tracks", src), model)
+    model = trained_model_path(spark, tables_dir, "fit_decision_tree_genres")
+    # A new model scores all deliveries anew, so its predictions aren't mixed with those of the last one.
+    return score_stream(spark, src, job_folder(spark, "stream_score_tracks", src, model), PipelineModel.load(model))
 

@@ -113,3 +113,34 @@ def test_comparison_job_reads_tsv_like_parquet(spark, small):
     from_tsv = genre_models.classify_genres_job(spark, f"{out}/tsv", f"{out}/a", fmt="tsv")
     from_parquet = genre_models.classify_genres_job(spark, os.path.join(small, "tracks.parquet"), f"{out}/b")
     assert sorted(map(tuple, from_tsv.collect())) == sorted(map(tuple, from_parquet.collect()))
+
+
+def test_every_row_of_keyless_song_files_counts(spark, small):
+    import os
+    import tempfile
+    from tessitura.operators.tracks import ANALYSED_COLUMNS, keep_positive
+    out = tempfile.mkdtemp(prefix="songs-")
+    rows = spark.read.parquet(os.path.join(small, "tracks.parquet")).select(*ANALYSED_COLUMNS)
+    rows.write.csv(f"{out}/tsv", sep="\t", header=True)
+    report = genre_models.classify_genres_job(spark, f"{out}/tsv", f"{out}/a", fmt="tsv", key=None, order=None)
+    counts = spark.read.json(f"{out}/a/data_used/song_counts/v=*").collect()
+    assert keep_positive(rows).count() in {r["count"] for r in counts}
+    assert report.count() == 18 and report.first().songs > 0
+    with pytest.raises(ValueError, match="loaded_at"):
+        genre_models.classify_genres_job(spark, f"{out}/tsv", f"{out}/b", fmt="tsv", key=None)
+
+
+def test_models_follow_their_tracks(spark, small):
+    """The same folder with other tracks gets a new model."""
+    import os
+    import tempfile
+    import time
+    import pyarrow.parquet as pq
+    tables = tempfile.mkdtemp(prefix="tables-")
+    full = pq.read_table(os.path.join(small, "tracks.parquet"))
+    pq.write_table(full, f"{tables}/tracks.parquet")
+    first = genre_models.trained_model_path(spark, tables, "fit_decision_tree_genres")
+    assert genre_models.trained_model_path(spark, tables, "fit_decision_tree_genres") == first
+    time.sleep(1.1)
+    pq.write_table(full.slice(0, full.num_rows // 2), f"{tables}/tracks.parquet")
+    assert genre_models.trained_model_path(spark, tables, "fit_decision_tree_genres") != first

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessitura.functions.tokens import word_tokens
 from tessitura.plans.words import count_words_in_files, word_counts
@@ -23,7 +24,6 @@ def test_snapshot_replaces_without_deleting(spark):
 
 
 def test_batches_applied_twice_count_once(spark):
-    from pyspark.sql import types as T
     log = tempfile.mkdtemp(prefix="log-") + "/log"
     df = spark.createDataFrame([("a", 1, "b1"), ("b", 2, "b1")], "k string, v int, batch string")
     append_batches(df, log, "batch")
@@ -80,7 +80,6 @@ def test_libsvm_round_trip(spark):
 
 
 def test_uncommitted_attempt_is_ignored(spark):
-    from pyspark.sql import types as T
     log = tempfile.mkdtemp(prefix="log-") + "/log"
     df = spark.createDataFrame([("a", 1, "b1")], "k string, v int, batch string")
     append_batches(df, log, "batch")
@@ -98,15 +97,17 @@ def test_typed_tsv_binds_by_name(spark, small):
     from tessitura.sources.tables import TRACKS
     tracks = read_table(spark, small, "tracks")
     out = tempfile.mkdtemp(prefix="tsv-") + "/songs"
+    schema = T.StructType([f for f in TRACKS.fields if f.name in ("track_id", "artist_terms", "tempo", "year", "loaded_at")])
     # Reordered columns plus one the schema does not know.
     tracks.select("year", "track_id", "tempo", F.lit("x").alias("extra"), "artist_terms", "loaded_at") \
         .write.csv(out, sep="\t", header=True)
-    back = read_tsv_typed(spark, out, TRACKS)
-    assert back.columns == TRACKS.fieldNames()
+    back = read_tsv_typed(spark, out, schema)
+    assert back.columns == schema.fieldNames()
     got = sorted((r.track_id, r.year, r.tempo, r.artist_terms) for r in back.collect())
     want = sorted((r.track_id, r.year, r.tempo, r.artist_terms) for r in tracks.collect())
     assert got == want
-    assert back.filter(F.col("duration").isNotNull()).count() == 0
+    with pytest.raises(ValueError, match="duration"):
+        read_tsv_typed(spark, out, TRACKS)
 
 
 def test_list_cells_hold_decimal_numbers_only(spark):

@@ -60,20 +60,20 @@ def test_stream_scores_match_batch_model(spark, small):
     assert got == batch
 
 
-def test_compaction_keeps_the_table(spark, small, monkeypatch):
+def test_compaction_keeps_the_table(spark, small):
     from tessitura.streaming import engine
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="state-")
     source = os.path.join(small, "book_lines.parquet")
     _land(source, "line_no", landing, 0, 4, 8)
     sw.word_count_stream(spark, landing, state, max_files=1)
-    assert engine.compact(spark, state, sw.COUNT_SCHEMA, ["word"], min_batches=2)
+    assert engine.compact(spark, state, sw.COUNT_SCHEMA, ["word"])
     _land(source, "line_no", landing, 4, 8, 8)
     result = sw.word_count_stream(spark, landing, state, max_files=1)
     assert os.path.isdir(os.path.join(state, "compacted"))
     assert_same(result, small, words.WORD_COUNTS_SQL)
-    assert engine.compact(spark, state, sw.COUNT_SCHEMA, ["word"], min_batches=2)
-    assert_same(engine.latest_by_key(spark, state, sw.COUNT_SCHEMA, ["word"]), small, words.WORD_COUNTS_SQL)
+    assert engine.compact(spark, state, sw.COUNT_SCHEMA, ["word"])
+    assert_same(engine.current_table(spark, state, sw.COUNT_SCHEMA, ["word"]), small, words.WORD_COUNTS_SQL)
 
 
 def test_scoring_stream_restarts(spark, small):
