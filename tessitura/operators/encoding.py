@@ -1,4 +1,4 @@
-"""Label and feature encoders, the splits, and categorical-slot detection."""
+"""Label vocabulary and categorical-slot detection."""
 
 from __future__ import annotations
 
@@ -42,63 +42,3 @@ def categorical_slots(points: DataFrame, size: int, max_categories: int = 4,
                .unionByName(chosen.filter("zero_added").select("slot", F.lit(0.0).alias("value"))))
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0).cast("int"), "value")
     return values_.select("slot", "value", (F.row_number().over(order) - 1).cast("int").alias("category"))
-
-
-def split(df: DataFrame, weights=(0.7, 0.3), seed: int = 42, key: str | None = None):
-    """Split rows into parts with the given weights.
-
-    With a ``key`` the split is a stable hash of it (see
-    ``tessitura.functions.hashing``): a row always lands in the same part,
-    whatever the partitioning or the other rows. Without one it is Spark's
-    seeded ``randomSplit``.
-    """
-    if key is None:
-        return tuple(df.randomSplit(list(weights), seed))
-    from tessitura.functions.hashing import hash_bucket
-    total = float(sum(weights))
-    bucket = hash_bucket(key, seed)
-    bounds, acc = [], 0.0
-    for w in weights:
-        acc += w
-        bounds.append(round(100 * acc / total))
-    parts, low = [], 0
-    for high in bounds:
-        parts.append(df.filter((bucket >= low) & (bucket < high)))
-        low = high
-    return tuple(parts)
-
-
-def index_labels(df: DataFrame, col: str, output: str = "label_index"):
-    """Index a label column, most frequent value first (ties by value).
-
-    Returns the indexed DataFrame and the label list, so the same order can
-    decode predictions later. The list holds one entry per distinct label.
-    """
-    from pyspark.ml.feature import StringIndexerModel
-    text = df.withColumn("_label_text", F.col(col).cast("string"))
-    labels = [r["_label_text"] for r in count_by(text, "_label_text").orderBy(F.desc("count"), "_label_text").collect()]
-    model = StringIndexerModel.from_labels(labels, inputCol="_label_text", outputCol=output)
-    return model.transform(text).drop("_label_text"), labels
-
-
-def decode_labels(df: DataFrame, labels: list[str], col: str = "prediction",
-                  output: str = "predicted_label") -> DataFrame:
-    """Map class indexes back to their labels."""
-    from pyspark.ml.feature import IndexToString
-    return IndexToString(inputCol=col, outputCol=output, labels=labels).transform(df)
-
-
-def index_features(df: DataFrame, col: str = "features", max_categories: int = 4,
-                   output: str = "indexed_features") -> DataFrame:
-    """Turn vector slots with at most ``max_categories`` values into category numbers."""
-    from pyspark.ml.feature import VectorIndexer
-    return VectorIndexer(inputCol=col, outputCol=output, maxCategories=max_categories).fit(df).transform(df)
-
-
-def one_hot(df: DataFrame, col: str, output: str = "one_hot") -> DataFrame:
-    """Index ``col`` by frequency, then an indicator array that leaves out the last category."""
-    from pyspark.ml.feature import OneHotEncoder
-    from pyspark.ml.functions import vector_to_array
-    indexed, _ = index_labels(df, col, "_index")
-    hot = OneHotEncoder(inputCol="_index", outputCol="_vec", dropLast=True).fit(indexed).transform(indexed)
-    return hot.withColumn(output, vector_to_array("_vec")).drop("_vec", "_index")

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.ml.functions import array_to_vector
 
 from tessitura.functions.lists import parse_double_lists
 from tessitura.functions.series import channel_drift, channel_means, concat_arrays, mean_diff, series_length
@@ -64,8 +63,3 @@ def has_null(features: Column | str) -> Column:
     """Some slot is null."""
     a = F.col(features) if isinstance(features, str) else features
     return F.exists(a, lambda x: x.isNull())
-
-
-def to_labelled(df: DataFrame, label: str = "genre", features: str = "features") -> DataFrame:
-    """Label plus a dense ML vector, as the estimators expect."""
-    return df.withColumn("vector", array_to_vector(F.col(features)))

@@ -73,27 +73,3 @@ def per_class(cells: DataFrame, groups=()) -> DataFrame:
     return s.select(*groups, F.col("class").alias("genre"), "support", "predicted", "tp",
                     F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).alias("precision"),
                     F.when(F.col("support") > 0, F.col("tp") / F.col("support")).alias("recall"))
-
-
-def _one(scored: DataFrame, label: str, prediction: str, column: str) -> DataFrame:
-    return group_metrics(confusion(scored, (), label, prediction)).select(column)
-
-
-def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predicted_label") -> DataFrame:
-    """One row: correct rows / all rows."""
-    return _one(scored, label, prediction, "accuracy")
-
-
-def weighted_precision(scored: DataFrame, label: str = "label", prediction: str = "predicted_label") -> DataFrame:
-    """One row: support-weighted precision over the true classes."""
-    return _one(scored, label, prediction, "weighted_precision")
-
-
-def weighted_recall(scored: DataFrame, label: str = "label", prediction: str = "predicted_label") -> DataFrame:
-    """One row: support-weighted recall (equal to accuracy)."""
-    return _one(scored, label, prediction, "weighted_recall")
-
-
-def error_rate(scored: DataFrame, label: str = "label", prediction: str = "predicted_label") -> DataFrame:
-    """One row: 1 - accuracy."""
-    return _one(scored, label, prediction, "error")

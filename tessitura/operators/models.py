@@ -55,25 +55,18 @@ def fit_naive_bayes(features: str = "features", label: str = "label"):
 
 
 def indexed_pipeline(classifier, labels: list[str], label: str = "label_text",
-                     features: str = "features", index_features: bool = False,
-                     max_categories: int = 4, feature_indexer=None) -> Pipeline:
+                     features: str = "features", feature_indexer=None) -> Pipeline:
     """Label indexer, optional categorical-slot indexer, classifier, label decoder.
 
     ``labels`` fixes the label order (most frequent first), so the index does
-    not depend on which rows happen to be in the training split. Categorical
-    slots are either indexed by a stage fitted with the pipeline
-    (``index_features``) or by an already fitted ``feature_indexer`` (for
-    slots decided over all rows, not only the training split).
+    not depend on which rows happen to be in the training split. For the same
+    reason categorical slots are indexed by an already fitted ``feature_indexer``.
     """
     stages = [StringIndexerModel.from_labels(labels, inputCol=label, outputCol="label_index")]
     feature_col = features
     if feature_indexer is not None:
         stages.append(feature_indexer)
         feature_col = feature_indexer.getOutputCol()
-    elif index_features:
-        stages.append(VectorIndexer(inputCol=features, outputCol="indexed_features",
-                                    maxCategories=max_categories))
-        feature_col = "indexed_features"
     classifier = classifier.setFeaturesCol(feature_col).setLabelCol("label_index")
     stages += [classifier, IndexToString(inputCol="prediction", outputCol="predicted_text",
                                          labels=labels)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessitura.functions.hashing import text_hash
-from tessitura.operators.counts import count_by, top_k
+from tessitura.operators.counts import by_frequency, count_by, top_k
 from tessitura.operators.tracks import ANALYSED_COLUMNS
 from tessitura.plans.common import (CURRENT_TRACKS_SQL, LABELLED_SQL, VALID_SQL, VALID_WITH_GENRE_SQL,
                                     current_tracks, labelled_tracks, valid_tracks_with_genre)
@@ -34,8 +34,7 @@ def valid_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid labelled tracks per genre, largest first (ties by genre)."""
-    counts = count_by(labelled_tracks(spark, tables_dir), "genre")
-    return counts.orderBy(F.desc("count"), F.asc("genre"))
+    return by_frequency(count_by(labelled_tracks(spark, tables_dir), "genre"), "genre")
 
 
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,17 +88,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream_table(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream of its Parquet files.
-
-    The path may be a folder that receives new files or a single file; a
-    single file becomes one micro-batch.
-    """
-    return read_stream_files(spark, table_path(tables_dir, name), SCHEMAS[name],
-                             max_files_per_trigger)
-
-
 def read_stream_files(spark: SparkSession, path: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder, or one file, with a declared schema."""

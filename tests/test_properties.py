@@ -1,24 +1,21 @@
-"""Properties: splits are disjoint and complete, weighted recall is accuracy, vectors have 43 slots."""
+"""Properties: hash buckets are stable, weighted recall is accuracy, vectors have 43 slots."""
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from tessitura.operators.encoding import split
+from tessitura.functions.hashing import hash_bucket
 from tessitura.operators.metrics import confusion, group_metrics
 from tessitura.plans import features
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.text(min_size=1, max_size=6), min_size=1, max_size=40, unique=True),
-       st.integers(min_value=1, max_value=9))
-def test_hash_split_is_disjoint_complete_and_stable(spark, keys, train_weight):
-    df = spark.createDataFrame([(k,) for k in keys], "k string")
-    train, test = split(df, (train_weight, 10 - train_weight), seed=42, key="k")
-    a = {r.k for r in train.collect()}
-    b = {r.k for r in test.collect()}
-    assert a | b == set(keys) and not a & b
-    again, _ = split(df.repartition(3), (train_weight, 10 - train_weight), seed=42, key="k")
-    assert {r.k for r in again.collect()} == a
+@given(st.lists(st.text(min_size=1, max_size=6), min_size=1, max_size=40, unique=True))
+def test_hash_buckets_don_t_depend_on_partitions_or_other_rows(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "k string").withColumn("bucket", hash_bucket("k", 42))
+    buckets = {r.k: r.bucket for r in df.collect()}
+    assert set(buckets) == set(keys) and all(0 <= b < 100 for b in buckets.values())
+    part = spark.createDataFrame([(k,) for k in keys[::2]], "k string").repartition(3)
+    assert all(buckets[r.k] == r.b for r in part.select("k", hash_bucket("k", 42).alias("b")).collect())
 
 
 @settings(max_examples=8, deadline=None)
@@ -40,39 +37,6 @@ def test_vectors_have_43_slots_and_split_counts_add_up(spark, small):
     assert joined.count() == 0
 
 
-def test_random_split_without_key(spark):
-    df = spark.range(200)
-    train, test = split(df, (0.7, 0.3), seed=1234)
-    assert train.count() + test.count() == 200
-    assert train.join(test, "id").count() == 0
-
-
-def test_encoders_golden(spark):
-    from tessitura.operators.encoding import decode_labels, index_features, index_labels, one_hot
-    from pyspark.ml.linalg import Vectors
-    df = spark.createDataFrame(list(enumerate("abcaac")), "id int, category string")
-    indexed, labels = index_labels(df, "category")
-    assert labels == ["a", "c", "b"]
-    back = decode_labels(indexed, labels, col="label_index", output="decoded")
-    assert all(r.decoded == r.category for r in back.collect())
-    hot = {r.category: r.one_hot for r in one_hot(df, "category").collect()}
-    assert hot == {"a": [1.0, 0.0], "c": [0.0, 1.0], "b": [0.0, 0.0]}
-    from pyspark.ml.linalg import VectorUDT
-    from pyspark.sql.types import StructField, StructType
-    rows = [(Vectors.dense([v, 5.0 * i]),) for i, v in enumerate([-1.0, 0.0, 2.0, 0.0, 2.0, -1.0])]
-    vecs = spark.createDataFrame(rows, StructType([StructField("features", VectorUDT())]))
-    out = {tuple(r.features): r.indexed_features[0] for r in index_features(vecs).collect()}
-    assert {k[0]: v for k, v in out.items()} == {0.0: 0.0, -1.0: 1.0, 2.0: 2.0}
-
-
-def test_scored_metrics(spark):
-    from tessitura.operators.metrics import accuracy, error_rate, weighted_precision, weighted_recall
-    pairs = [(0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (2.0, 0.0)]
-    df = spark.createDataFrame(pairs, "label double, predicted_label double")
-    assert accuracy(df).first()[0] == 0.5 and error_rate(df).first()[0] == 0.5
-    assert abs(weighted_precision(df).first()[0] - 5 / 12) < 1e-12 and weighted_recall(df).first()[0] == 0.5
-
-
 def _python_tokens(line: str) -> list[str]:
     if line == "":
         return [""]
