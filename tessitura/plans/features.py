@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Correlation, Summarizer
 
 from tessitura.functions.hashing import hash_bucket
 from tessitura.functions.series import channel_drift, channel_means, mean_diff, series_length
 from tessitura.operators.counts import count_by
-from tessitura.operators.features import (SCALAR_SLOTS, all_defined, has_null,
+from tessitura.operators.features import (N_FEATURES, SCALAR_SLOTS, all_defined, has_null,
                                           parse_track_lists, song_features as build_features)
 from tessitura.plans.common import CURRENT_TRACKS_SQL, LABELLED_SQL, current_tracks, labelled_tracks
 from tessitura.sources.tables import table_path
@@ -137,6 +138,27 @@ def split_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(rows, "split", "genre")
 
 
+def duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs with several track ids (same artist and title, whatever the case and spaces), and how many are in each split."""
+    song = F.trim(F.regexp_replace(F.lower("title"), " +", " "))
+    _, split = split_of()
+    tracks = current_tracks(spark, tables_dir, "artist_id", "title").select("artist_id", song.alias("song"), split.alias("split"))
+    return (tracks.filter(F.col("song") != "").groupBy("artist_id", "song")
+            .agg(F.count("*").alias("tracks"), F.count_if(F.col("split") == "train").alias("train_tracks"),
+                 F.count_if(F.col("split") == "test").alias("test_tracks")).filter(F.col("tracks") > 1))
+
+
+def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of feature slots over the training table; null for a constant slot."""
+    rows = _training_rows(spark, tables_dir).filter("defined").select(array_to_vector("features").alias("v"))
+    pairs = [(a, b) for a in range(N_FEATURES) for b in range(a + 1, N_FEATURES)]
+    spread = rows.select(Summarizer.metrics("count", "min", "max").summary(F.col("v")).alias("s")).first().s
+    varies = [spread["count"] > 1 and low < high for low, high in zip(spread["min"], spread["max"])] or [False] * N_FEATURES
+    matrix = Correlation.corr(rows, "v").first()[0].toArray() if any(varies) else None
+    return spark.createDataFrame([(a, b, float(matrix[a, b]) if varies[a] and varies[b] else None) for a, b in pairs],
+                                 "slot_a int, slot_b int, correlation double")
+
+
 def label_index(counts: DataFrame, label: str = "genre") -> DataFrame:
     """Index 0 for the most frequent label, then by count descending, ties by label.
 

@@ -152,7 +152,7 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
     report = materialize(metric_report(confusion(scored, ("model", "split")), ("model", "split")))
     for name in MODELS:
         write_json(report.filter(F.col("model") == name), f"{out_dir}/{name}/results")
-    return report.withColumn("songs", F.lit(drops.first().n_kept)).orderBy("model", "split", "metric")
+    return report.withColumn("songs", F.lit(drops.first().n_kept).cast("long")).orderBy("model", "split", "metric")
 
 
 def classify_genres(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from tessitura.sources.tables import read_table
 
 GROUPS = ("model", "split")
 KEY = ("track_id", "model", "split")
+RUNS = ("before", "after")
 
 
-def unique_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved prediction rows, each (track_id, model, split) once."""
-    rows = read_table(spark, tables_dir, "saved_predictions").select(*KEY, "label", "predicted_label")
+def unique_predictions(spark: SparkSession, tables_dir: str, table: str = "saved_predictions") -> DataFrame:
+    """Prediction rows of a table, each (track_id, model, split) once."""
+    rows = read_table(spark, tables_dir, table).select(*KEY, "label", "predicted_label")
     return rows.dropDuplicates(list(KEY))
 
 
@@ -72,6 +73,32 @@ def prediction_preview(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return preview(test, "model", "track_id", k).select("model", "track_id", "label", "predicted_label")
 
 
+def genre_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, split and genre: tracks, recall and precision before and after retraining, and predictions gained or lost.
+
+    Every row counts towards the up to four genres it names, so one join and
+    one aggregation with map-side counts give all figures.
+    """
+    before = unique_predictions(spark, tables_dir).withColumnsRenamed({"label": "label_before", "predicted_label": "predicted_before"})
+    after = unique_predictions(spark, tables_dir, "retrained_predictions").withColumnsRenamed(
+        {"label": "label_after", "predicted_label": "predicted_after"})
+    names = ("label_before", "predicted_before", "label_after", "predicted_after")
+    rows = (before.join(after, list(KEY), "full_outer")
+            .withColumn("genre", F.explode(F.array_distinct(F.array_compact(F.array(*names))))))
+    was = {n: F.coalesce(F.col(n) == F.col("genre"), F.lit(False)) for n in names}
+    in_both = F.col("predicted_before").isNotNull() & F.col("predicted_after").isNotNull()
+    counts = rows.groupBy(*GROUPS, "genre").agg(
+        *[F.count_if(was[f"label_{run}"]).alias(f"tracks_{run}") for run in RUNS],
+        *[F.count_if(was[f"predicted_{run}"]).alias(f"predicted_{run}") for run in RUNS],
+        *[F.count_if(was[f"label_{run}"] & was[f"predicted_{run}"]).alias(f"right_{run}") for run in RUNS],
+        F.count_if(in_both & was["predicted_after"] & ~was["predicted_before"]).alias("gained"),
+        F.count_if(in_both & was["predicted_before"] & ~was["predicted_after"]).alias("lost"))
+    return counts.select(*GROUPS, "genre", *[f"tracks_{run}" for run in RUNS],
+                         *[F.try_divide(f"right_{run}", f"tracks_{run}").alias(f"recall_{run}") for run in RUNS],
+                         *[F.try_divide(f"right_{run}", f"predicted_{run}").alias(f"precision_{run}") for run in RUNS],
+                         "gained", "lost")
+
+
 # Reference SQL (DuckDB) for the reports above.
 UNIQUE_PREDICTIONS_SQL = """
 SELECT DISTINCT track_id, model, split, label, predicted_label FROM saved_predictions
@@ -176,3 +203,20 @@ SELECT model, split, (row_number() OVER (PARTITION BY model, split
 FROM ({CONFUSION_CELLS_SQL}) c WHERE label <> predicted_label
 QUALIFY rank <= 5
 """
+GENRE_DRIFT_SQL = """
+WITH b AS (SELECT DISTINCT track_id, model, split, label, predicted_label AS p FROM saved_predictions),
+a AS (SELECT DISTINCT track_id, model, split, label, predicted_label AS p FROM retrained_predictions),
+g AS (SELECT model, split, label AS genre FROM b UNION SELECT model, split, p FROM b
+      UNION SELECT model, split, label FROM a UNION SELECT model, split, p FROM a),
+both_runs AS (SELECT model, split, b.p AS old, a.p AS new FROM a JOIN b USING (track_id, model, split))
+SELECT model, split, genre,
+  (SELECT count(*) FROM b WHERE (b.model, b.split, b.label) = (g.model, g.split, g.genre)) AS tracks_before,
+  (SELECT count(*) FROM a WHERE (a.model, a.split, a.label) = (g.model, g.split, g.genre)) AS tracks_after,
+  (SELECT avg((b.p = b.label)::INT) FROM b WHERE (b.model, b.split, b.label) = (g.model, g.split, g.genre)) AS recall_before,
+  (SELECT avg((a.p = a.label)::INT) FROM a WHERE (a.model, a.split, a.label) = (g.model, g.split, g.genre)) AS recall_after,
+  (SELECT avg((b.p = b.label)::INT) FROM b WHERE (b.model, b.split, b.p) = (g.model, g.split, g.genre)) AS precision_before,
+  (SELECT avg((a.p = a.label)::INT) FROM a WHERE (a.model, a.split, a.p) = (g.model, g.split, g.genre)) AS precision_after,
+  (SELECT count(*) FROM both_runs r WHERE (r.model, r.split, r.new) = (g.model, g.split, g.genre) AND old <> new) AS gained,
+  (SELECT count(*) FROM both_runs r WHERE (r.model, r.split, r.old) = (g.model, g.split, g.genre) AND old <> new) AS lost
+FROM g
+"""

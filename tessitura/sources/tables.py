@@ -75,6 +75,7 @@ SCHEMAS = {
     "svm_sparse": SVM_LINES,
     "svm_multiclass": SVM_LINES,
     "saved_predictions": SAVED_PREDICTIONS,
+    "retrained_predictions": SAVED_PREDICTIONS,
 }
 
 

@@ -20,11 +20,13 @@ from pyspark.sql import types as T
 from tessitura.functions.lists import first_term
 from tessitura.functions.taxonomy import categorize
 from tessitura.operators.counts import count_by
-from tessitura.operators.features import N_FEATURES, all_defined, feature_array, parse_track_lists
+from tessitura.operators.features import N_FEATURES, SCALAR_SLOTS, all_defined, feature_array, parse_track_lists
 from tessitura.operators.models import scoring_stages
 from tessitura.operators.tracks import is_valid
+from tessitura.plans.curation import curate
 from tessitura.session import job_folder
-from tessitura.sources.tables import TRACKS, read_stream_files, table_path
+from tessitura.sources.sinks import write_snapshot
+from tessitura.sources.tables import LIST_COLUMNS, TRACKS, read_stream_files, table_path
 from tessitura.streaming.engine import current_table, run_keyed_stream
 
 UPSERT_SCHEMA = T.StructType([
@@ -54,6 +56,25 @@ def upsert_stream(spark: SparkSession, source: str, state_dir: str, max_files: i
     return current_table(spark, state_dir, UPSERT_SCHEMA, ["track_id"])
 
 
+INGEST_SCHEMA = T.StructType([f for f in TRACKS.fields if f.name in {
+    "track_id", "loaded_at", "artist_id", "artist_terms", *SCALAR_SLOTS, *LIST_COLUMNS}])
+
+
+def ingest_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Keep the curated table and its quarantine current; returns the curated table.
+
+    A track's newest delivery decides which of the two it belongs to, so a
+    newer one can move it either way.
+    """
+    values = [c for c in INGEST_SCHEMA.names if c != "track_id"]
+    updates = (_stream(spark, source, max_files).groupBy("track_id")
+               .agg(F.max_by(F.struct(*values), "loaded_at").alias("r")).select("track_id", "r.*"))
+    run_keyed_stream(updates, state_dir)
+    curated, quarantine = curate(current_table(spark, state_dir, INGEST_SCHEMA, ["track_id"]))
+    write_snapshot(quarantine, f"{state_dir}/quarantine")
+    return spark.read.parquet(write_snapshot(curated, f"{state_dir}/curated"))
+
+
 GROUP_SCHEMA = T.StructType([
     T.StructField("track_id", T.StringType()),
     T.StructField("loaded_at", T.TimestampNTZType()),
@@ -153,6 +174,12 @@ def stream_upsert_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_stream(spark, src, job_folder(spark, "stream_upsert_tracks", src))
 
 
+def stream_ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated track table, kept current over the tracks table read as a stream."""
+    src = _source(tables_dir)
+    return ingest_stream(spark, src, job_folder(spark, "stream_ingest_tracks", src))
+
+
 def stream_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre counts kept current over the tracks table read as a stream."""
     src = _source(tables_dir)

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tracks", "books", "book_lines", "svm_sparse", "svm_multiclass", "saved_predictions")
+TABLES = ("tracks", "books", "book_lines", "svm_sparse", "svm_multiclass", "saved_predictions",
+          "retrained_predictions")
 
 
 def data_dir(scale: str) -> str:

@@ -110,3 +110,45 @@ def test_ragged_frames_on_embeddings(spark, small):
         m, d = want[r.vec_id]
         assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(r.m, m))
         assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(r.d, d))
+
+
+def test_correlations_equal_numpy(spark, small):
+    import numpy as np
+    rows = np.array([r.features for r in features.labelled_vectors(spark, small).select("features").collect()])
+    found = features.feature_correlations(spark, small).collect()
+    assert len(found) == 43 * 42 // 2
+    for r in found:
+        a, b = rows[:, r.slot_a], rows[:, r.slot_b]
+        if len(set(a)) < 2 or len(set(b)) < 2:
+            assert r.correlation is None
+        else:
+            assert abs(r.correlation - np.corrcoef(a, b)[0, 1]) < 1e-9
+
+
+def _tables(spark, rows):
+    """A folder with a tracks table made up for the test; columns that aren't given are null."""
+    import tempfile
+    from pyspark.sql import functions as F
+    from tessitura.sources.tables import TRACKS
+    given = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "n int, artist_id string, title string, artist_terms string")
+    known = {"track_id": F.concat(F.lit("TR"), "n"), "loaded_at": F.lit("2026-01-01").cast("timestamp_ntz"), "artist_id": F.col("artist_id"),
+             "title": F.col("title"), "artist_terms": F.col("artist_terms"), "year": F.lit(2000), "tempo": F.lit(90.0), "time_signature": F.lit(4)}
+    folder = tempfile.mkdtemp(prefix="tables-")
+    given.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRACKS.fields]).write.parquet(f"{folder}/tracks.parquet")
+    return folder
+
+
+def test_duplicate_songs_ignore_case_and_spaces(spark):
+    tables = _tables(spark, [("a", "One  Song", None), ("a", " one song ", None), ("b", "one song", None), ("a", "", None), ("a", "  ", None),
+                             ("a", None, None), ("a", None, None), ("a", "Other", None)])
+    rows = features.duplicate_songs(spark, tables).collect()
+    assert [(r.artist_id, r.song, r.tracks, r.train_tracks + r.test_tracks) for r in rows] == [("a", "one song", 2, 2)]
+
+
+def test_suggestions_follow_the_later_terms(spark):
+    from tessitura.plans import terms
+    tables = _tables(spark, [("a", "x", cell) for cell in (
+        '["zzz", "deep house", "techno", "hard rock"]', '["ZZZ", "hard rock"]', '["qqq"]', '["hard rock", "zzz"]', None, "[]",
+        '["yyy", "hard rock", "techno"]')])
+    assert sorted(tuple(r) for r in terms.suggest_taxonomy_terms(spark, tables).collect()) == [
+        ("qqq", 1, None, 0), ("yyy", 1, "Electronic", 1), ("zzz", 2, "Rock", 2)]

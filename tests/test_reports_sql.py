@@ -19,6 +19,8 @@ SQL_CASES = [
     (predictions.model_report, predictions.METRIC_LONG_TABLE_SQL),
     (predictions.per_genre_precision_recall, predictions.PER_GENRE_PRECISION_RECALL_SQL),
     (predictions.prediction_preview, predictions.FIRST_TEST_PREDICTIONS_SQL),
+    (predictions.genre_model_drift, predictions.GENRE_DRIFT_SQL),
+    (stream_tracks.stream_ingest_tracks, curation.CURATED_TRACKS_SQL),
     (predictions.model_agreement, predictions.MODEL_AGREEMENT_SQL),
     (predictions.confused_genre_pairs, predictions.CONFUSED_GENRE_PAIRS_SQL),
     (words.word_tokens, words.LINE_TOKENS_SQL),
