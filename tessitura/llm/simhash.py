@@ -200,7 +200,8 @@ def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     """The first document of each near-duplicate group, all columns kept; see ``near_duplicates``."""
     first = (near_duplicates(docs, shingle_words, max_bits).where("first")
              .select(F.col("key").alias("_key"), F.col("doc_id").alias("_id")).distinct())
-    kept = docs.withColumn("_key", _row_key()).join(first, "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+    # Both steps need a row's copies in one task. A merge join leaves them there, so the texts move only once.
+    kept = docs.withColumn("_key", _row_key()).join(first.hint("merge"), "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
     return kept.dropDuplicates(["_key", "_id"]).select(*docs.columns)
 
 
