@@ -102,11 +102,10 @@ def lowest_level(counts: DataFrame, room: int, per_level: bool) -> int:
     return lowest
 
 
-def filter_bits(hashes: np.ndarray, level: int | np.ndarray) -> np.ndarray:
-    """Bits within its segment that stand for a pair at a level, one row for each probe."""
-    start = mixed(hashes + np.asarray(level, np.uint64) * np.uint64(0xA0761D6478BD642F))
-    step = (start >> np.uint64(40)) | np.uint64(1)
-    return np.stack([((start + np.uint64(i) * step) % np.uint64(SEGMENT_BITS)).astype(np.int64) for i in range(PROBES)])
+def probe_steps(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First bit within its segment that stands for a pair at a level, and the distance to the next ones."""
+    start = mixed(hashes + np.uint64(level * 0x2127599BF4325C37 % (1 << 64)))
+    return start, (start >> np.uint64(40)) | np.uint64(1)
 
 
 def build_filter(pairs: DataFrame, lowest: int) -> np.ndarray:
@@ -115,7 +114,9 @@ def build_filter(pairs: DataFrame, lowest: int) -> np.ndarray:
         bits = np.zeros(SEGMENT_BITS, bool)
         hashes, levels = rows["hash"].to_numpy().view(np.uint64), rows["level"].to_numpy()
         for level in range(1, levels.max() + 1):
-            bits[filter_bits(hashes[levels >= level], level)] = True
+            start, step = probe_steps(hashes[levels >= level], level)
+            for i in range(PROBES):
+                bits[(start + np.uint64(i) * step) % np.uint64(SEGMENT_BITS)] = True
         return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits).tobytes()]})
 
     levelled = pairs.select("hash", (level_of(F.col("n")) - (lowest - 1)).alias("level")).where("level > 0")
@@ -129,13 +130,15 @@ def build_filter(pairs: DataFrame, lowest: int) -> np.ndarray:
 def read_levels(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Level of each pair in the filter; 0 for a pair that isn't in it."""
     levels, asked, level = np.zeros(len(hashes), int), np.arange(len(hashes)), 0
-    segments = (hashes % np.uint64(SEGMENTS)).astype(np.int64)
+    flat, last_bit = bits.reshape(-1), np.uint64(SEGMENT_BITS - 1)
+    segments = (hashes % np.uint64(SEGMENTS)).astype(np.int64) * (SEGMENT_BITS // 8)
     while len(asked):
         level += 1
-        found = np.ones(len(asked), bool)
-        for place in filter_bits(hashes[asked], level):
-            found &= (bits[segments[asked], place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
-        asked = asked[found]
+        place, step = probe_steps(hashes[asked], level)
+        for _ in range(PROBES):  # most pairs are ruled out by the first bits
+            at = (place & last_bit).astype(np.int64)
+            found = (flat[segments[asked] + (at >> 3)] << (at & 7).astype(np.uint8)) & 128 > 0
+            asked, step, place = asked[found], step[found], place[found] + step[found]
         levels[asked] = level
     return levels
 
@@ -161,7 +164,10 @@ class Model:
         """Sums over each text's frequent words, and the hashes of its other ones."""
         sums, rare = np.zeros((4, len(texts))), [[] for _ in texts]
         for owner, words, before in token_blocks(texts):
-            count, context = self.word_counts(words), self.word_counts(before)
+            count = self.word_counts(words)
+            context = np.concatenate([[0], count[:-1]])
+            first = np.flatnonzero(np.concatenate([[True], before[1:] != words[:-1]]))  # words that don't follow the last one
+            context[first] = self.word_counts(before[first])
             known, pairs = count > 0, np.zeros(len(words))
             asked = np.flatnonzero(known & (context > 0))
             levels = read_levels(self.bits, pair_hashes(before[asked], words[asked]))
