@@ -228,4 +228,5 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model that a tenth of the ids had no part in."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = read(spark, tables_dir, "documents")
-    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    return score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
