@@ -198,11 +198,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def without_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The first document of each near-duplicate group, all columns kept; see ``near_duplicates``."""
-    first = (near_duplicates(docs, shingle_words, max_bits).where("first")
-             .select(F.col("key").alias("_key"), F.col("doc_id").alias("_id")).distinct())
-    # Both steps need a row's copies in one task. A merge join leaves them there, so the texts move only once.
-    kept = docs.withColumn("_key", _row_key()).join(first.hint("merge"), "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
-    return kept.dropDuplicates(["_key", "_id"]).select(*docs.columns)
+    first = near_duplicates(docs, shingle_words, max_bits).where("first").select(F.col("key").alias("_key")).distinct()
+    # Both steps need the rows of a key in one task. A merge join on the key alone leaves them there for the
+    # second step, so the texts move only once.
+    kept = docs.withColumn("_key", _row_key()).join(first.hint("merge"), "_key", "left_semi")
+    return kept.dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
