@@ -2,7 +2,8 @@
 
 The counts of word pairs are rounded to half powers of two. A pair with a count of level q is put into the
 filter q times, together with the numbers 1 to q, and its level is read back by asking for 1, 2, ... until
-the filter says no. The filter has a fixed largest size and goes to every worker, whatever the corpus.
+the filter says no. The filter has a fixed largest size and goes to every worker, with the most frequent pairs
+that fit. Pairs that aren't in it are looked up by a join, so every pair counts in a corpus of any size.
 
 Single words have exact counts. The frequent ones go along with the filter, the others are looked up by a join.
 """
@@ -24,7 +25,7 @@ from tessitura.llm.text import word_lists
 
 ADDED = 0.1  # to every word's count
 SMOOTHING = 30.0  # seen pairs' worth of weight that the single word's probability has in any context
-MIN_PAIR = 2
+DISCOUNT = 0.75  # taken from every seen pair's count, for the pairs not seen yet
 FREQUENT_WORDS = 1 << 20
 SEGMENTS, SEGMENT_BITS = 256, 1 << 20  # 32 MB in all
 PROBES = 6
@@ -88,7 +89,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"pair": np.int8(pair), "hash": found.view(np.int64), "n": n})
 
     return (docs.select("text").mapInPandas(count, "pair byte, hash long, n long").groupBy("pair", "hash")
-            .agg(F.sum("n").alias("n")).where(f"pair = 0 or n >= {MIN_PAIR}"))
+            .agg(F.sum("n").alias("n")))
 
 
 def lowest_level(counts: DataFrame, room: int, per_level: bool) -> int:
@@ -151,38 +152,73 @@ class Model:
     words: np.ndarray
     counts: np.ndarray
     total: float  # what a word's count, with what is added to it, is divided by
-    kept: float  # share of all training tokens whose pair with the word before the filter accounts for
+    kept: float  # share of the training tokens that the discounted pair counts account for
 
     def word_counts(self, hashes: np.ndarray) -> np.ndarray:
         """Exact counts of frequent words, 0 for all others."""
         if not len(self.words):
-            return np.zeros(len(hashes))
+            return np.zeros(len(hashes), np.int64)
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[place] == hashes, self.counts[place], 0)
 
+    def prior(self, count, context):
+        """What a word has in a context beside the pair's own count. Works on arrays and on columns."""
+        return (SMOOTHING + (1 - self.kept) * context) * (count + ADDED) / self.total
+
     def score(self, texts: pd.Series) -> pd.DataFrame:
-        """Sums over each text's frequent words, and the hashes of its other ones."""
-        sums, rare = np.zeros((4, len(texts))), [[] for _ in texts]
+        """Sums over each text's tokens as far as the model knows them, and what has to be looked up for the others.
+
+        ``pairs`` and ``priors`` belong to tokens whose pair isn't in the filter. The other lists belong to tokens
+        of which the word or the one before is rare: its hash, and a count of 0. Where the count is known the
+        pair's hash stands for the word's, so that no frequent word gathers in one task of the join.
+        """
+        sums = np.zeros((4, len(texts)))
+        missing, rare = [], []
         for owner, words, before in token_blocks(texts):
-            count = self.word_counts(words)
+            count, hashes = self.word_counts(words), pair_hashes(before, words)
             context = np.concatenate([[0], count[:-1]])
             first = np.flatnonzero(np.concatenate([[True], before[1:] != words[:-1]]))  # words that don't follow the last one
             context[first] = self.word_counts(before[first])
-            known, pairs = count > 0, np.zeros(len(words))
-            asked = np.flatnonzero(known & (context > 0))
-            levels = read_levels(self.bits, pair_hashes(before[asked], words[asked]))
+            known, asked = count > 0, np.flatnonzero((count > 0) & (context > 0))
+            levels, prior = read_levels(self.bits, hashes[asked]), self.prior(count[asked], context[asked])
             # A pair never counts as more than either of its words does.
-            least = least_count(np.where(levels > 0, levels + self.lowest - 1, 0))
-            pairs[asked] = np.minimum(least, np.minimum(count, context)[asked])
-            # What a context has beside the pairs in the filter goes to all words by their own probability.
-            rest = SMOOTHING + (1 - self.kept) * context
-            chance = np.where(known, pairs + rest * (count + ADDED) / self.total, rest) / (context + SMOOTHING)
-            for row, values in zip(sums, (np.ones(len(words)), known, np.where(known, np.log10(count + ADDED), 0), np.log10(chance))):
+            pairs = np.minimum(least_count(np.where(levels > 0, levels + self.lowest - 1, 0)), np.minimum(count, context)[asked])
+            found = levels > 0
+            chances = np.where(found, np.log10(np.where(found, pairs - DISCOUNT, 0) + prior), 0) - np.log10(context[asked] + SMOOTHING)
+            for row, values in zip(sums, (np.ones(len(words)), known, np.where(known, np.log10(count + ADDED), 0))):
                 row += np.bincount(owner, values, len(texts))
-            for number, word in zip(owner[~known].tolist(), words[~known].view(np.int64).tolist()):
-                rare[number].append(word)
-        return pd.DataFrame({"n_tokens": sums[0].astype(int), "n_frequent": sums[1].astype(int), "logs": sums[2],
-                             "chances": sums[3], "rare": rare})
+            sums[3] += np.bincount(owner[asked], chances, len(texts))
+            at = asked[~found]
+            missing.append((owner[at], hashes[at].view(np.int64), prior[~found]))
+            at = np.flatnonzero((count == 0) | (context == 0))
+            rare.append((owner[at], hashes[at].view(np.int64), np.where(known, hashes, words)[at].view(np.int64), count[at],
+                         np.where(context > 0, hashes, before)[at].view(np.int64), context[at]))
+        out = {"n_tokens": sums[0].astype(int), "n_frequent": sums[1].astype(int), "logs": sums[2], "chances": sums[3]}
+        for names, parts in ((("pairs", "priors"), missing), (("rare_pairs", "words", "counts", "befores", "contexts"), rare)):
+            owner, *columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, int)] * (len(names) + 1)
+            ends = np.searchsorted(owner, np.arange(1, len(texts)))
+            out |= {name: pd.Series(np.split(column, ends)[:len(texts)], dtype=object) for name, column in zip(names, columns)}
+        return pd.DataFrame(out)
+
+
+def looked_up(rows: DataFrame, words: DataFrame, pairs: DataFrame, model: Model) -> DataFrame:
+    """What the tokens that the workers couldn't settle add to each ``row``."""
+    def items(names: list[str]) -> DataFrame:
+        return rows.select("row", F.inline(F.arrays_zip(*names)))
+
+    count, context = (F.coalesce(F.when(F.col(known) > 0, F.col(known)), F.col(n), F.lit(0)) for known, n in (("counts", "n"), ("contexts", "m")))
+    unsure = F.col("counts") == 0
+    rare = (items(["rare_pairs", "words", "counts", "befores", "contexts"])
+            .join(words.select(F.col("hash").alias("words"), "n"), "words", "left")
+            .join(words.select(F.col("hash").alias("befores"), F.col("n").alias("m")), "befores", "left")
+            .select("row", F.col("rare_pairs").alias("pairs"), model.prior(count, context).alias("priors"),
+                    (unsure & F.col("n").isNotNull()).cast("long").alias("others"),
+                    F.when(unsure, F.log10(count + ADDED)).otherwise(0.0).alias("more"),
+                    (-F.log10(context + SMOOTHING)).alias("chance")))
+    missing = items(["pairs", "priors"]).select("*", F.lit(0).cast("long").alias("others"), F.lit(0.0).alias("more"), F.lit(0.0).alias("chance"))
+    return (missing.unionByName(rare).join(pairs.withColumnRenamed("hash", "pairs"), "pairs", "left").groupBy("row")
+            .agg(F.sum("others").alias("others"), F.sum("more").alias("more"),
+                 F.sum(F.col("chance") + F.log10(F.coalesce(F.col("n") - DISCOUNT, F.lit(0.0)) + F.col("priors"))).alias("chance")))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -199,29 +235,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total = tokens + ADDED * (distinct + 1)
     lowest = lowest_level(pairs, SEGMENTS * SEGMENT_BITS // BITS_PER_ENTRY, per_level=True)
     level = level_of(F.col("n"))
-    kept = pairs.where(level >= lowest).agg(F.sum(least_count(level))).first()[0] or 0
+    kept = pairs.agg(F.sum(F.when(level >= lowest, least_count(level)).otherwise(F.col("n")) - DISCOUNT)).first()[0] or 0
     frequent = level_of(F.col("n")) >= lowest_level(words, FREQUENT_WORDS, per_level=False)
     table = words.where(frequent).toArrow()  # at most FREQUENT_WORDS rows
     hashes = table["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    model = docs.sparkSession.sparkContext.broadcast(
-        Model(build_filter(pairs, lowest), lowest, hashes[order], table["n"].to_numpy()[order], total,
-              kept / max(tokens, 1)))
+    model = Model(build_filter(pairs, lowest), lowest, hashes[order], table["n"].to_numpy()[order], total, kept / max(tokens, 1))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("n_tokens long, n_frequent long, logs double, chances double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_frequent long, logs double, chances double, pairs array<long>, priors array<double>, "
+                  "rare_pairs array<long>, words array<long>, counts array<long>, befores array<long>, contexts array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        return model.value.score(texts)
+        return sent.value.score(texts)
 
     rows = saved(docs.select("doc_id", score("text").alias("found"), F.monotonically_increasing_id().alias("row"))
                  .select("doc_id", "row", "found.*"), "scores")
-    others = (rows.select("row", F.explode("rare").alias("hash")).join(words.where(~frequent), "hash", "left")
-              .groupBy("row").agg(F.count("n").alias("others"), F.count("*").alias("unsure"),
-                                  F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more")))
-    full = rows.drop("rare").join(others, "row", "left").fillna(0, ["others", "unsure", "more"])
+    full = (rows.select("doc_id", "row", "n_tokens", "n_frequent", "logs", "chances")
+            .join(looked_up(rows, words.where(~frequent), pairs, model), "row", "left").fillna(0, ["others", "more", "chance"]))
     return full.select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.col("others")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.col("more") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-        (F.col("chances") + F.col("more") - F.col("unsure") * float(np.log10(total))).alias("score"))
+        (F.col("chances") + F.col("chance")).alias("score"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

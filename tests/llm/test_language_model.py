@@ -49,6 +49,26 @@ def test_scores(documents, monkeypatch, room):
         assert sum(rows[i].score - rows[i].base_score for i in range(0, 300, 10)) > 100
 
 
+@pytest.mark.parametrize("entries", [1 << 20, 500])
+@pytest.mark.parametrize("room", [1 << 20, 40, 0])
+def test_every_pair_counts_however_small_the_filter(documents, monkeypatch, room, entries):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", room)
+    monkeypatch.setattr(lm, "BITS_PER_ENTRY", lm.SEGMENTS * lm.SEGMENT_BITS // entries)
+    texts = made_up(200)
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        words.update(tokens(text))
+        pairs.update(zip([b"", *tokens(text)], tokens(text)))
+    total, size = sum(words.values()), sum(words.values()) + 0.1 * (len(words) + 1)
+    left = lm.DISCOUNT * len(pairs) / total
+    for row in lm.score_texts(documents(texts), documents(texts)).collect():
+        own = tokens(texts[row.doc_id])
+        want = sum(math.log10((pairs[c, w] - lm.DISCOUNT + (lm.SMOOTHING + left * words[c]) * (words[w] + 0.1) / size)
+                              / (words[c] + lm.SMOOTHING)) for c, w in zip([b"", *own], own))
+        # Counts from the filter are rounded down by at most 30 percent.
+        assert row.score == pytest.approx(want, abs=0.16 * len(own))
+
+
 def test_filter_returns_every_level_and_few_false_ones(spark):
     rng = np.random.default_rng(4)
     hashes = rng.integers(0, 2**63, 40_000).astype(np.uint64)
