@@ -4,13 +4,15 @@ A logistic regression over single words and word pairs looks at every paragraph.
 copies of known notices, on the same without the words that name the family, as examples of unknown
 licences, and on paragraphs of the corpus as examples of everything else. Its confidence is calibrated on
 variations it hasn't seen. A family counts only if the paragraph also resembles one of that family's
-notices; any other notice is reported as ``unknown``.
+notices; any other notice is reported as ``unknown``. File headers and licence texts are often wrapped, so
+neighbouring lines are also judged together.
 """
 
 from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -24,24 +26,37 @@ from pyspark.sql import types as T
 
 from tessitura.llm.tables import read, saved
 
-# Usual notices of each licence family.
+# What file headers say of the GNU licences.
+GNU_HEADER = ("you can redistribute it and/or modify it under the terms of the gnu {} license as published by the free software "
+              "foundation either version {} of the license or at your option any later version")
+
+# Usual notices, file headers and titles of each licence family.
 NOTICES = {
     "MIT": ["released under the mit license", "licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software"],
-    "Apache-2.0": ["licensed under the apache license version 2.0", "released under the apache license 2.0"],
+            "permission is hereby granted free of charge to any person obtaining a copy of this software",
+            "use of this source code is governed by an mit-style license that can be found in the license file"],
+    "Apache-2.0": ["licensed under the apache license version 2.0", "released under the apache license 2.0",
+                   "licenses this file to you under the apache license version 2.0", "apache license version 2.0 january 2004"],
     "BSD": ["released under the bsd license", "licensed under the 3-clause bsd license",
-            "redistribution and use in source and binary forms with or without modification are permitted"],
+            "redistribution and use in source and binary forms with or without modification are permitted",
+            "use of this source code is governed by a bsd-style license that can be found in the license file"],
     "MPL-2.0": ["subject to the terms of the mozilla public license v 2.0", "licensed under the mozilla public license version 2.0"],
-    "GPL-2.0": ["this work is licensed under the gnu general public license version 2", "released under the gnu gpl v2"],
-    "GPL-3.0": ["this work is licensed under the gnu general public license version 3", "released under the gnu gpl v3"],
-    "LGPL": ["this library is licensed under the gnu lesser general public license", "released under the gnu lgpl"],
-    "AGPL": ["this program is licensed under the gnu affero general public license", "released under the gnu agpl"],
+    "GPL-2.0": ["this work is licensed under the gnu general public license version 2", "released under the gnu gpl v2",
+                GNU_HEADER.format("general public", "2"), "gnu general public license version 2 june 1991"],
+    "GPL-3.0": ["this work is licensed under the gnu general public license version 3", "released under the gnu gpl v3",
+                GNU_HEADER.format("general public", "3"), "gnu general public license version 3 29 june 2007"],
+    "LGPL": ["this library is licensed under the gnu lesser general public license", "released under the gnu lgpl",
+             GNU_HEADER.format("lesser general public", "2.1"), GNU_HEADER.format("lesser general public", "3"),
+             "gnu lesser general public license version 2.1 february 1999", "gnu lesser general public license version 3 29 june 2007"],
+    "AGPL": ["this program is licensed under the gnu affero general public license", "released under the gnu agpl",
+             GNU_HEADER.format("affero general public", "3"), "gnu affero general public license version 3 19 november 2007"],
     "CC-BY": ["licensed under cc by 4.0", "this work is licensed under a creative commons attribution 4.0 international license"],
     "CC-BY-SA": ["licensed under cc by-sa 4.0",
                  "this work is licensed under a creative commons attribution-sharealike 4.0 international license"],
     "CC-BY-NC": ["licensed under cc by-nc 4.0",
                  "this work is licensed under a creative commons attribution-noncommercial 4.0 international license"],
-    "CC0": ["dedicated to the public domain under cc0 1.0", "released under cc0"],
+    "CC0": ["dedicated to the public domain under cc0 1.0", "released under cc0",
+            "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"],
 }
 UNKNOWN = "unknown"
 CLASSES = [*NOTICES, UNKNOWN, "none"]
@@ -49,12 +64,13 @@ FILLERS = "copyright 2024 by the authors all rights reserved please see file for
 VARIATIONS = 40  # of each notice
 OTHER_DOCUMENTS = 300  # whose paragraphs stand for everything that is no notice
 SIMILARITY = 0.8
+WRAPPED = 40  # characters that a line has at least if its sentence goes on in the next one
 SURE = 0.99  # share of unseen variations that must not end up as unknown
 
 
 def plain_words(paragraph: str) -> list[str]:
     """Words in lower case, without punctuation around them."""
-    return [w for w in (w.strip(".,;:!?()[]<>\"'*#$%&|") for w in paragraph.lower().split()) if w]
+    return [w for w in (w.strip(".,;:!?()[]<>\"'*#$%&|/-") for w in paragraph.lower().split()) if w]
 
 
 def _number_grams() -> dict[tuple[str, ...], int]:
@@ -83,9 +99,10 @@ def similarity(words: list[str], notice: list[str]) -> float:
 def variations(seed: int) -> list[tuple[int, list[int]]]:
     """Notices with words added around them and sometimes one left out: class number and grams."""
     rng, rows = random.Random(seed), []
-    families = Counter(w for notices in NOTICES.values() for w in {w for n in notices for w in n.split()})
-    for family, notices in enumerate(NOTICES.values()):
-        nameless = [" ".join(w for w in n.split() if families[w] > 1) for n in notices if n.startswith(("released", "licensed", "this"))]
+    short = {family: [n for n in notices if n.startswith(("released", "licensed", "this"))] for family, notices in NOTICES.items()}
+    families = Counter(w for notices in short.values() for w in {w for n in notices for w in n.split()})
+    for family, (name, notices) in enumerate(NOTICES.items()):
+        nameless = [" ".join(w for w in n.split() if families[w] > 1) for n in short[name]]
         for label, notice in [*((family, n) for n in notices), *((len(NOTICES), n) for n in nameless)]:
             for _ in range(VARIATIONS):
                 words = notice.split()
@@ -120,6 +137,40 @@ class Classifier:
         return (list(NOTICES)[best] if sure else UNKNOWN), float(chances[best]), alike[best]
 
 
+def wrapped_lines(text: str) -> Iterator[tuple[int, list[list[str]]]]:
+    """Number of the first line, and the words of each line, for all stretches of lines that run on."""
+    start, stretch = 0, []
+    for number, line in enumerate(text.split("\n")):
+        words, line = plain_words(line), line.rstrip()
+        if not words and stretch:
+            yield start, stretch
+            stretch = []
+        if words:
+            start, stretch = (start if stretch else number), [*stretch, words]
+            if len(line) < WRAPPED or line.endswith((".", "!", "?")):
+                yield start, stretch
+                stretch = []
+    if stretch:
+        yield start, stretch
+
+
+def find_notices(text: str, model: Classifier) -> Iterator[tuple[int, str, float, float]]:
+    """First line, family, probability and resemblance of each notice.
+
+    Lines that run on are one notice if they name a family together. A line that names one alone starts
+    anew, so that each line of a list of licences is found.
+    """
+    for start, lines in wrapped_lines(text):
+        alone = [model.classify(words) for words in lines]
+        cuts = [0, *(i for i, found in enumerate(alone) if i and found and found[0] != UNKNOWN), len(lines)]
+        for first, end in zip(cuts, cuts[1:]):
+            together = model.classify([w for words in lines[first:end] for w in words]) if end - first > 1 else None
+            if together and together[0] != UNKNOWN:
+                yield start + first, *together
+            else:
+                yield from ((start + i, *alone[i]) for i in range(first, end) if alone[i])
+
+
 def train(docs: DataFrame) -> Classifier:
     """Fit on variations of the notices and on the paragraphs of a few hundred documents."""
     @F.udf(T.ArrayType(T.ArrayType(T.IntegerType())))
@@ -149,9 +200,9 @@ def train(docs: DataFrame) -> Classifier:
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """One row for each paragraph that is a licence notice.
+    """One row for each paragraph that is a licence notice, on one line or wrapped.
 
-    Returns ``doc_id``, the ``paragraph``'s number among the text's lines from 0, ``licence`` (a family or
+    Returns ``doc_id``, the number of the ``paragraph``'s first line in the text from 0, ``licence`` (a family or
     ``unknown``), its ``probability`` and the ``similarity`` to the family's closest notice. Null and empty
     texts have no notices, and each of several equal rows is reported.
     """
@@ -159,9 +210,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<struct<paragraph:int, licence:string, probability:double, similarity:double>>")
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("paragraph", "licence", "probability", "similarity"), (number, *found)))
-                           for number, paragraph in enumerate((text or "").split("\n"))
-                           if (found := model.classify(plain_words(paragraph)))] for text in texts], dtype=object)
+        names = ("paragraph", "licence", "probability", "similarity")
+        return pd.Series([[dict(zip(names, found)) for found in find_notices(text or "", model)] for text in texts], dtype=object)
 
     return docs.select("doc_id", F.explode(scan("text")).alias("found")).select("doc_id", "found.*")
 

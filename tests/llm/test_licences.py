@@ -27,6 +27,40 @@ def test_names_each_notice_and_nothing_else(found):
     assert {k: r.licence for k, r in found.items()} == {(i, i % 4): family for i, family in enumerate(EXPECTED.values())}
 
 
+GNU = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+"""
+WRAPPED = {
+    GNU.format("General Public", 2): "GPL-2.0",
+    GNU.format("General Public", 3): "GPL-3.0",
+    GNU.format("Lesser General Public", 3): "LGPL",
+    GNU.format("Affero General Public", 3): "AGPL",
+    """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+""": "BSD",
+    """
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction.
+""": "MIT",
+    """
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+""": "Apache-2.0",
+}
+
+
+def test_names_wrapped_headers_and_each_line_of_a_list(documents):
+    listed = "The first part of it is released under the MIT License\nThe second part of it is released under the BSD License"
+    docs = documents([*WRAPPED, listed, *["The river is under the bridge of the old town."] * 20])
+    found = {(r.doc_id, r.paragraph): r.licence for r in licences.licence_notices(docs).collect()}
+    assert found == {**{(i, 1): family for i, family in enumerate(WRAPPED.values())}, (len(WRAPPED), 0): "MIT", (len(WRAPPED), 1): "BSD"}
+
+
 def test_every_known_notice_resembles_its_family():
     for family, notices in licences.NOTICES.items():
         for notice in notices:
