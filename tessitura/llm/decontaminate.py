@@ -93,14 +93,15 @@ class Passages:
     def verify(words: np.ndarray, passage: np.ndarray, shift: int) -> tuple[int, int, float] | None:
         first, end = max(0, -shift), min(len(passage), len(words) - shift)
         window = min(WINDOW_WORDS, len(passage))
-        if end - first < window:
-            return None
-        equal = np.concatenate([[0], np.cumsum(words[first + shift:end + shift] == passage[first:end])])
+        same = np.zeros(len(passage), bool)  # what lies beyond the text's ends isn't equal
+        same[first:end] = words[first + shift:end + shift] == passage[first:end]
+        equal = np.concatenate([[0], np.cumsum(same)])
         shares = (equal[window:] - equal[:-window]) / window
         good = np.flatnonzero(shares >= SIMILARITY)
         if not len(good):
             return None
-        return int(first + shift + good[0]), int(good[-1] - good[0] + window), float(shares.max())
+        start, stop = max(first, good[0]), min(end, good[-1] + window)
+        return int(start + shift), int(stop - start), float(shares.max())
 
 
 def cut_passages(benchmark: DataFrame) -> DataFrame:

@@ -58,6 +58,15 @@ def test_part_of_a_long_item_is_found_across_passages_and_blocks(spark, document
     assert decontaminate.without_overlaps(docs, benchmark).count() == 0
 
 
+def test_finds_items_cut_off_by_the_ends_of_a_text(spark, documents):
+    rng = random.Random(5)
+    item, other = words(rng, 60), words(rng, 30)
+    texts = [item[20:36], item[:17], other + item[30:46], item[44:] + other, other + item[30:45]]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.start, r.words) for r in decontaminate.overlaps(documents([" ".join(t) for t in texts]), benchmark).collect()}
+    assert set(found) == {0, 1, 2, 3} and found[0] == (0, 16)
+
+
 def test_empty_tables_and_clashing_columns(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents(["a b c d e f g"]).withColumn("item_id", F.lit("x")).withColumn("found", F.lit(1))
