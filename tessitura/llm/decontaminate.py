@@ -55,7 +55,7 @@ def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 class Passages:
     """Benchmark passages indexed by their seeds. Word number 0 stands for any word they don't have."""
 
-    def __init__(self, rows: list[tuple[int, int, list[bytes]]]):
+    def __init__(self, rows: list[tuple[int | None, int, list[bytes]]]):
         self.ids = [(item, number) for item, number, _ in rows]
         self.numbers: dict[bytes, int] = {}
         coded = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in words] for _, _, words in rows]
@@ -117,9 +117,10 @@ def cut_passages(benchmark: DataFrame) -> DataFrame:
                         out[name].append(value)
             yield pd.DataFrame(out)
 
-    return (benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-            .mapInPandas(cut, "item_id long, passage int, text string, words int")
-            .where(F.col("words") >= MIN_WORDS).distinct())
+    # As strings, since pandas would round large numbers beside a null.
+    return (benchmark.select(F.col("item_id").cast("long").cast("string"), "text").where("text is not null")
+            .mapInPandas(cut, "item_id string, passage int, text string, words int")
+            .withColumn("item_id", F.col("item_id").cast("long")).where(F.col("words") >= MIN_WORDS).distinct())
 
 
 def overlap_columns(benchmark: DataFrame, text: str) -> list:
@@ -130,7 +131,7 @@ def overlap_columns(benchmark: DataFrame, text: str) -> list:
     for block in range(blocks):
         rows = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).collect()
         columns.append(overlap_column(benchmark.sparkSession, Passages(
-            [(r.item_id, r.passage, r.text.encode("utf-8", "surrogatepass").split()) for r in sorted(rows)]), text))
+            [(r.item_id, r.passage, r.text.encode("utf-8", "surrogatepass").split()) for r in sorted(rows, key=lambda r: (r.item_id is None, r.item_id or 0, r.passage, r.text))]), text))
     return columns
 
 
@@ -151,7 +152,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the benchmark. Words are compared
     without regard to case and punctuation. ``start`` is the overlap's first word in the document, counted
     from 0 over the words that are more than punctuation, and ``words`` its length. Null and empty texts overlap nothing, benchmark items of fewer than five
-    words are left out, and repeated rows of a document are reported once each.
+    words are left out, those without an ``item_id`` are reported with a null one, and repeated rows of a document are reported once each.
     """
     columns = overlap_columns(benchmark, "text")
     found = F.concat(*columns) if columns else F.lit(None).cast(FOUND)

@@ -67,6 +67,14 @@ def test_finds_items_cut_off_by_the_ends_of_a_text(spark, documents):
     assert set(found) == {0, 1, 2, 3} and found[0] == (0, 16)
 
 
+def test_finds_items_without_an_id(spark, documents):
+    large = 2**60 + 1
+    benchmark = spark.createDataFrame([(None, "a b c d e f"), (None, "g h i j k l"), (large, "m n o p q r")], "item_id long, text string")
+    docs = documents(["a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x"])
+    assert {(r.doc_id, r.item_id) for r in decontaminate.overlaps(docs, benchmark).collect()} == {(0, None), (1, None), (2, large)}
+    assert [r.doc_id for r in decontaminate.without_overlaps(docs, benchmark).collect()] == [3]
+
+
 def test_empty_tables_and_clashing_columns(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents(["a b c d e f g"]).withColumn("item_id", F.lit("x")).withColumn("found", F.lit(1))
