@@ -25,7 +25,7 @@ from tessitura.operators.tracks import VALIDITY_COLUMNS, failed_rules, is_valid
 from tessitura.plans.common import CURRENT_TRACKS_SQL, FIRST_TERM_SQL, VALID_SQL, current_of
 from tessitura.plans.features import PARSED_CURRENT_SQL
 from tessitura.session import job_folder
-from tessitura.sources.sinks import append_batches, last_batch_key, read_batches, write_snapshot
+from tessitura.sources.sinks import append_batches, batch_keys, read_batches, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS, read_table
 
 CURATED_COLUMNS = ("track_id", "artist_id", "first_term", *SCALAR_SLOTS, *LIST_COLUMNS, "loaded_at")
@@ -103,6 +103,9 @@ def _midnight(batch: str, days: int = 0):
 def merge_deliveries(raw: DataFrame, log_dir: str, through_day: str | None = None) -> DataFrame:
     """Apply the days of deliveries since the last run (up to ``through_day``) and return the table.
 
+    Earlier days that no run has applied yet are applied too. Of the applied days only the last one is read
+    again, so a day's files must have landed before a run that applies a later day.
+
     Each day is reduced to one row per track (newest delivery of that day and
     its distinct ``loaded_at`` count), then logged under its day key. Copies
     share ``loaded_at`` and so fall into the same day, which makes the sum of
@@ -110,10 +113,15 @@ def merge_deliveries(raw: DataFrame, log_dir: str, through_day: str | None = Non
     """
     spark = raw.sparkSession
     days = raw.select("track_id", "loaded_at", *UPSERT_VALUES)
-    last = last_batch_key(spark, log_dir, UPSERT_LOG, "batch")
+    logged = batch_keys(spark, log_dir, UPSERT_LOG, "batch")
     # Plain comparisons on loaded_at let Parquet skip the files and row groups of other days.
-    if last:
-        days = days.filter(F.col("loaded_at") >= _midnight(last))
+    if logged:
+        loaded = F.col("loaded_at")
+        wanted = (loaded >= _midnight(logged[-1])) | (loaded < _midnight(logged[0]))
+        for day, later in zip(logged, logged[1:]):
+            if datetime.strptime(later, "d%Y%m%d") - datetime.strptime(day, "d%Y%m%d") > timedelta(1):
+                wanted |= (loaded >= _midnight(day, days=1)) & (loaded < _midnight(later))
+        days = days.filter(wanted)
     if through_day:
         days = days.filter(F.col("loaded_at") < _midnight(through_day, days=1))
     if days.isEmpty():

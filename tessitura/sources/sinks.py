@@ -152,10 +152,10 @@ def read_batches(spark: SparkSession, log_dir: str, schema: T.StructType,
     return rows.join(chosen, [batch_col, "attempt"], "left_semi").select(*schema.fieldNames())
 
 
-def last_batch_key(spark: SparkSession, log_dir: str, schema: T.StructType, batch_col: str) -> str | None:
-    """Greatest batch key in a log, or None for an empty one."""
+def batch_keys(spark: SparkSession, log_dir: str, schema: T.StructType, batch_col: str) -> list[str]:
+    """All batch keys in a log, in order."""
     rows = _committed_rows(spark, log_dir, schema)
-    return rows.agg(F.max(batch_col)).first()[0] if rows is not None else None
+    return sorted(r[0] for r in rows.select(batch_col).dropna().distinct().collect()) if rows is not None else []
 
 
 def write_json(df: DataFrame, folder: str, single_file: bool = True) -> str:

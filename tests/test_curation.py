@@ -23,6 +23,15 @@ def test_upsert_resumes_from_next_day(spark, small):
     assert_same(again, small, curation.NEWEST_DELIVERY_SQL)
 
 
+def test_earlier_days_that_land_late_are_applied(spark, small):
+    raw = read_table(spark, small, "tracks")
+    log = tempfile.mkdtemp(prefix="upsert-") + "/log"
+    days = sorted(r.d for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().collect())
+    late = [days[0], days[len(days) // 2]]
+    curation.merge_deliveries(raw.filter(~F.to_date("loaded_at").isin(late)), log)
+    assert_same(curation.merge_deliveries(raw, log), small, curation.NEWEST_DELIVERY_SQL)
+
+
 def test_deliveries_later_on_a_merged_day_are_kept(spark, small):
     raw = read_table(spark, small, "tracks")
     middle = raw.selectExpr("percentile_approx(cast(loaded_at as timestamp), 0.5)").first()[0]
