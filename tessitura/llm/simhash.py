@@ -159,18 +159,18 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def neighbour_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links within ``max_bits`` found through shared neighbours, one row per fingerprint and neighbour.
 
-    Two fingerprints differ in at most 2r bits exactly if some value lies within r bits of both. Each
-    fingerprint names all values within r bits, and those that name the same value are linked to the
-    smallest of them.
+    Two fingerprints differ in at most ``max_bits`` bits exactly if some value lies within half of them,
+    rounded down, of one and within half of them, rounded up, of the other. Each fingerprint names all values
+    within the larger distance, and those that name the same value are linked to the smallest one within
+    the lesser distance, if there is any.
     """
-    if max_bits % 2:
-        raise ValueError("neighbours in common need an even number of bits")
-    flips = [_signed(f) for k in range(max_bits // 2 + 1) for f in combinations(range(BITS), k)]
+    flips = [_signed(f) for k in range((max_bits + 1) // 2 + 1) for f in combinations(range(BITS), k)]
+    closest = F.array_min(F.filter("fps", lambda f: F.bit_count(f.bitwiseXOR(F.col("near"))) <= max_bits // 2))
     named = prints.select("fp", F.explode(F.transform(F.array(*map(F.lit, flips)),
                                                       lambda m: F.col("fp").bitwiseXOR(m))).alias("near"))
     # At most as many distinct fingerprints as there are flips can name one value.
     return (named.groupBy("near").agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1)
-            .select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")).where("a <> b"))
+            .select(closest.alias("a"), F.explode("fps").alias("b")).where("a <> b"))
 
 
 def _row_key() -> Column:

@@ -71,6 +71,21 @@ def test_crowded_buckets_and_every_plan_find_all_links(spark, monkeypatch):
         assert set(map(frozenset, got.values())) == sets
 
 
+def test_odd_distances_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET_ROWS", 1)
+    rng = random.Random(3)
+    start = [rng.getrandbits(62) for _ in range(12)]
+    prints = sorted({s ^ sum(1 << b for b in rng.sample(range(62), k)) for s in start for k in (0, 1, 2, 3, 4)})
+    table = spark.createDataFrame([(p,) for p in prints], "fp long")
+    for bits in (1, 3):
+        near = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= bits}
+        for links in (simhash.neighbour_links(table, bits), simhash.find_links(table, bits)):
+            found = {(min(r), max(r)) for r in links.collect()}
+            assert found <= near
+            roots = dict(simhash.connected_components(links).collect())
+            assert all(roots.get(a, a) == roots.get(b, b) for a, b in near)
+
+
 def test_one_document_of_each_group_stays(documents):
     texts = near_texts(seed=8)
     rows = [(i, t, "en", "web") for i, t in enumerate(texts)]
