@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessitura.plans import curation, words
 from tessitura.sources.tables import read_table
-from conftest import assert_same
+from comparison import assert_same
 
 
 def test_upsert_resumes_from_next_day(spark, small):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessitura.functions.lists import first_terms, parse_list, term_list, first_term
 from tessitura.functions.series import channel_drift, channel_means, mean_diff
 from tessitura.plans import curation, features
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 SQL_CASES = [
     (features.typed_track_arrays, features.TYPED_TRACK_ARRAYS_SQL),

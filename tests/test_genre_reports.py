@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessitura.functions.taxonomy import categorize, lookup_terms, match_keywords
 from tessitura.plans import genres, terms
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 SQL_CASES = [
     (genres.genre_counts, genres.VALID_GENRE_COUNTS_SQL),

@@ -8,7 +8,7 @@ from tessitura.plans.terms import FIRST_TERM_COUNTS_SQL
 from tessitura.streaming import predictions as stream_predictions
 from tessitura.streaming import tracks as stream_tracks
 from tessitura.streaming import words as stream_words
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 SQL_CASES = [
     (predictions.confusion_counts, predictions.CONFUSION_CELLS_SQL),

@@ -13,7 +13,7 @@ import pytest
 
 from tessitura.plans import curation, genres, predictions, terms, words
 from tessitura.streaming import predictions as sp, tracks as st, words as sw
-from conftest import assert_same
+from comparison import assert_same
 
 
 def _land(table_path, order, folder, start, stop, parts):
