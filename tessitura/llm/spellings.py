@@ -76,9 +76,8 @@ def blocks(words: DataFrame) -> DataFrame:
     return whole.unionAll(pairs).withColumn("block", F.pmod("unit", F.lit(max(1, total // BLOCK_WORDS))))
 
 
-def _bitsets(codes: np.ndarray) -> np.ndarray:
-    """For each distinct code, 0 to the largest, the rows that have it as bits of 64-bit words; negative codes are in no set."""
-    kinds = int(codes.max(initial=-1)) + 1
+def _bitsets(codes: np.ndarray, kinds: int) -> np.ndarray:
+    """For each code below ``kinds``, the rows that have it as bits of 64-bit words; then an empty set. Negative codes are in none."""
     held = np.zeros((kinds + 1, -(-len(codes) // 64) * 64), bool)
     rows = np.flatnonzero(codes >= 0)
     held[codes[rows], rows] = True
@@ -90,13 +89,14 @@ def near_in_block(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)  # the first bit set is the best word
     words, short = block["word"].to_list(), block["short"].to_numpy()
     answers, sizes = block["answers"].to_numpy(), np.array([len(w) for w in words])
-    units = np.unique(block["unit"], return_inverse=True)[1]
+    known_units, units = np.unique(block["unit"], return_inverse=True)
     # Words that share both halves are compared in the unit of the first half only.
-    fronts = np.unique([w[:m // 2] if last else "" for w, m, last in zip(words, short, block["last"])], return_inverse=True)[1]
+    known_fronts, fronts = np.unique([w[:m // 2] if last else "" for w, m, last in zip(words, short, block["last"])], return_inverse=True)
     last = block["last"].to_numpy()
-    in_unit, same_front = _bitsets(np.where(answers, units, -1)), _bitsets(np.where(answers & last, fronts, -1))
-    is_short = _bitsets(np.where(answers & (sizes == short), 0, -1))[0]
-    is_long = _bitsets(np.where(answers & (sizes == short + 1), 0, -1))[0]
+    in_unit = _bitsets(np.where(answers, units, -1), len(known_units))
+    same_front = _bitsets(np.where(answers & last, fronts, -1), len(known_fronts))
+    is_short = _bitsets(np.where(answers & (sizes == short), 0, -1), 1)[0]
+    is_long = _bitsets(np.where(answers & (sizes == short + 1), 0, -1), 1)[0]
     letters = {}
 
     def holding(at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +104,7 @@ def near_in_block(block: pd.DataFrame) -> pd.DataFrame:
         if at not in letters:
             codes = np.array([ord(w[at]) if 0 <= at < len(w) else -1 for w in words])
             known = np.unique(codes[codes >= 0])
-            letters[at] = known, _bitsets(np.where(answers & (codes >= 0), np.searchsorted(known, codes), -1))
+            letters[at] = known, _bitsets(np.where(answers & (codes >= 0), np.searchsorted(known, codes), -1), len(known))
         return letters[at]
 
     def having(at: int, wanted: np.ndarray) -> np.ndarray:
@@ -112,7 +112,7 @@ def near_in_block(block: pd.DataFrame) -> pd.DataFrame:
         if not len(known):
             return np.zeros((len(wanted), len(is_short)), np.uint64)
         place = np.searchsorted(known, wanted).clip(max=len(known) - 1)
-        return sets[np.where((known[place] == wanted) & (place < len(sets) - 1), place, len(sets) - 1)]
+        return sets[np.where(known[place] == wanted, place, len(known))]
 
     found = []
     asking = block["asks"].to_numpy()

@@ -45,7 +45,7 @@ def rows(df):
     return sorted((r.word, r.form or "", r.root, r.n, r.n_near, r.form_n or 0) for r in df.collect())
 
 
-@pytest.mark.parametrize("unit,block", [(2048, 4096), (5, 64)])
+@pytest.mark.parametrize("unit,block", [(2048, 4096), (5, 64), (2, 1000)])
 def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, unit, block):
     monkeypatch.setattr(spellings, "UNIT_WORDS", unit)
     monkeypatch.setattr(spellings, "BLOCK_WORDS", block)
