@@ -25,7 +25,7 @@ from tessitura.operators.tracks import VALIDITY_COLUMNS, failed_rules, is_valid
 from tessitura.plans.common import CURRENT_TRACKS_SQL, FIRST_TERM_SQL, VALID_SQL, current_of
 from tessitura.plans.features import PARSED_CURRENT_SQL
 from tessitura.session import job_folder
-from tessitura.sources.sinks import append_batches, batch_keys, read_batches, write_snapshot
+from tessitura.sources.sinks import append_batches, batch_keys, read_batches, replace_output
 from tessitura.sources.tables import LIST_COLUMNS, read_table
 
 CURATED_COLUMNS = ("track_id", "artist_id", "first_term", *SCALAR_SLOTS, *LIST_COLUMNS, "loaded_at")
@@ -46,18 +46,18 @@ def failed_tracks(raw: DataFrame) -> DataFrame:
 
 
 def ingest_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the curated table and its quarantine as new versions; returns the curated table."""
+    """Write the curated table and its quarantine in place of the earlier ones; returns the curated table."""
     out = out_dir or job_folder(spark, "ingest_tracks", tables_dir)
     curated, quarantine = curate(read_table(spark, tables_dir, "tracks"))
-    path = write_snapshot(curated, f"{out}/curated")
-    write_snapshot(quarantine, f"{out}/quarantine")
+    path = replace_output(curated, f"{out}/curated")
+    replace_output(quarantine, f"{out}/quarantine")
     return spark.read.parquet(path)
 
 
 def quarantine_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current tracks failing validity with the failed rules, written as a new version of the quarantine table."""
+    """Current tracks failing validity with the failed rules, written in place of the earlier quarantine table."""
     quarantine = failed_tracks(read_table(spark, tables_dir, "tracks"))
-    path = write_snapshot(quarantine, f"{job_folder(spark, 'quarantine_tracks', tables_dir)}/quarantine")
+    path = replace_output(quarantine, f"{job_folder(spark, 'quarantine_tracks', tables_dir)}/quarantine")
     return spark.read.parquet(path)
 
 

@@ -9,8 +9,10 @@
   Each write lands in its own ``attempt=`` folder; ``read_batches`` keeps the
   newest committed attempt per batch key, so applying a batch twice, or
   replaying it after a failure, is harmless.
-* ``write_json`` / ``write_pairs`` produce the text reports. ``write_pairs``
-  refuses an existing folder.
+* ``replace_output`` writes an output folder that other tools read as it is.
+  The files of the earlier run move to a hidden subfolder, which Spark's readers skip.
+* ``write_json`` / ``write_pairs`` produce the text reports. ``write_json``
+  replaces the folder's earlier report, ``write_pairs`` refuses an existing folder.
 """
 
 from __future__ import annotations
@@ -81,6 +83,33 @@ def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet",
     return out
 
 
+def replace_output(df: DataFrame, folder: str, fmt: str = "parquet", single_file: bool = False, partition_by=()) -> str:
+    """Write ``df`` as the whole content of ``folder``, so that any reader of the folder sees this run alone.
+
+    The new files are written completely before the earlier ones, Spark part files and partition folders, move
+    to ``_replaced-*`` below ``folder``. Nothing is deleted. A run that stopped halfway is made good by the next one.
+    """
+    spark, folder, stamp = df.sparkSession, folder.rstrip("/"), new_stamp()
+    written = f"{folder}/_written-{stamp}"
+    writer = (df.coalesce(1) if single_file else df).write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).format(fmt).save(written)
+    _move_output(spark, folder, f"{folder}/_replaced-{stamp}")
+    _move_output(spark, written, folder)
+    return folder
+
+
+def _move_output(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files and partition folders directly below one folder to another."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path(source))]
+    for name in names:
+        if name.startswith("part-") or ("=" in name and not name.startswith(("_", "."))):
+            fs.mkdirs(path(target))
+            if not fs.rename(path(f"{source}/{name}"), path(f"{target}/{name}")):
+                raise OSError(f"cannot move {source}/{name} to {target}")
+
+
 def record_version(spark: SparkSession, table_dir: str, version: str) -> None:
     """Append a committed version name to the table's version log."""
     (spark.createDataFrame([(version,)], "value string").coalesce(1)
@@ -159,11 +188,15 @@ def batch_keys(spark: SparkSession, log_dir: str, schema: T.StructType, batch_co
 
 
 def write_json(df: DataFrame, folder: str, single_file: bool = True) -> str:
-    """Write JSON lines as a new version of ``folder``; small reports go to one file."""
-    return write_snapshot(df, folder, fmt="json", single_file=single_file)
+    """Write JSON lines as the whole content of ``folder``; small reports go to one file."""
+    return replace_output(df, folder, fmt="json", single_file=single_file)
 
 
-def write_pairs(counts: DataFrame, dest: str, word: str = "word", count: str = "count") -> None:
-    """Write one ``(word,count)`` text line per row to a new folder; an existing folder is refused."""
+def write_pairs(counts: DataFrame, dest: str, word: str = "word", count: str = "count", single_file: bool = False) -> None:
+    """Write one ``(word,count)`` text line per row to a new folder; an existing folder is refused.
+
+    ``single_file`` is for small results only.
+    """
     lines = counts.select(F.format_string("(%s,%d)", F.col(word), F.col(count)).alias("value"))
+    lines = lines.coalesce(1) if single_file else lines
     lines.write.mode("errorifexists").text(dest)

@@ -82,13 +82,13 @@ def test_reloaded_book_replaces_its_counts(spark):
 
 def test_ingest_rerun_gives_same_table(spark, small):
     out = tempfile.mkdtemp(prefix="ingest-")
-    first = curation.ingest_tracks(spark, small, out)
-    second = curation.ingest_tracks(spark, small, out)
     def key(df):
         return sorted(r.track_id for r in df.select("track_id").collect())
-    assert key(first) == key(second)
+    first = key(curation.ingest_tracks(spark, small, out))
+    second = curation.ingest_tracks(spark, small, out)
+    assert first == key(second) == key(spark.read.parquet(f"{out}/curated"))
     quarantined = curation.quarantine_tracks(spark, small)
-    both = first.select("track_id").unionByName(quarantined.select("track_id"))
+    both = second.select("track_id").unionByName(quarantined.select("track_id"))
     assert both.count() == both.distinct().count()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tessitura.functions.tokens import word_tokens
 from tessitura.plans.words import count_words_in_files, word_counts
 from tessitura.sources.files import read_libsvm, read_lines, read_tsv
-from tessitura.sources.sinks import append_batches, read_batches, read_snapshot, write_pairs, write_snapshot
+from tessitura.sources.sinks import append_batches, read_batches, read_snapshot, replace_output, write_json, write_pairs, write_snapshot
 from tessitura.sources.tables import read_table
 
 
@@ -23,6 +23,33 @@ def test_snapshot_replaces_without_deleting(spark):
     assert os.path.exists(first.replace("file:", "")) and first != second
 
 
+def test_second_output_replaces_the_first(spark):
+    folder = tempfile.mkdtemp(prefix="report-") + "/out"
+    write_json(spark.range(3).repartition(3), folder, single_file=False)
+    write_json(spark.range(10, 15), folder)
+    assert sorted(r.id for r in spark.read.json(folder).collect()) == [10, 11, 12, 13, 14]
+    write_json(spark.read.json(folder).filter("id > 12"), folder)  # reading the folder that it replaces
+    assert spark.read.json(folder).columns == ["id"] and spark.read.json(folder).count() == 2
+    kept = [d for d in os.listdir(folder) if d.startswith("_replaced-")]
+    assert sum(spark.read.json(f"{folder}/{d}").count() for d in kept) == 8
+
+
+def test_partitioned_output_is_replaced_whole(spark):
+    folder = tempfile.mkdtemp(prefix="report-") + "/out"
+    rows = spark.range(6).withColumn("split", F.when(F.col("id") < 3, "train").otherwise("test"))
+    replace_output(rows, folder, partition_by=("split",))
+    replace_output(rows.filter("id < 2"), folder, partition_by=("split",))
+    assert sorted(map(tuple, spark.read.parquet(folder).collect())) == [(0, "train"), (1, "train")]
+
+
+def test_popular_terms_twice_leave_one_report(spark, small):
+    from tessitura.plans.terms import popular_terms
+    out = tempfile.mkdtemp(prefix="terms-") + "/out"
+    first = popular_terms(spark, small, out).count()
+    popular_terms(spark, small, out)
+    assert spark.read.json(out).count() == first
+
+
 def test_batches_applied_twice_count_once(spark):
     log = tempfile.mkdtemp(prefix="log-") + "/log"
     df = spark.createDataFrame([("a", 1, "b1"), ("b", 2, "b1")], "k string, v int, batch string")
