@@ -2,45 +2,57 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessitura.llm import repeated_lines
 
 
-def plain_cut(texts, least):
-    """Texts without the lines seen before, where such lines in a row have enough words."""
-    seen, out = set(), {}
-    for doc in sorted(texts):
-        cuts, run, at = [], [], 0
-        for line in texts[doc].split("\n"):
-            key = tuple(line.lower().split())
-            if key:
-                if key in seen:
-                    run.append((at, at + len(line), len(key)))
-                else:
-                    cuts, run = cuts + [run], []
-                seen.add(key)
-            at += len(line) + 1
-        text = texts[doc]
-        for run in reversed([*cuts, run]):
-            if run and sum(w for *_, w in run) >= least:
-                text = text[:run[0][0]] + text[run[-1][1]:]
-        out[doc] = text
-    return out
-
-
-def test_cuts_equal_plain_version(documents):
-    rng = random.Random(6)
-    shared = [" ".join(rng.choices(["ä", "𝛼b", "word", "x"], k=rng.choice([2, 9, 30]))) for _ in range(8)]
-    texts = {i: "\n".join(rng.choice([rng.choice(shared), rng.choice(shared).upper() + " ", f"own {i} {k}", ""]) for k in range(12))
-             for i in range(40)}
+def made_up_texts(seed=6, lengths=(30, 49, 50, 51, 64, 90, 200)):
+    """Texts of words that occur once, with shared passages in the middle of lines; and the passages to be found."""
+    rng = random.Random(seed)
+    passages = [[f"ä{i}w{k}" for k in range(n)] for i, n in enumerate(lengths * 3)]
+    texts, wanted, first = {}, [], {}
+    for doc in range(60):
+        text = ""
+        for k in range(rng.randrange(4)):
+            text += "".join(f"own{doc}x{k}x{i}" + rng.choice([" ", "  ", "\n"]) for i in range(rng.choice([1, 7, 40])))
+            which = rng.randrange(len(passages))
+            start, words = len(text), passages[which]
+            text += rng.choice([" ", "  ", "\n"]).join(w.upper() if doc % 2 else w for w in words)
+            if which in first and len(words) >= 50:
+                wanted.append((doc, start, len(text), len(words), first[which]))
+            first.setdefault(which, doc)
+            text += rng.choice([" ", "\n\n"])
+        texts[doc] = text + f"end{doc}"
+    return texts, sorted(wanted)
+
+
+def test_passages_inside_lines_are_found_whole(documents):
+    texts, wanted = made_up_texts()
     docs = documents([(i, t, None, None) for i, t in texts.items()] + [(None, texts[3], None, None), (77, None, None, None), (78, "", None, None)])
     docs = docs.withColumn("start", F.lit("x")).withColumn("line", F.lit("y"))
-    cut = repeated_lines.without_passages(docs, 25)
+    assert len(wanted) > 20
+    assert sorted(tuple(r) for r in repeated_lines.repeated_passages(docs).collect()) == wanted
+    cut = repeated_lines.without_passages(docs)
     assert cut.columns == docs.columns
     found = {r.doc_id: r.text for r in cut.collect()}
     assert found.pop(None) == texts[3] and found.pop(77) is None and found.pop(78) == ""
-    assert found == plain_cut(texts, 25)
+    for doc, start, stop, *_ in reversed(wanted):
+        texts[doc] = texts[doc][:start] + texts[doc][stop:]
+    assert found == texts
+
+
+def test_lines_are_cut_alike_wherever_they_stand():
+    rng = np.random.default_rng(2)
+    shared = rng.integers(0, 1 << 60, 300, dtype=np.uint64)
+    ends = []
+    for own in (0, 13, 500):
+        hashes = np.concatenate([rng.integers(0, 1 << 60, own, dtype=np.uint64), shared, rng.integers(0, 1 << 60, 9, dtype=np.uint64)])
+        ends.append({e - own for e in repeated_lines.line_ends(hashes) if own + 20 < e < own + 280})
+    assert ends[0] == ends[1] == ends[2] and len(ends[0]) > 20
+    same = repeated_lines.line_ends(np.zeros(1000, np.uint64))
+    assert max(np.diff(same, prepend=0)) <= repeated_lines.LONGEST and same[-1] == 1000
 
 
 def test_passages_name_the_document_that_keeps_them(documents):
