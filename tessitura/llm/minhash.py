@@ -5,12 +5,13 @@ positions. The second orders the ring; coordinate k is the smallest value that a
 turned by k places. Values of neighbouring coordinates lie next to each other, so one look at the ring serves all.
 
 Coordinates are hashed in bands. Texts that share a band are candidates, and the exact similarity of their
-whole sets decides. Equal sets count once. Each band value's texts are first compared with two of them only. What
-that leaves unconnected is compared pair by pair.
+whole sets decides. Equal sets count once. Each band value's texts are first compared with two of them only. Where
+that leaves some unconnected, tasks compare all texts of the band value and return only links that connect them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,18 +28,17 @@ from tessitura.llm.text import word_lists
 SHINGLE_WORDS = 5
 PERCENT = 85
 BAND_ROWS = 9
-MISSED = 1e-5  # chance that texts as similar as PERCENT share fewer than two bands
+MISSED = 1e-6  # chance that texts as similar as PERCENT share no band
 RING_BITS = 20
 SEED = 12
 ROWS_AT_ONCE = 1024
+PART_SETS = 300  # sets compared with each other at once
+COLUMNS_AT_ONCE = 4096
 
 
 def band_count(percent: int) -> int:
-    """The number of bands of which two texts this similar share at least two, but for a chance of ``MISSED``."""
-    share, bands = (percent / 100) ** BAND_ROWS, 2
-    while (1 - share) ** bands + bands * share * (1 - share) ** (bands - 1) > MISSED:
-        bands += 1
-    return bands
+    """The number of bands of which two texts this similar share one at least, but for a chance of ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS))
 
 
 @cache
@@ -121,23 +121,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def find_links(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same ``nodes`` as all pairs at least ``percent`` similar do."""
-    keys = nodes.select("node", "id", "n_shingles", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.min_by("node", "id").alias("one"),
-                                     F.min_by("node", F.xxhash64("node")).alias("other")).where("n > 1").drop("n", "first")
+    keys = nodes.select("node", "id", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min_by("node", "id").alias("one"),
+                                     F.min_by("node", F.xxhash64("node")).alias("other")).where("n > 1").drop("n")
     buckets = saved(keys.join(shared, "key"), "shared-bands")
     sets = saved(_sets(docs, buckets.select("id", "node").distinct(), shingle_words), "shingle-sets")
     stars = buckets.select(F.col("node").alias("a"), F.explode(F.array("one", "other")).alias("b")).where("a <> b")
     first = saved(_confirmed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent), "links")
 
     roots = connected_components(first)
-    rooted = buckets.select("key", "node", "n_shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = buckets.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     apart = saved(rooted.join(split, "key", "left_semi"), "unconnected")
-    left, right = (apart.select("key", F.col("node").alias(n), F.col("root").alias(f"root_{n}"), F.col("n_shingles").alias(f"size_{n}")) for n in "ab")
-    close = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    rest = (left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & close)
-            .groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
-    return first.unionAll(_confirmed(rest, sets, percent))
+    return first.unionAll(links_within(apart.select("key", "node").join(sets, "node"), percent))
+
+
+def _links_of_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the sets of one group as all its similar pairs do, one at most for each set."""
+    member = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    known, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    member, column = member[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(known), COLUMNS_AT_ONCE):
+        first, last = np.searchsorted(column, [start, start + COLUMNS_AT_ONCE])
+        held = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
+        held[member[first:last], column[first:last] - start] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    sizes = common.diagonal()
+    near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    lowest = np.arange(len(sets))
+    while True:  # the first set that each one reaches
+        lower = np.where(near, lowest, len(sets)).min(axis=1)
+        if (lower == lowest).all():
+            return [(int(a), int(b)) for a, b in zip(nodes, nodes[lowest]) if a != b]
+        lowest = lower[lower]
+
+
+def links_within(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the sets that share a ``key``. ``rows`` has ``key``, ``node`` and ``shingles``.
+
+    The pairs exist only inside a task, which compares a few hundred sets of a key at once. A larger group is
+    cut into parts, and each pair of parts is a task's work of its own.
+    """
+    parts = rows.groupBy("key").agg(F.ceil(F.count("*") / PART_SETS).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    dealt = rows.join(parts, "key").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.select("node", "shingles", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("unit"))
+    blocks = max(1, rows.count() // PART_SETS)
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        found = [link for _, unit in block.groupby("unit") if len(unit) > 1
+                 for link in _links_of_group(unit["node"].to_numpy(), list(unit["shingles"]), percent)]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return dealt.groupBy(F.pmod("unit", F.lit(blocks))).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
