@@ -7,6 +7,9 @@ Only labels and model parameters come back to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes,
@@ -79,6 +82,12 @@ def fit_indexed_features(df: DataFrame, features: str = "features", max_categori
                          maxCategories=max_categories).fit(df)
 
 
+def side_by_side(jobs: Sequence[Callable], at_once: int = 4) -> list:
+    """Results of independent jobs, such as fits, a few of which run at the same time to keep the cluster busy."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def save_model(model: PipelineModel, folder: str) -> str:
     """Save a fitted pipeline as a new version below ``folder``; returns its path."""
     from tessitura.sources.sinks import new_stamp, record_version

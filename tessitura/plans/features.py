@@ -138,11 +138,15 @@ def split_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(rows, "split", "genre")
 
 
+def song_title(title: str = "title"):
+    """A title in lower case with single spaces and none outside, to compare titles by."""
+    return F.trim(F.regexp_replace(F.lower(title), " +", " "))
+
+
 def duplicate_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Songs with several track ids (same artist and title, whatever the case and spaces), and how many are in each split."""
-    song = F.trim(F.regexp_replace(F.lower("title"), " +", " "))
     _, split = split_of()
-    tracks = current_tracks(spark, tables_dir, "artist_id", "title").select("artist_id", song.alias("song"), split.alias("split"))
+    tracks = current_tracks(spark, tables_dir, "artist_id", "title").select("artist_id", song_title().alias("song"), split.alias("split"))
     return (tracks.filter(F.col("song") != "").groupBy("artist_id", "song")
             .agg(F.count("*").alias("tracks"), F.count_if(F.col("split") == "train").alias("train_tracks"),
                  F.count_if(F.col("split") == "test").alias("test_tracks")).filter(F.col("tracks") > 1))

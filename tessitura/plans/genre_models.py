@@ -20,7 +20,7 @@ from tessitura.operators.features import SCALAR_SLOTS
 from tessitura.operators.features import song_features as build_features
 from tessitura.operators.metrics import confusion, metric_report
 from tessitura.operators.models import (fit_boosted, fit_forest, fit_logistic, fit_tree, indexed_pipeline,
-                                        save_model, scoring_stages)
+                                        save_model, scoring_stages, side_by_side)
 from tessitura.operators.tracks import (ANALYSED_COLUMNS, VALIDITY_COLUMNS, drop_unlabelled, keep_positive,
                                         with_genre)
 from tessitura.plans.common import read_tracks, songs_of, valid_with_genre_of
@@ -28,13 +28,13 @@ from tessitura.plans.features import (drop_report, flag_features, label_index, l
                                       write_training_table)
 from tessitura.plans.genres import run_summary
 from tessitura.session import job_folder, materialize
-from tessitura.sources.sinks import fingerprint, latest_snapshot, write_json, write_snapshot
+from tessitura.sources.sinks import fingerprint, latest_snapshot, replace_output, write_json, write_snapshot
 from tessitura.sources.tables import LIST_COLUMNS, read_table, table_path
 
 MODELS = {"DecisionTree": fit_tree, "RandomForest": fit_forest, "Regression": fit_logistic}
 
 
-def _training_data(spark: SparkSession, table: str) -> tuple[DataFrame, list[str]]:
+def training_data(spark: SparkSession, table: str) -> tuple[DataFrame, list[str]]:
     """Defined rows of a written training table (split, label, vector) and the label order.
 
     The written table holds every valid labelled track, before the drop for
@@ -49,14 +49,14 @@ def _training_data(spark: SparkSession, table: str) -> tuple[DataFrame, list[str
     return data, labels
 
 
-def _model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+def model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a fit job keeps its models and predictions for the tables' present tracks."""
     return job_folder(spark, name, tables_dir, fingerprint(spark, table_path(tables_dir, "tracks")))
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, name: str, estimator) -> DataFrame:
-    folder = _model_folder(spark, tables_dir, name)
-    data, labels = _training_data(spark, write_training_table(spark, tables_dir))
+    folder = model_folder(spark, tables_dir, name)
+    data, labels = training_data(spark, write_training_table(spark, tables_dir))
     model = indexed_pipeline(estimator, labels, label="label", features="vector") \
         .fit(data.filter(F.col("split") == "train"))
     save_model(model, f"{folder}/model")
@@ -83,7 +83,7 @@ def fit_logistic_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_boosted_electronic(spark: SparkSession, tables_dir: str, genre: str = "Electronic") -> DataFrame:
     """Boosted trees separating one genre from all others (label 1 for that genre)."""
-    data = (_training_data(spark, write_training_table(spark, tables_dir))[0]
+    data = (training_data(spark, write_training_table(spark, tables_dir))[0]
             .withColumn("label", (F.col("label") == genre).cast("double")))
     model = fit_boosted(features="vector", label="label").fit(data.filter(F.col("split") == "train"))
     return model.transform(data).select("track_id", "split", "label", F.col("prediction").alias("predicted"))
@@ -91,7 +91,7 @@ def fit_boosted_electronic(spark: SparkSession, tables_dir: str, genre: str = "E
 
 def trained_model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Folder of the newest model that a fit job saved for the tables' present tracks, fitting it first if there is none."""
-    folder = f"{_model_folder(spark, tables_dir, name)}/model"
+    folder = f"{model_folder(spark, tables_dir, name)}/model"
     if latest_snapshot(spark, folder) is None:
         {"fit_decision_tree_genres": fit_decision_tree_genres,
          "fit_random_forest_genres": fit_random_forest_genres}[name](spark, tables_dir)
@@ -103,11 +103,16 @@ def trained_model(spark: SparkSession, tables_dir: str, name: str) -> PipelineMo
     return PipelineModel.load(trained_model_path(spark, tables_dir, name))
 
 
-def predict_unlabelled_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suggest a genre for valid tracks whose terms map to none, with the trained forest."""
+def unlabelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track, first term and defined features of the valid tracks whose terms map to no genre."""
     raw = read_table(spark, tables_dir, "tracks")
     targets = valid_with_genre_of(raw, *SCALAR_SLOTS, *LIST_COLUMNS).filter(F.col("genre").isNull())
-    feats = flag_features(build_features(targets, keep=("track_id", "term"))).filter("defined")
+    return flag_features(build_features(targets, keep=("track_id", "term"))).filter("defined")
+
+
+def predict_unlabelled_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggest a genre for valid tracks whose terms map to none, with the trained forest."""
+    feats = unlabelled_features(spark, tables_dir)
     model = scoring_stages(trained_model(spark, tables_dir, "fit_random_forest_genres"))
     scored = model.transform(feats.withColumn("vector", array_to_vector("features")))
     out = scored.select("track_id", "term", F.col("predicted_text").alias("predicted_genre"))
@@ -124,8 +129,8 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
 
     Writes below ``out_dir``: genre counts and before/after label counts, the
     feature drop report, predicted and true labels per model and split, and
-    the metric report. Every output is a new version, so a rerun after a
-    stop replaces all of them. Returns the 18-row metric report, with the
+    the metric report. Every output replaces that of an earlier run, also
+    after a stop. Returns the 18-row metric report, with the
     number of ``songs`` used.
     """
     raw = read_tracks(spark, tracks, fmt, [*dict.fromkeys([*ANALYSED_COLUMNS, *filter(None, (key, order))])])
@@ -138,15 +143,14 @@ def classify_genres_job(spark: SparkSession, tracks: str | list[str], out_dir: s
     table = write_snapshot(flag_features(build_features(labelled)), f"{out_dir}/training_table")
     drops = materialize(drop_report(spark.read.parquet(table)))
     write_json(drops, f"{out_dir}/data_used/feature_drops")
-    data, labels = _training_data(spark, table)
-    parts = []
-    for name, make in MODELS.items():
-        model = indexed_pipeline(make(), labels, label="label", features="vector") \
-            .fit(data.filter(F.col("split") == "train"))
+    data, labels = training_data(spark, table)
+    train, parts = data.filter(F.col("split") == "train"), []
+    pipelines = [indexed_pipeline(make(), labels, label="label", features="vector") for make in MODELS.values()]
+    for name, model in zip(MODELS, side_by_side([lambda p=p: p.fit(train) for p in pipelines])):
         save_model(model, f"{out_dir}/{name}/model")
         scored = model.transform(data).select(F.lit(name).alias("model"), "track_id", "split", "label",
                                               F.col("predicted_text").alias("predicted_label"))
-        path = write_snapshot(scored, f"{out_dir}/{name}/predictions", partition_by=("split",))
+        path = replace_output(scored, f"{out_dir}/{name}/predictions", partition_by=("split",))
         parts.append(spark.read.parquet(path).select("model", "track_id", "split", "label", "predicted_label"))
     scored = reduce(DataFrame.unionByName, parts)
     report = materialize(metric_report(confusion(scored, ("model", "split")), ("model", "split")))

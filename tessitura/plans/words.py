@@ -7,14 +7,14 @@ large book or a very common word is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessitura.functions.hashing import text_hash
 from tessitura.functions.tokens import word_tokens as tokens_of
 from tessitura.operators.counts import count_by, top_k
 from tessitura.operators.heavy_hitters import frequent_items
-from tessitura.session import job_folder, materialize
+from tessitura.session import job_folder, materialize, saved
 from tessitura.sources.files import read_lines
 from tessitura.sources.sinks import append_batches, new_stamp, path_exists, read_batches, write_pairs
 from tessitura.sources.tables import read_table
@@ -51,6 +51,29 @@ def count_words(spark: SparkSession, tables_dir: str, dest: str | None = None) -
     return counts
 
 
+def key_words(counts: DataFrame, count: int = 10) -> DataFrame:
+    """The words that set each book apart: ``book_id``, ``rank`` from 1, ``word``, ``count`` and ``score``.
+
+    ``counts`` has one row for each book and word. The score is the count times the logarithm of all books
+    over those that hold the word, so a word of every book never counts. Equal scores go by word.
+    """
+    books = counts.select("book_id").distinct().count()
+    holding = counts.groupBy("word").agg(F.count("*").alias("holding")).filter(F.col("holding") < books)
+    scored = counts.join(holding, "word").withColumn("score", F.col("count") * F.log(F.lit(float(books)) / F.col("holding")))
+    # Equal scores can differ in their last bits, as 2 ln 4 and 4 ln 2 do.
+    best = Window.partitionBy("book_id").orderBy(F.desc(F.round(F.log("score"), 10)), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)
+            .select("book_id", "rank", "word", "count", "score"))
+
+
+def book_key_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the others, with the book's title."""
+    words = read_table(spark, tables_dir, "book_lines").select("book_id", F.explode(tokens_of("value")).alias("word"))
+    counts = saved(count_by(words.filter("word <> ''"), "book_id", "word"), "book-words")
+    titles = read_table(spark, tables_dir, "books").select("book_id", "title")
+    return key_words(counts).join(titles, "book_id", "left").select("book_id", "rank", "title", "word", "count", "score")
+
+
 def count_words_in_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
     """The file job: read text lines from ``src``, write ``(word,count)`` lines to new folder ``dest``."""
     if not dest:

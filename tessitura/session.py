@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +72,16 @@ def materialize(df):
         df.unpersist()
 
 
+def saved(df, name: str):
+    """``df`` computed once into a new folder below the storage root, and read back from there.
+
+    Later steps don't recompute it and the loss of an executor doesn't lose it.
+    """
+    path = f"{storage_root(df.sparkSession)}/tessitura/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Layout version of job state (logs, checkpoints, snapshots). Change it when a job's state
 # layout changes, so new code starts from fresh folders instead of resuming incompatible state.
 STATE_FORMAT = "state-4"

@@ -70,6 +70,7 @@ SAVED_PREDICTIONS = T.StructType([
 
 SCHEMAS = {
     "tracks": TRACKS,
+    "reissues": TRACKS,
     "books": BOOKS,
     "book_lines": BOOK_LINES,
     "svm_sparse": SVM_LINES,

@@ -27,6 +27,7 @@ def _land(table_path, order, folder, start, stop, parts):
 
 CASES = [
     ("tracks", "loaded_at", st.upsert_stream, curation.NEWEST_DELIVERY_SQL),
+    ("tracks", "loaded_at", st.ingest_stream, curation.CURATED_TRACKS_SQL),
     ("tracks", "loaded_at", st.genre_count_stream, genres.VALID_GENRE_COUNTS_SQL),
     ("tracks", "loaded_at", st.popular_term_stream, terms.FIRST_TERM_COUNTS_SQL),
     ("tracks", "loaded_at", st.daily_analysis_stream, curation.DAILY_ANALYSIS_COUNTS_SQL),
@@ -49,6 +50,17 @@ def test_stream_survives_restart(spark, small, table, order, job, sql):
     assert_same(again, small, sql)
 
 
+def test_quarantine_follows_newer_deliveries_across_a_restart(spark, small):
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    source = os.path.join(small, "tracks.parquet")
+    _land(source, "loaded_at", landing, 3, 6, 6)       # the later deliveries come first
+    st.ingest_stream(spark, landing, state, max_files=1)
+    _land(source, "loaded_at", landing, 0, 3, 6)
+    curated = st.ingest_stream(spark, landing, state, max_files=2)
+    assert_same(curated, small, curation.CURATED_TRACKS_SQL)
+    assert_same(st.ingested_tables(spark, state)[1], small, curation.FAILED_RULES_SQL)
+
+
 def test_stream_scores_match_batch_model(spark, small):
     from tessitura.plans.genre_models import fit_decision_tree_genres, trained_model
     batch = {r.track_id: r.predicted_label for r in fit_decision_tree_genres(spark, small).collect()}
