@@ -1,7 +1,7 @@
 """Streaming jobs over track deliveries.
 
-Deliveries arrive as Parquet files. One streaming aggregation per job keys
-the state by ``track_id`` and keeps the newest delivery (``max_by`` on
+Deliveries arrive as Parquet files. ``ingest_stream`` keeps no state: it merges each
+batch into stored tables. In the other jobs, one streaming aggregation keys the state by ``track_id`` and keeps the newest delivery (``max_by`` on
 ``loaded_at``) and, where needed, the set of ``loaded_at`` values seen. The
 newest-delivery rule makes the result independent of file order and batch
 sizes, and no watermark is applied, so deliveries arriving months late still
@@ -22,10 +22,11 @@ from tessitura.functions.taxonomy import categorize
 from tessitura.operators.counts import count_by
 from tessitura.operators.features import N_FEATURES, SCALAR_SLOTS, all_defined, feature_array, parse_track_lists
 from tessitura.operators.models import scoring_stages
-from tessitura.operators.tracks import is_valid
-from tessitura.plans.curation import curate
+from tessitura.operators.tracks import failed_rules, is_valid
+from tessitura.plans.common import current_of
+from tessitura.plans.curation import CURATED_COLUMNS
 from tessitura.session import job_folder
-from tessitura.sources.sinks import write_snapshot
+from tessitura.sources.sinks import append_batches, read_batches
 from tessitura.sources.tables import LIST_COLUMNS, TRACKS, read_stream_files, table_path
 from tessitura.streaming.engine import current_table, run_keyed_stream
 
@@ -56,23 +57,45 @@ def upsert_stream(spark: SparkSession, source: str, state_dir: str, max_files: i
     return current_table(spark, state_dir, UPSERT_SCHEMA, ["track_id"])
 
 
-INGEST_SCHEMA = T.StructType([f for f in TRACKS.fields if f.name in {
-    "track_id", "loaded_at", "artist_id", "artist_terms", *SCALAR_SLOTS, *LIST_COLUMNS}])
+CURATED_TYPES = {**{f.name: f for f in TRACKS.fields}, "first_term": T.StructField("first_term", T.StringType()),
+                 **{c: T.StructField(c, T.ArrayType(T.DoubleType())) for c in LIST_COLUMNS}}
+INGEST_LOG = T.StructType([*[CURATED_TYPES[c] for c in CURATED_COLUMNS],
+                           T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("batch", T.StringType())])
 
 
 def ingest_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the curated table and its quarantine current; returns the curated table.
 
-    A track's newest delivery decides which of the two it belongs to, so a
-    newer one can move it either way.
+    Each batch is curated on its own and merged into both tables (see ``ingested_tables``). The stream keeps no
+    state besides its progress, however many tracks there are and however late a delivery comes.
     """
-    values = [c for c in INGEST_SCHEMA.names if c != "track_id"]
-    updates = (_stream(spark, source, max_files).groupBy("track_id")
-               .agg(F.max_by(F.struct(*values), "loaded_at").alias("r")).select("track_id", "r.*"))
-    run_keyed_stream(updates, state_dir)
-    curated, quarantine = curate(current_table(spark, state_dir, INGEST_SCHEMA, ["track_id"]))
-    write_snapshot(quarantine, f"{state_dir}/quarantine")
-    return spark.read.parquet(write_snapshot(curated, f"{state_dir}/curated"))
+    log_dir = f"{state_dir}/deliveries"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        newest = current_of(batch, "artist_id", "artist_terms", *SCALAR_SLOTS, *LIST_COLUMNS)
+        rows = parse_track_lists(newest).select(
+            *[first_term("artist_terms").alias(c) if c == "first_term" else c for c in CURATED_COLUMNS],
+            failed_rules().alias("reasons"), F.lit(f"b{batch_id:012d}").alias("batch"))
+        append_batches(rows, log_dir, "batch")
+
+    query = (_stream(spark, source, max_files).writeStream.foreachBatch(merge)
+             .option("checkpointLocation", f"{state_dir}/ingest").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return ingested_tables(spark, state_dir)[0]
+
+
+def ingested_tables(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(curated, quarantine) as of the last merged batch.
+
+    A track's newest delivery of all batches decides which of the two it belongs to, so a newer one can move
+    it either way. Only ids, times and reasons are compared; the wide columns are taken from the winning rows.
+    """
+    rows = read_batches(spark, f"{state_dir}/deliveries", INGEST_LOG, "batch")
+    newest = rows.groupBy("track_id").agg(F.max(F.struct("loaded_at", "batch")).alias("n"), F.max_by("reasons", "loaded_at").alias("reasons"))
+    newest = newest.select("track_id", "n.*", "reasons")
+    valid = newest.filter(F.size("reasons") == 0).drop("reasons")
+    curated = rows.join(valid, ["track_id", "loaded_at", "batch"], "left_semi").select(*CURATED_COLUMNS)
+    return curated, newest.filter(F.size("reasons") > 0).select("track_id", "loaded_at", "reasons")
 
 
 GROUP_SCHEMA = T.StructType([
