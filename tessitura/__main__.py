@@ -17,9 +17,10 @@ from tessitura.sources.sinks import write_snapshot
 
 
 def _reports():
-    from tessitura.plans import curation, features, genre_models, genres, points, predictions, terms, words
+    from tessitura.plans import (curation, features, genre_models, genre_studies, genres, history, points, predictions, sound,
+                                 terms, words)
     from tessitura.streaming import predictions as stream_predictions, tracks as stream_tracks, words as stream_words
-    modules = (curation, features, genre_models, genres, points, predictions, terms, words,
+    modules = (curation, features, genre_models, genre_studies, genres, history, points, predictions, sound, terms, words,
                stream_predictions, stream_tracks, stream_words)
     names = {}
     for module in modules:

@@ -123,7 +123,7 @@ def test_every_row_of_keyless_song_files_counts(spark, small):
     rows = spark.read.parquet(os.path.join(small, "tracks.parquet")).select(*ANALYSED_COLUMNS)
     rows.write.csv(f"{out}/tsv", sep="\t", header=True)
     report = genre_models.classify_genres_job(spark, f"{out}/tsv", f"{out}/a", fmt="tsv", key=None, order=None)
-    counts = spark.read.json(f"{out}/a/data_used/song_counts/v=*").collect()
+    counts = spark.read.json(f"{out}/a/data_used/song_counts").collect()
     assert keep_positive(rows).count() in {r["count"] for r in counts}
     assert report.count() == 18 and report.first().songs > 0
     with pytest.raises(ValueError, match="loaded_at"):
