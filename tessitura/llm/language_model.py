@@ -80,15 +80,19 @@ def least_count(levels):
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``pair`` (0 for single words, 1 for pairs), ``hash`` and count ``n`` of all words and pairs of the texts."""
+    """``pair`` (0 for single words, 1 for pairs), ``hash`` and count ``n`` of all words and pairs of the texts.
+
+    Pairs also have the hash of their first word, ``before``; for single words it is 0.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, words, before in token_blocks(batch["text"]):
                 for pair, hashes in enumerate((words, pair_hashes(before, words))):
-                    found, n = np.unique(hashes, return_counts=True)
-                    yield pd.DataFrame({"pair": np.int8(pair), "hash": found.view(np.int64), "n": n})
+                    found, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                    yield pd.DataFrame({"pair": np.int8(pair), "hash": found.view(np.int64),
+                                        "before": before[first].view(np.int64) if pair else 0, "n": n})
 
-    return (docs.select("text").mapInPandas(count, "pair byte, hash long, n long").groupBy("pair", "hash")
+    return (docs.select("text").mapInPandas(count, "pair byte, hash long, before long, n long").groupBy("pair", "hash", "before")
             .agg(F.sum("n").alias("n")))
 
 
@@ -146,24 +150,28 @@ def read_levels(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """What the workers get: the count filter, and hashes and counts of the frequent words."""
+    """What the workers get: the count filter, and what is known of the frequent words."""
     bits: np.ndarray
     lowest: int  # level of the rarest pairs in the filter
     words: np.ndarray
     counts: np.ndarray
+    spare: np.ndarray  # what the discounted counts of the pairs that a word begins leave of its count
     total: float  # what a word's count, with what is added to it, is divided by
-    kept: float  # share of the training tokens that the discounted pair counts account for
 
-    def word_counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent words, 0 for all others."""
+    def word_counts(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact counts of frequent words and what their pairs leave of them, 0 for all others."""
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, self.counts[place], 0)
+        known = self.words[place] == hashes
+        return np.where(known, self.counts[place], 0), np.where(known, self.spare[place], 0.0)
 
-    def prior(self, count, context):
-        """What a word has in a context beside the pair's own count. Works on arrays and on columns."""
-        return (SMOOTHING + (1 - self.kept) * context) * (count + ADDED) / self.total
+    def prior(self, count, spare):
+        """What a word has in a context beside the pair's own count. Works on arrays and on columns.
+
+        ``spare`` is what the context's pairs leave, so that the chances of all next words add up to 1.
+        """
+        return (SMOOTHING + spare) * (count + ADDED) / self.total
 
     def score(self, texts: pd.Series) -> pd.DataFrame:
         """Sums over each text's tokens as far as the model knows them, and what has to be looked up for the others.
@@ -175,12 +183,12 @@ class Model:
         sums = np.zeros((4, len(texts)))
         missing, rare = [], []
         for owner, words, before in token_blocks(texts):
-            count, hashes = self.word_counts(words), pair_hashes(before, words)
-            context = np.concatenate([[0], count[:-1]])
+            (count, left), hashes = self.word_counts(words), pair_hashes(before, words)
+            context, spare = np.concatenate([[0], count[:-1]]), np.concatenate([[0.0], left[:-1]])
             first = np.flatnonzero(np.concatenate([[True], before[1:] != words[:-1]]))  # words that don't follow the last one
-            context[first] = self.word_counts(before[first])
+            context[first], spare[first] = self.word_counts(before[first])
             known, asked = count > 0, np.flatnonzero((count > 0) & (context > 0))
-            levels, prior = read_levels(self.bits, hashes[asked]), self.prior(count[asked], context[asked])
+            levels, prior = read_levels(self.bits, hashes[asked]), self.prior(count[asked], spare[asked])
             # A pair never counts as more than either of its words does.
             pairs = np.minimum(least_count(np.where(levels > 0, levels + self.lowest - 1, 0)), np.minimum(count, context)[asked])
             found = levels > 0
@@ -192,9 +200,9 @@ class Model:
             missing.append((owner[at], hashes[at].view(np.int64), prior[~found]))
             at = np.flatnonzero((count == 0) | (context == 0))
             rare.append((owner[at], hashes[at].view(np.int64), np.where(known, hashes, words)[at].view(np.int64), count[at],
-                         np.where(context > 0, hashes, before)[at].view(np.int64), context[at]))
+                         np.where(context > 0, hashes, before)[at].view(np.int64), context[at], spare[at]))
         out = {"n_tokens": sums[0].astype(int), "n_frequent": sums[1].astype(int), "logs": sums[2], "chances": sums[3]}
-        for names, parts in ((("pairs", "priors"), missing), (("rare_pairs", "words", "counts", "befores", "contexts"), rare)):
+        for names, parts in ((("pairs", "priors"), missing), (("rare_pairs", "words", "counts", "befores", "contexts", "spares"), rare)):
             owner, *columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, int)] * (len(names) + 1)
             ends = np.searchsorted(owner, np.arange(1, len(texts)))
             out |= {name: pd.Series(np.split(column, ends)[:len(texts)], dtype=object) for name, column in zip(names, columns)}
@@ -207,11 +215,12 @@ def looked_up(rows: DataFrame, words: DataFrame, pairs: DataFrame, model: Model)
         return rows.select("row", F.inline(F.arrays_zip(*names)))
 
     count, context = (F.coalesce(F.when(F.col(known) > 0, F.col(known)), F.col(n), F.lit(0)) for known, n in (("counts", "n"), ("contexts", "m")))
+    spare = F.when(F.col("contexts") > 0, F.col("spares")).otherwise(F.coalesce("spare", F.lit(0.0)))
     unsure = F.col("counts") == 0
-    rare = (items(["rare_pairs", "words", "counts", "befores", "contexts"])
+    rare = (items(["rare_pairs", "words", "counts", "befores", "contexts", "spares"])
             .join(words.select(F.col("hash").alias("words"), "n"), "words", "left")
-            .join(words.select(F.col("hash").alias("befores"), F.col("n").alias("m")), "befores", "left")
-            .select("row", F.col("rare_pairs").alias("pairs"), model.prior(count, context).alias("priors"),
+            .join(words.select(F.col("hash").alias("befores"), F.col("n").alias("m"), "spare"), "befores", "left")
+            .select("row", F.col("rare_pairs").alias("pairs"), model.prior(count, spare).alias("priors"),
                     (unsure & F.col("n").isNotNull()).cast("long").alias("others"),
                     F.when(unsure, F.log10(count + ADDED)).otherwise(0.0).alias("more"),
                     (-F.log10(context + SMOOTHING)).alias("chance")))
@@ -230,21 +239,25 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     scored; without any training text all words are equally unlikely.
     """
     counts = saved(count_tokens(training), "token-counts")
-    words, pairs = counts.where("pair = 0").select("hash", "n"), counts.where("pair = 1").select("hash", "n")
+    words, pairs = counts.where("pair = 0").select("hash", "n"), counts.where("pair = 1").select("hash", "n", "before")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + ADDED * (distinct + 1)
     lowest = lowest_level(pairs, SEGMENTS * SEGMENT_BITS // BITS_PER_ENTRY, per_level=True)
     level = level_of(F.col("n"))
-    kept = pairs.agg(F.sum(F.when(level >= lowest, least_count(level)).otherwise(F.col("n")) - DISCOUNT)).first()[0] or 0
+    # The filter rounds counts down, so what it takes from a word's pairs is counted as it will be read.
+    taken = pairs.groupBy(F.col("before").alias("hash")).agg(
+        F.sum(F.when(level >= lowest, least_count(level)).otherwise(F.col("n")) - DISCOUNT).alias("taken"))
+    words = saved(words.join(taken, "hash", "left").select("hash", "n", (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("spare")), "word-counts")
+    pairs = pairs.drop("before")
     frequent = level_of(F.col("n")) >= lowest_level(words, FREQUENT_WORDS, per_level=False)
     table = words.where(frequent).toArrow()  # at most FREQUENT_WORDS rows
     hashes = table["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    model = Model(build_filter(pairs, lowest), lowest, hashes[order], table["n"].to_numpy()[order], total, kept / max(tokens, 1))
+    model = Model(build_filter(pairs, lowest), lowest, hashes[order], table["n"].to_numpy()[order], table["spare"].to_numpy()[order], total)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("n_tokens long, n_frequent long, logs double, chances double, pairs array<long>, priors array<double>, "
-                  "rare_pairs array<long>, words array<long>, counts array<long>, befores array<long>, contexts array<long>")
+                  "rare_pairs array<long>, words array<long>, counts array<long>, befores array<long>, contexts array<long>, spares array<double>")
     def score(texts: pd.Series) -> pd.DataFrame:
         return sent.value.score(texts)
 

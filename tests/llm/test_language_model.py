@@ -60,15 +60,50 @@ def test_every_pair_counts_however_small_the_filter(documents, monkeypatch, room
         words.update(tokens(text))
         pairs.update(zip([b"", *tokens(text)], tokens(text)))
     total, size = sum(words.values()), sum(words.values()) + 0.1 * (len(words) + 1)
-    left = lm.DISCOUNT * len(pairs) / total
+    followers = Counter(c for c, _ in pairs)
     for row in lm.score_texts(documents(texts), documents(texts)).collect():
         own = tokens(texts[row.doc_id])
-        want = sum(math.log10((pairs[c, w] - lm.DISCOUNT + (lm.SMOOTHING + left * words[c]) * (words[w] + 0.1) / size)
+        want = sum(math.log10((pairs[c, w] - lm.DISCOUNT + (lm.SMOOTHING + lm.DISCOUNT * followers[c]) * (words[w] + 0.1) / size)
                               / (words[c] + lm.SMOOTHING)) for c, w in zip([b"", *own], own))
         # Counts from the filter are rounded down by at most 30 percent.
         assert row.score == pytest.approx(want, abs=0.16 * len(own))
 
 
+@pytest.mark.parametrize("room,entries", [(1 << 20, 1 << 20), (20, 300)])
+def test_next_words_have_a_chance_of_one_together(documents, monkeypatch, room, entries):
+    """The chances are worked out from plain counts and add up; the model gives the same. One unknown word stands for all others."""
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", room)
+    monkeypatch.setattr(lm, "BITS_PER_ENTRY", lm.SEGMENTS * lm.SEGMENT_BITS // entries)
+    texts = made_up(150)
+    known = sorted({w for t in texts for w in tokens(t)} - {b""})
+    ends = Counter(w for t in texts for w in tokens(t))
+    contexts = [w for w, _ in ends.most_common(4) if w] + [known[-1]]
+    asked = [f"{c.decode()} {w.decode()}" for c in contexts for w in [*known, b"neverseen"]]
+    model = {r.doc_id: r.score for r in lm.score_texts(documents(asked), documents(texts)).collect()}
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        words.update(tokens(text))
+        pairs.update(zip([b"", *tokens(text)], tokens(text)))
+
+    def read(n):  # a count as the filter gives it back
+        return int(lm.least_count(lm.level_of(np.array([n])))[0]) if n else 0
+    size = sum(words.values()) + 0.1 * (len(words) + 1)
+    lowest = lm.lowest_level(documents(texts).sparkSession.createDataFrame([(n,) for n in pairs.values()], "n long"), entries, per_level=True)
+    held = {p: read(n) if lm.level_of(np.array([n]))[0] >= lowest else n for p, n in pairs.items()}
+
+    def chance(c, w):
+        spare = words[c] - sum(n - lm.DISCOUNT for (b, _), n in held.items() if b == c)
+        return (max(held.get((c, w), 0) - lm.DISCOUNT, 0) + (lm.SMOOTHING + spare) * (words[w] + 0.1) / size) / (words[c] + lm.SMOOTHING)
+    for c in contexts:
+        assert sum(chance(c, w) for w in [*words, b"neverseen"]) == pytest.approx(1)
+    wrong = 0
+    for i, text in enumerate(asked):
+        own = tokens(text)
+        want = sum(math.log10(chance(b, w)) for b, w in zip([b"", *own], own))
+        wrong += abs(model[i] - want) > 1e-6
+    assert wrong <= 0.02 * len(asked)  # where the filter holds a pair by mistake
+
+
 def test_filter_returns_every_level_and_few_false_ones(spark):
     rng = np.random.default_rng(4)
     hashes = rng.integers(0, 2**63, 40_000).astype(np.uint64)
