@@ -11,6 +11,7 @@ neighbouring lines are also judged together.
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -55,13 +56,33 @@ NOTICES = {
                  "this work is licensed under a creative commons attribution-sharealike 4.0 international license"],
     "CC-BY-NC": ["licensed under cc by-nc 4.0",
                  "this work is licensed under a creative commons attribution-noncommercial 4.0 international license"],
+    "ISC": ["permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["this is free and unencumbered software released into the public domain"],
     "CC0": ["dedicated to the public domain under cc0 1.0", "released under cc0",
             "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"],
 }
+# Names that short notices use, such as "License: MIT" or a tag in a file header. A plain word or two, as plain_words gives them.
+SHORT_NAMES = {
+    "MIT": ["mit"], "Apache-2.0": ["apache 2.0", "apache-2.0"], "BSD": ["bsd", "bsd-3-clause", "bsd-2-clause"], "MPL-2.0": ["mpl 2.0", "mpl-2.0"],
+    "GPL-2.0": ["gpl v2", "gpl-2.0", "gpl-2.0-only", "gpl-2.0-or-later"], "GPL-3.0": ["gpl v3", "gpl-3.0", "gpl-3.0-only", "gpl-3.0-or-later"],
+    "LGPL": ["lgpl", "lgpl-3.0", "lgpl-2.1"], "AGPL": ["agpl", "agpl-3.0"], "CC-BY": ["cc-by-4.0"], "CC-BY-SA": ["cc-by-sa-4.0"],
+    "CC-BY-NC": ["cc-by-nc-4.0"], "ISC": ["isc"], "Unlicense": ["unlicense"], "CC0": ["cc0", "cc0-1.0"],
+}
+SHORT_NOTICES = ("spdx-license-identifier {}", "{} license", "license {}", "this project is {} licensed", "released under the terms of the {} license",
+                 "licensed under the {}")
+for _family, _names in SHORT_NAMES.items():
+    NOTICES[_family] += [notice.format(name) for name in _names for notice in SHORT_NOTICES]
+
+# Sentences that speak of licences without being a notice.
+OTHER_USES = ["the city council issued a license to the public house", "he lost his driving license after the accident",
+              "the restaurant is licensed to sell alcohol", "the company pays a yearly license fee for the software", "a license is required to fish in this lake",
+              "she is a licensed teacher and works at this school", "the license plate of the car was found near the river",
+              "they applied for a broadcasting license in may", "the project needs a license before it is released to the public",
+              "the terms of the license were discussed in the meeting", "poetic license allows the author to bend the rules", "the license expired last year"]
 UNKNOWN = "unknown"
 CLASSES = [*NOTICES, UNKNOWN, "none"]
 FILLERS = "copyright 2024 by the authors all rights reserved please see file for details code data of project is and".split()
-VARIATIONS = 40  # of each notice
+VARIATIONS = 40  # of each short notice
 OTHER_DOCUMENTS = 300  # whose paragraphs stand for everything that is no notice
 SIMILARITY = 0.8
 WRAPPED = 40  # characters that a line has at least if its sentence goes on in the next one
@@ -69,13 +90,14 @@ SURE = 0.99  # share of unseen variations that must not end up as unknown
 
 
 def plain_words(paragraph: str) -> list[str]:
-    """Words in lower case, without punctuation around them."""
-    return [w for w in (w.strip(".,;:!?()[]<>\"'*#$%&|/-") for w in paragraph.lower().split()) if w]
+    """Words in lower case, without punctuation around them; "licence" is spelt "license" and "gplv3" is two words."""
+    text = re.sub(r"gpl[- ]?v\.?(?=\d)", "gpl v", paragraph.lower().replace("licence", "license"))
+    return [w for w in (w.strip(".,;:!?()[]<>\"'*#$%&|/-") for w in text.split()) if w]
 
 
 def _number_grams() -> dict[tuple[str, ...], int]:
     grams: dict[tuple[str, ...], int] = {}
-    for notice in (n.split() for notices in NOTICES.values() for n in notices):
+    for notice in (n.split() for notices in [*NOTICES.values(), OTHER_USES] for n in notices):
         for gram in [*zip(notice), *zip(notice, notice[1:])]:
             grams.setdefault(gram, len(grams))
     return grams
@@ -85,7 +107,7 @@ GRAMS = _number_grams()
 
 
 def found_grams(words: list[str]) -> list[int]:
-    """Numbers of the notices' words and word pairs that occur; all others have no weight."""
+    """Numbers of the known words and word pairs that occur; all others have no weight."""
     return sorted({GRAMS[g] for g in [*zip(words), *zip(words, words[1:])] if g in GRAMS})
 
 
@@ -104,12 +126,19 @@ def variations(seed: int) -> list[tuple[int, list[int]]]:
     for family, (name, notices) in enumerate(NOTICES.items()):
         nameless = [" ".join(w for w in n.split() if families[w] > 1) for n in short[name]]
         for label, notice in [*((family, n) for n in notices), *((len(NOTICES), n) for n in nameless)]:
-            for _ in range(VARIATIONS):
+            for _ in range(VARIATIONS * (4 if len(notice.split()) > 8 else 1)):  # there are few long notices
                 words = notice.split()
-                if len(words) > 6 and rng.random() < 0.3:
+                if len(words) > 8 and rng.random() < 0.3:  # a text that breaks off
+                    words = words[:-rng.randrange(1, 4)]
+                elif len(words) > 6 and rng.random() < 0.3:
                     del words[rng.randrange(len(words) - 3)]
                 words = rng.choices(FILLERS, k=rng.randrange(6)) + words + rng.choices(FILLERS, k=rng.randrange(6))
                 rows.append((label, found_grams(words)))
+    for sentence in OTHER_USES:
+        for _ in range(VARIATIONS):
+            words = sentence.split()
+            start = rng.randrange(len(words) // 2)
+            rows.append((len(CLASSES) - 1, found_grams(words[start:start + rng.randrange(4, 12)])))
     return rows
 
 
@@ -146,7 +175,8 @@ def wrapped_lines(text: str) -> Iterator[tuple[int, list[list[str]]]]:
             yield start, stretch
             stretch = []
         if words:
-            start, stretch = (start if stretch else number), [*stretch, words]
+            start = start if stretch else number
+            stretch.append(words)
             if len(line) < WRAPPED or line.endswith((".", "!", "?")):
                 yield start, stretch
                 stretch = []
@@ -180,7 +210,8 @@ def train(docs: DataFrame) -> Classifier:
         return [found_grams(w) for w in rows if w and not {"license", "licensed", "licence"} & set(w)]
 
     sparse = F.udf(lambda grams: Vectors.sparse(len(GRAMS), grams, [1.0] * len(grams)), VectorUDT())
-    some = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(OTHER_DOCUMENTS)
+    chosen = docs.where("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(OTHER_DOCUMENTS)
+    some = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")  # only ids are sorted, not texts
     others = some.select(F.explode(paragraph_grams("text")).alias("grams")).select(F.lit(len(CLASSES) - 1).alias("label"), "grams")
     known = docs.sparkSession.createDataFrame([*variations(1), (len(CLASSES) - 1, [])], "label int, grams array<int>")
     rows = saved(known.unionByName(others).coalesce(1), "licence-training").select(

@@ -27,6 +27,21 @@ def test_names_each_notice_and_nothing_else(found):
     assert {k: r.licence for k, r in found.items()} == {(i, i % 4): family for i, family in enumerate(EXPECTED.values())}
 
 
+EVERYDAY = {
+    "SPDX-License-Identifier: MIT": "MIT", "This project is MIT licensed.": "MIT", "MIT License": "MIT", "License: Apache 2.0": "Apache-2.0",
+    "Licensed under the GPLv3": "GPL-3.0", "Released under the terms of the MIT licence.": "MIT", "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "ISC",
+    "This is free and unencumbered software released into the public domain.": "Unlicense",
+    "The city council issued a license to the public house on Mill Street": None, "Her driving licence expired in March.": None,
+}
+
+
+def test_everyday_notices_and_other_uses_of_the_word(documents):
+    docs = documents([*EVERYDAY, *["The river is under the bridge of the old town."] * 20])
+    found = {r.doc_id: r.licence for r in licences.licence_notices(docs).collect()}
+    assert found == {i: family for i, family in enumerate(EVERYDAY.values()) if family}
+
+
 GNU = """
 # This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {} License as published by
