@@ -2,8 +2,8 @@
 
 The paths of each host form a tree. Where a position takes many different values (ids, dates, titles) they
 are generalised to ``*``, which leaves templates such as ``/en/*``. Templates that differ in one name are
-siblings; those whose labels don't differ more than chance allows are merged and share their labels. A
-template is rejected if the share of blocked pages among its labels, smoothed towards the share over
+siblings; those whose labels don't differ more than chance allows are merged and share their labels. The same
+template on other hosts tells what to expect on a host without labels. A template is rejected if the share of blocked pages among its labels, smoothed towards the share over
 all pages, is high.
 """
 
@@ -17,8 +17,6 @@ from tessitura.llm.tables import read, saved
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
          ("com/de/", "block"))
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Deeper segments of a path count as one.
-DEPTH = 4
 # A position is variable if it takes more values than this and most of them only once.
 NAMES = 10
 PURITY = 0.8
@@ -58,23 +56,32 @@ def path_templates(paths: DataFrame) -> DataFrame:
 
     Also adds ``family``, the template with its last name generalised as well, which siblings share.
     """
-    tree = paths.withColumn("parts", F.split(F.regexp_replace("path", "^/|/$", ""), "/", DEPTH)).withColumn("template", F.lit(""))
-    for depth in range(DEPTH):
-        tree = tree.withColumn("part", F.get("parts", F.lit(depth)))
-        values = tree.where("part is not null").groupBy("host", "template", "part").agg(F.count("*").alias("n"))
+    open_paths = paths.withColumns({"parts": F.split(F.regexp_replace("path", "^/|/$", ""), "/"), "template": F.lit("")})
+    numbers = F.array_join(F.transform("parts", lambda p: F.concat(F.lit("/"), F.when(p.rlike("[0-9]"), "*").otherwise(p))), "")
+    done = None
+    while True:
+        # A path that shares its template so far with no other has no more siblings to learn from.
+        together = open_paths.groupBy("host", "template").agg((F.count("*") == 1).alias("alone"))
+        open_paths = saved(open_paths.join(together, ["host", "template"]), "url-tree")
+        ends = F.col("alone") | (F.size("parts") == 0)
+        ended = open_paths.where(ends).withColumn("template", F.concat("template", numbers)).drop("parts", "alone")
+        done = ended if done is None else done.unionByName(ended)
+        open_paths = open_paths.where(~ends).drop("alone").withColumn("part", F.col("parts")[0])
+        if open_paths.isEmpty():
+            return saved(done, "url-templates").withColumn("family", F.regexp_replace("template", r"/[^/*]+((/\*)*)$", r"/*$1"))
+        values = open_paths.groupBy("host", "template", "part").agg(F.count("*").alias("n"))
         variable = (values.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("once"))
                     .where((F.col("kinds") > NAMES) & (2 * F.col("once") > F.col("kinds"))).select("host", "template", F.lit(True).alias("vary")))
         name = F.when(F.col("vary") | F.col("part").rlike("[0-9]"), "*").otherwise(F.col("part"))
-        tree = saved(tree.join(variable, ["host", "template"], "left").withColumn(
-            "template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)))
-            .drop("part", "vary"), "url-tree")
-    return tree.drop("parts").withColumn("family", F.regexp_replace("template", r"/[^/*]+((/\*)*)$", r"/*$1"))
+        open_paths = open_paths.join(variable, ["host", "template"], "left").withColumns(
+            {"template": F.concat("template", F.lit("/"), name), "parts": F.slice("parts", 2, F.size("parts"))}).drop("part", "vary")
 
 
 def rejected_templates(labelled: DataFrame) -> DataFrame:
     """``host`` and ``template`` of rejected templates.
 
-    ``labelled`` has ``host``, ``template``, ``family`` and the number of ``blocked`` and ``allowed`` pages.
+    ``labelled`` has ``host``, ``template``, ``family`` and the number of ``blocked`` and ``allowed`` pages. Where a host
+    has few labels, those of the same template on other hosts count, and where these are few too, the share of all.
     """
     total, labels = labelled.agg(F.sum("blocked"), F.sum(F.col("blocked") + F.col("allowed"))).first()
     prior = (total or 0) / (labels or 1)
@@ -88,8 +95,11 @@ def rejected_templates(labelled: DataFrame) -> DataFrame:
     branches = own.join(pooled, ["host", "family"]).select(
         "host", "family", "template", "blocked", "labels", F.when(like, F.lit("")).otherwise(F.col("template")).alias("branch"))
     merged = branches.groupBy("host", "family", "branch").agg(F.sum("blocked").alias("_b"), F.sum("labels").alias("_n"))
-    purity = (F.col("_b") + PRIOR_PAGES * prior) / (F.col("_n") + PRIOR_PAGES)
-    return branches.join(merged.where(purity >= PURITY), ["host", "family", "branch"]).select("host", "template")
+    hosts = own.groupBy("template").agg(F.sum("blocked").alias("_all_b"), F.sum("labels").alias("_all_n"))
+    elsewhere = (F.col("_all_b") - F.col("blocked") + PRIOR_PAGES * prior) / (F.col("_all_n") - F.col("labels") + PRIOR_PAGES)
+    purity = (F.col("_b") + PRIOR_PAGES * elsewhere) / (F.col("_n") + PRIOR_PAGES)
+    return (branches.join(merged, ["host", "family", "branch"]).join(hosts, "template")
+            .where(purity >= PURITY).select("host", "template"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:

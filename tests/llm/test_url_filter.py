@@ -37,6 +37,20 @@ def test_variable_segments_become_wildcards(spark):
     assert (found["a", "/about"], found["b", "/en/about/"], found["b", "/p/q/r/s/t/u"]) == ("/about", "/en/about", "/p/q/r/s/t/u")
 
 
+def test_branches_differ_at_any_depth(spark):
+    paths = [("a", f"/1/b/c/d/e/{branch}/{i}") for branch in ("good", "bad") for i in range(20)] + [("a", "/1/b/c/d"), ("c", "/x//7/y")]
+    found = {(r.host, r.path): r.template for r in url_filter.path_templates(spark.createDataFrame(paths, "host string, path string")).collect()}
+    assert set(found.values()) == {"/*/b/c/d/e/good/*", "/*/b/c/d/e/bad/*", "/*/b/c/d", "/x//*/y"}
+
+
+def test_other_hosts_tell_about_a_host_without_labels(spark):
+    rules = [("bad.com/de/", "block"), ("worse.com/de/", "block"), ("good.com/", "allow")]
+    urls = [f"http://{host}/{branch}/{i}" for host in ("bad.com", "worse.com", "good.com", "new.net")
+            for branch in (("de", "fr") if host != "good.com" else ("fr", "es")) for i in range(30)]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {(r.path.split("/")[1], r.verdict) for r in rows if r.host == "new.net"} == {("de", "block"), ("fr", "allow")}
+
+
 def test_templates_are_rejected_by_their_labels(spark):
     """A host with one bad branch keeps its others; where all labelled branches are bad, new ones are too."""
     rules = [(f"mixed.com/{b}/0", "block" if b == "spam" else "allow") for b in ("spam", "news", "sport")]
