@@ -119,6 +119,19 @@ def test_uncommitted_attempt_is_ignored(spark):
     assert sorted(tuple(r) for r in read_batches(spark, log, schema, "batch").collect()) == [("a", 1, "b1")]
 
 
+def test_a_large_batch_is_read_by_several_tasks(spark):
+    log = tempfile.mkdtemp(prefix="log-") + "/log"
+    append_batches(spark.range(0, 4000, numPartitions=4).withColumn("batch", F.lit("b1")), log, "batch")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("batch", T.StringType())])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a log that is too large to broadcast
+    try:
+        tasks = read_batches(spark, log, schema, "batch").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 4000
+
+
 def test_typed_tsv_binds_by_name(spark, small):
     from tessitura.sources.files import read_tsv_typed
     from tessitura.sources.tables import TRACKS
