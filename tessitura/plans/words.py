@@ -188,7 +188,10 @@ def merge_book_counts(lines: DataFrame, arrivals: DataFrame, log_dir: str) -> Da
 def current_book_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per book, the word counts of its latest arrival."""
     rows = read_batches(spark, log_dir, BOOK_COUNT_LOG, "batch")
-    latest = rows.groupBy("book_id").agg(F.max("arrival").alias("arrival"))
+    # Few arrivals are left once they are distinct. Grouped at once, all words would be sorted by book; the
+    # repartition keeps the two steps apart.
+    arrivals = rows.select("book_id", "arrival").distinct().repartition("book_id")
+    latest = arrivals.groupBy("book_id").agg(F.max("arrival").alias("arrival"))
     return (rows.join(latest, ["book_id", "arrival"], "left_semi").filter(F.col("word").isNotNull())
             .select("book_id", "word", "count"))
 

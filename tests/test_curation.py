@@ -80,6 +80,15 @@ def test_reloaded_book_replaces_its_counts(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(7, "c", 1)]
 
 
+def test_the_latest_arrival_is_found_without_sorting_words(spark):
+    lines = spark.createDataFrame([(7, 1, "a b"), (8, 1, "b")], "book_id long, line_no long, value string")
+    log = tempfile.mkdtemp(prefix="latest-") + "/log"
+    found = words.merge_book_counts(lines, spark.createDataFrame([(7, "1"), (8, "1")], "book_id long, arrival string"), log)
+    steps = [line.lstrip(" :+-") for line in found._jdf.queryExecution().executedPlan().toString().splitlines()]
+    sorted_steps = [below for step, below in zip(steps, steps[1:]) if step.startswith("Sort ")]
+    assert sorted_steps and all(below.startswith("Exchange") for below in sorted_steps)  # distinct arrivals only
+
+
 def test_ingest_rerun_gives_same_table(spark, small):
     out = tempfile.mkdtemp(prefix="ingest-")
     def key(df):
