@@ -31,6 +31,9 @@ SEGMENTS, SEGMENT_BITS = 256, 1 << 20  # 32 MB in all
 PROBES = 6
 BITS_PER_ENTRY = 12  # about one wrong answer in 250
 BLOCK_TOKENS = 200_000
+COUNTED_TOKENS = 1_000_000  # counted together before they are sent on
+PART_BYTES = 8 << 20  # of text for each part of the pair counts
+COMMON_SHARE = 2000  # a word is common if it is at least one in so many
 
 # The end of a text counts as a word, and is also what the first word follows.
 END = np.uint64(xxhash.xxh64_intdigest(b""))
@@ -79,21 +82,109 @@ def least_count(levels):
     return np.where(levels > 0, np.ceil(2 ** ((levels - 1) / 2) - 1e-9), 0)
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``pair`` (0 for single words, 1 for pairs), ``hash`` and count ``n`` of all words and pairs of the texts.
+def pair_rows(part: np.ndarray, before: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """One row for each part: its first words, how many pairs each begins, and these pairs with their summed counts."""
+    order = np.argsort(pairs)
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order[:1]]))
+    counts, kept = np.add.reduceat(counts[order], starts), order[starts]
+    order = np.lexsort((before[kept], part[kept]))
+    part, before, pairs, counts = part[kept][order], before[kept][order], pairs[kept][order], counts[order]
+    first = np.flatnonzero((np.diff(before, prepend=~before[:1]) != 0) | (np.diff(part, prepend=part[:1]) != 0))
+    numbers, cuts = np.unique(part, return_index=True)
+    words, followers = np.searchsorted(first, cuts[1:]), np.diff(first, append=len(part))
+    columns = {"befores": (before[first].view(np.int64), words), "followers": (followers.astype(np.int32), words),
+               "pairs": (pairs.view(np.int64), cuts[1:]), "counts": (counts, cuts[1:])}
+    return pd.DataFrame({"part": numbers.astype(np.int64)} | {
+        name: pd.Series(np.split(values, at), dtype=object) for name, (values, at) in columns.items()})
+
+
+def common_words(texts: DataFrame, parts: int) -> np.ndarray:
+    """Words that begin many pairs, found in a few megabytes of the texts. They only decide how the pairs are dealt out."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, words, _ in token_blocks(batch["text"]):
+                found, n = np.unique(words, return_counts=True)
+                often = n * COMMON_SHARE >= len(words)
+                yield pd.DataFrame({"hash": found[often].view(np.int64)})
+
+    few = texts.select("text").sample(1 / parts, seed=1)
+    return np.sort(np.array([r[0] for r in few.mapInPandas(count, "hash long").distinct().collect()], np.int64).view(np.uint64))
+
 
-    Pairs also have the hash of their first word, ``before``; for single words it is 0.
+def count_pairs(texts: DataFrame, parts: int) -> DataFrame:
+    """Counts of all word pairs, in so many parts with one row each; see ``pair_rows``.
+
+    The pairs that a word begins are in one part, but those of very common words are dealt to all parts.
+    A word also begins as many pairs as it has occurrences, so this counts the single words too.
     """
+    common = common_words(texts, parts) if parts > 1 else np.zeros(0, np.uint64)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, tokens = [], 0
+        for block in chain((b for batch in batches for b in token_blocks(batch["text"])), [None]):
+            if block:
+                held.append(block[1:])
+                tokens += len(block[1])
+            if held and (block is None or tokens >= COUNTED_TOKENS):
+                words, before = map(np.concatenate, zip(*held))
+                part = mixed(before + np.where(np.isin(before, common), words, np.uint64(0))) % np.uint64(parts)
+                yield pair_rows(part, before, pair_hashes(before, words), np.ones(len(words), np.int64))
+                held, tokens = [], 0
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        before, followers, pairs, counts = (np.concatenate(rows[c].to_list()) for c in ("befores", "followers", "pairs", "counts"))
+        before = np.repeat(before.view(np.uint64), followers)
+        return pair_rows(np.full(len(pairs), rows["part"].iloc[0]), before, pairs.view(np.uint64), counts)
+
+    kind = "part long, befores array<long>, followers array<int>, pairs array<long>, counts array<long>"
+    return texts.select("text").mapInPandas(count, kind).groupBy("part").applyInPandas(add_up, kind)
+
+
+def count_words(table: DataFrame, lowest: int) -> DataFrame:
+    """``hash`` and count ``n`` of all words, and what the discounted counts of the pairs that a word begins leave of it: ``spare``.
+
+    The filter rounds counts down, so what it takes from a word's pairs is counted as it will be read.
+    """
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, words, before in token_blocks(batch["text"]):
-                for pair, hashes in enumerate((words, pair_hashes(before, words))):
-                    found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                    yield pd.DataFrame({"pair": np.int8(pair), "hash": found.view(np.int64),
-                                        "before": before[first].view(np.int64) if pair else 0, "n": n})
+            for before, followers, counts in zip(batch["befores"], batch["followers"], batch["counts"]):
+                starts, levels = np.cumsum(followers) - followers, level_of(counts)
+                taken = np.where(levels >= lowest, least_count(levels), counts) - DISCOUNT
+                yield pd.DataFrame({"hash": before, "n": np.add.reduceat(counts, starts), "spare": np.add.reduceat(counts - taken, starts)})
+
+    return (table.select("befores", "followers", "counts").mapInPandas(add_up, "hash long, n long, spare double")
+            .groupBy("hash").agg(F.sum("n").alias("n"), F.sum("spare").alias("spare")))
 
-    return (docs.select("text").mapInPandas(count, "pair byte, hash long, before long, n long").groupBy("pair", "hash", "before")
-            .agg(F.sum("n").alias("n")))
+
+def frequent_pairs(table: DataFrame, lowest: int) -> DataFrame:
+    """``hash`` and count ``n`` of the pairs that go into the filter."""
+    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pairs, counts in zip(batch["pairs"], batch["counts"]):
+                wanted = level_of(counts) >= lowest
+                yield pd.DataFrame({"hash": pairs[wanted], "n": counts[wanted]})
+
+    return table.select("pairs", "counts").mapInPandas(select, "hash long, n long")
+
+
+def dealt(hashes: np.ndarray, parts: int, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each part, with the ``keys`` of its pairs and what belongs to them. A part and a key stand for a pair."""
+    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    numbers, cuts = np.unique(part[order], return_index=True)
+    columns["keys"] = hashes.astype(np.uint32).view(np.int32)
+    return pd.DataFrame({"part": numbers} | {name: pd.Series(np.split(x[order], cuts[1:])[:len(numbers)], dtype=object) for name, x in columns.items()})
+
+
+def rare_pairs(table: DataFrame, lowest: int, parts: int) -> DataFrame:
+    """The pairs that the filter has no room for, dealt to parts."""
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pairs, counts in zip(batch["pairs"], batch["counts"]):
+                wanted = level_of(counts) < lowest
+                yield dealt(pairs[wanted].view(np.uint64), parts, counts=counts[wanted])
+
+    return table.select("pairs", "counts").mapInPandas(deal, "part long, keys array<int>, counts array<long>")
 
 
 def lowest_level(counts: DataFrame, room: int, per_level: bool) -> int:
@@ -127,7 +218,7 @@ def build_filter(pairs: DataFrame, lowest: int) -> np.ndarray:
     levelled = pairs.select("hash", (level_of(F.col("n")) - (lowest - 1)).alias("level")).where("level > 0")
     segments = levelled.groupBy(F.pmod("hash", F.lit(SEGMENTS)).alias("segment")).applyInPandas(fill, "segment long, bits binary")
     out = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in saved(segments, "count-filter").toLocalIterator():
+    for segment, bits in saved(segments, "count-filter", tidy=True).toLocalIterator():
         out[segment] = np.frombuffer(bits, np.uint8)
     return out
 
@@ -173,61 +264,103 @@ class Model:
         """
         return (SMOOTHING + spare) * (count + ADDED) / self.total
 
-    def score(self, texts: pd.Series) -> pd.DataFrame:
+    def score(self, texts: pd.Series) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Sums over each text's tokens as far as the model knows them, and what has to be looked up for the others.
 
-        ``pairs`` and ``priors`` belong to tokens whose pair isn't in the filter. The other lists belong to tokens
-        of which the word or the one before is rare: its hash, and a count of 0. Where the count is known the
-        pair's hash stands for the word's, so that no frequent word gathers in one task of the join.
+        The second result has the text, pair and prior of the tokens whose pair isn't in the filter. The lists in the
+        first belong to tokens of which the word or the one before is rare: its hash, and a count of 0. Where the count
+        is known the pair's hash stands for the word's, so that no frequent word gathers in one task of the join.
         """
         sums = np.zeros((4, len(texts)))
-        missing, rare = [], []
+        missing, rare = [(np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0))], []
         for owner, words, before in token_blocks(texts):
             (count, left), hashes = self.word_counts(words), pair_hashes(before, words)
             context, spare = np.concatenate([[0], count[:-1]]), np.concatenate([[0.0], left[:-1]])
             first = np.flatnonzero(np.concatenate([[True], before[1:] != words[:-1]]))  # words that don't follow the last one
             context[first], spare[first] = self.word_counts(before[first])
-            known, asked = count > 0, np.flatnonzero((count > 0) & (context > 0))
-            levels, prior = read_levels(self.bits, hashes[asked]), self.prior(count[asked], spare[asked])
+            known, both = count > 0, (count > 0) & (context > 0)
+            levels = read_levels(self.bits, hashes)
+            pairs = least_count(np.where(levels > 0, levels + self.lowest - 1, 0))
+            asked = np.flatnonzero(both)
+            prior = self.prior(count[asked], spare[asked])
             # A pair never counts as more than either of its words does.
-            pairs = np.minimum(least_count(np.where(levels > 0, levels + self.lowest - 1, 0)), np.minimum(count, context)[asked])
-            found = levels > 0
-            chances = np.where(found, np.log10(np.where(found, pairs - DISCOUNT, 0) + prior), 0) - np.log10(context[asked] + SMOOTHING)
+            seen = np.minimum(pairs, np.minimum(count, context))[asked]
+            settled = (seen > 0) | (self.lowest <= 1)  # a filter with room for all pairs lacks only those never seen
+            chances = np.where(settled, np.log10(np.where(seen > 0, seen - DISCOUNT, 0) + prior), 0) - np.log10(context[asked] + SMOOTHING)
             for row, values in zip(sums, (np.ones(len(words)), known, np.where(known, np.log10(count + ADDED), 0))):
                 row += np.bincount(owner, values, len(texts))
             sums[3] += np.bincount(owner[asked], chances, len(texts))
-            at = asked[~found]
-            missing.append((owner[at], hashes[at].view(np.int64), prior[~found]))
-            at = np.flatnonzero((count == 0) | (context == 0))
-            rare.append((owner[at], hashes[at].view(np.int64), np.where(known, hashes, words)[at].view(np.int64), count[at],
+            at = asked[~settled]
+            missing.append((owner[at], hashes[at], prior[~settled]))
+            at = np.flatnonzero(~both)
+            rare.append((owner[at], hashes[at].view(np.int64), pairs[at].astype(int), np.where(known, hashes, words)[at].view(np.int64), count[at],
                          np.where(context > 0, hashes, before)[at].view(np.int64), context[at], spare[at]))
-        out = {"n_tokens": sums[0].astype(int), "n_frequent": sums[1].astype(int), "logs": sums[2], "chances": sums[3]}
-        for names, parts in ((("pairs", "priors"), missing), (("rare_pairs", "words", "counts", "befores", "contexts", "spares"), rare)):
-            owner, *columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, int)] * (len(names) + 1)
-            ends = np.searchsorted(owner, np.arange(1, len(texts)))
-            out |= {name: pd.Series(np.split(column, ends)[:len(texts)], dtype=object) for name, column in zip(names, columns)}
-        return pd.DataFrame(out)
+        out = {"n_tokens": sums[0].astype(int), "n_known": sums[1].astype(int), "logs": sums[2], "chances": sums[3]}
+        owner, *columns = map(np.concatenate, zip(*rare)) if rare else [np.zeros(0, int)] * (len(RARE) + 1)
+        ends = np.searchsorted(owner, np.arange(1, len(texts)))
+        out |= {name: pd.Series(np.split(column, ends)[:len(texts)], dtype=object) for name, column in zip(RARE, columns)}
+        return pd.DataFrame(out), tuple(map(np.concatenate, zip(*missing)))
+
+
+RARE = {"pairs": "long", "seen": "long", "words": "long", "counts": "long", "befores": "long", "contexts": "long", "spares": "double"}
+SUMS = {"row": "long", "n_tokens": "long", "n_known": "long", "logs": "double", "chances": "double"}
+FOUND = ", ".join(["doc_id string", *(f"{k} {v}" for k, v in SUMS.items()), *(f"{k} array<{v}>" for k, v in RARE.items())])
+ASKED = f"part long, {FOUND}, rows array<long>, keys array<int>, priors array<float>"
+
+
+def filled(frame: pd.DataFrame, kind: str) -> pd.DataFrame:
+    """The columns of a schema; sums that the frame lacks are 0, and lists empty (many null lists in a row are slow to pass on)."""
+    lacking = [x.split() for x in kind.split(", ") if x.split()[0] not in frame]
+    return frame.assign(**{name: 0 if name in SUMS else pd.Series([()] * len(frame), frame.index, dtype=object) if of.startswith("array") else None for name, of in lacking})
+
 
+def summed(rows: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    found, place = np.unique(rows, return_inverse=True)
+    return pd.DataFrame({"row": found} | {k: np.bincount(place, v, len(found)).astype(float if SUMS[k] == "double" else int) for k, v in columns.items()})
 
-def looked_up(rows: DataFrame, words: DataFrame, pairs: DataFrame, model: Model) -> DataFrame:
-    """What the tokens that the workers couldn't settle add to each ``row``."""
-    def items(names: list[str]) -> DataFrame:
-        return rows.select("row", F.inline(F.arrays_zip(*names)))
 
+def look_up(asked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sums for each ``row``, with what the pairs add that were asked for. A row can come several times."""
+    def answer(asked: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        settled = asked["keys"].map(len) == 0
+        out = [asked[settled].drop(columns=["part", "rows", "keys", "priors"])]
+        if not settled.all():
+            rows, keys, priors = (np.concatenate(asked.loc[~settled, c].to_list()) for c in ("rows", "keys", "priors"))
+            n = np.zeros(len(keys))
+            if len(pairs) and pairs["keys"].map(len).any():
+                known, counts = (np.concatenate(pairs[c].to_list()) for c in ("keys", "counts"))
+                order = np.argsort(known)
+                place = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
+                n = np.where(known[place] == keys, counts[place] - DISCOUNT, 0)
+            out.append(filled(summed(rows, chances=np.log10(n + priors)), FOUND))
+        return pd.concat([x for x in out if len(x)]) if any(map(len, out)) else out[0]
+
+    return asked.groupBy("part").cogroup(pairs.groupBy("part")).applyInPandas(answer, FOUND)
+
+
+def rare_tokens(found: DataFrame, words: DataFrame, model: Model, parts: int) -> DataFrame:
+    """What the tokens with a rare word add to each ``row``, and the pairs that have to be looked up for them."""
     count, context = (F.coalesce(F.when(F.col(known) > 0, F.col(known)), F.col(n), F.lit(0)) for known, n in (("counts", "n"), ("contexts", "m")))
     spare = F.when(F.col("contexts") > 0, F.col("spares")).otherwise(F.coalesce("spare", F.lit(0.0)))
-    unsure = F.col("counts") == 0
-    rare = (items(["rare_pairs", "words", "counts", "befores", "contexts", "spares"])
-            .join(words.select(F.col("hash").alias("words"), "n"), "words", "left")
-            .join(words.select(F.col("hash").alias("befores"), F.col("n").alias("m"), "spare"), "befores", "left")
-            .select("row", F.col("rare_pairs").alias("pairs"), model.prior(count, spare).alias("priors"),
-                    (unsure & F.col("n").isNotNull()).cast("long").alias("others"),
-                    F.when(unsure, F.log10(count + ADDED)).otherwise(0.0).alias("more"),
-                    (-F.log10(context + SMOOTHING)).alias("chance")))
-    missing = items(["pairs", "priors"]).select("*", F.lit(0).cast("long").alias("others"), F.lit(0.0).alias("more"), F.lit(0.0).alias("chance"))
-    return (missing.unionByName(rare).join(pairs.withColumnRenamed("hash", "pairs"), "pairs", "left").groupBy("row")
-            .agg(F.sum("others").alias("others"), F.sum("more").alias("more"),
-                 F.sum(F.col("chance") + F.log10(F.coalesce(F.col("n") - DISCOUNT, F.lit(0.0)) + F.col("priors"))).alias("chance")))
+    tokens = (found.select("row", F.inline(F.arrays_zip(*RARE)))
+              .join(words.select(F.col("hash").alias("words"), "n"), "words", "left")
+              .join(words.select(F.col("hash").alias("befores"), F.col("n").alias("m"), "spare"), "befores", "left")
+              .select("row", "pairs", "seen", count.alias("count"), context.alias("context"), model.prior(count, spare).alias("prior"),
+                      (F.col("counts") == 0).alias("unsure")))
+    lowest = model.lowest
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, pairs, seen, count, context, prior, unsure = (batch[c].to_numpy() for c in batch)
+            most = np.minimum(count, context)
+            seen = np.minimum(seen, most)
+            settled = (seen > 0) | (most == 0) | (lowest <= 1)
+            chances = np.where(settled, np.log10(np.where(seen > 0, seen - DISCOUNT, 0) + prior), 0) - np.log10(context + SMOOTHING)
+            sums = summed(row, n_known=unsure & (count > 0), logs=np.where(unsure, np.log10(count + ADDED), 0), chances=chances)
+            yield filled(sums.assign(part=sums["row"] % parts), ASKED)
+            yield filled(dealt(pairs[~settled].view(np.uint64), parts, rows=row[~settled], priors=prior[~settled].astype(np.float32)), ASKED)
+
+    return tokens.mapInPandas(ask, ASKED)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -238,37 +371,37 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     A-Z case. Each text ends with one more token, so null and empty texts have one. Repeated rows are each
     scored; without any training text all words are equally unlikely.
     """
-    counts = saved(count_tokens(training), "token-counts")
-    words, pairs = counts.where("pair = 0").select("hash", "n"), counts.where("pair = 1").select("hash", "n", "before")
+    parts = 1 + docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // PART_BYTES
+    table = saved(count_pairs(training, parts), "pair-counts", tidy=True)
+    lowest = lowest_level(table.select(F.explode("counts").alias("n")), SEGMENTS * SEGMENT_BITS // BITS_PER_ENTRY, per_level=True)
+    words = saved(count_words(table, lowest), "word-counts", tidy=True)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + ADDED * (distinct + 1)
-    lowest = lowest_level(pairs, SEGMENTS * SEGMENT_BITS // BITS_PER_ENTRY, per_level=True)
-    level = level_of(F.col("n"))
-    # The filter rounds counts down, so what it takes from a word's pairs is counted as it will be read.
-    taken = pairs.groupBy(F.col("before").alias("hash")).agg(
-        F.sum(F.when(level >= lowest, least_count(level)).otherwise(F.col("n")) - DISCOUNT).alias("taken"))
-    words = saved(words.join(taken, "hash", "left").select("hash", "n", (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("spare")), "word-counts")
-    pairs = pairs.drop("before")
     frequent = level_of(F.col("n")) >= lowest_level(words, FREQUENT_WORDS, per_level=False)
-    table = words.where(frequent).toArrow()  # at most FREQUENT_WORDS rows
-    hashes = table["hash"].to_numpy().view(np.uint64)
+    known = words.where(frequent).toArrow()  # at most FREQUENT_WORDS rows
+    hashes = known["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    model = Model(build_filter(pairs, lowest), lowest, hashes[order], table["n"].to_numpy()[order], table["spare"].to_numpy()[order], total)
+    model = Model(build_filter(frequent_pairs(table, lowest), lowest), lowest, hashes[order], known["n"].to_numpy()[order],
+                  known["spare"].to_numpy()[order], total)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("n_tokens long, n_frequent long, logs double, chances double, pairs array<long>, priors array<double>, "
-                  "rare_pairs array<long>, words array<long>, counts array<long>, befores array<long>, contexts array<long>, spares array<double>")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return sent.value.score(texts)
-
-    rows = saved(docs.select("doc_id", score("text").alias("found"), F.monotonically_increasing_id().alias("row"))
-                 .select("doc_id", "row", "found.*"), "scores")
-    full = (rows.select("doc_id", "row", "n_tokens", "n_frequent", "logs", "chances")
-            .join(looked_up(rows, words.where(~frequent), pairs, model), "row", "left").fillna(0, ["others", "more", "chance"]))
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, (owner, pairs, priors) = sent.value.score(batch["text"])
+            row = batch["row"].to_numpy()
+            yield filled(found.assign(doc_id=batch["doc_id"], row=row, part=row % parts), ASKED)
+            yield filled(dealt(pairs, parts, rows=row[owner], priors=priors.astype(np.float32)), ASKED)
+
+    pairs = rare_pairs(table, lowest, parts)
+    asked = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text").mapInPandas(score, ASKED)
+    found = saved(look_up(asked, pairs), "scores", tidy=True)
+    rare = look_up(rare_tokens(found, words.where(~frequent), model, parts), pairs)
+    columns = ["doc_id", *SUMS]
+    full = found.select(columns).unionByName(rare.select(columns)).groupBy("row").agg(
+        F.max("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), *(F.sum(c).alias(c) for c in SUMS if c != "row"))
     return full.select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.col("others")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.col("more") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-        (F.col("chances") + F.col("chance")).alias("score"))
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), F.col("chances").alias("score"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

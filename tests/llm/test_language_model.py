@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessitura.llm import language_model as lm
+from tessitura.llm.tables import saved
 
 
 def tokens(text):
@@ -104,6 +106,32 @@ def test_next_words_have_a_chance_of_one_together(documents, monkeypatch, room,
     assert wrong <= 0.02 * len(asked)  # where the filter holds a pair by mistake
 
 
+@pytest.mark.parametrize("room,entries", [(1 << 20, 1 << 20), (20, 300)])
+def test_scores_do_not_depend_on_the_number_of_parts(documents, monkeypatch, room, entries):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", room)
+    monkeypatch.setattr(lm, "BITS_PER_ENTRY", lm.SEGMENTS * lm.SEGMENT_BITS // entries)
+    docs = documents([*made_up(200), None, ""])
+    found = []
+    for size in (1 << 23, 5000):
+        monkeypatch.setattr(lm, "PART_BYTES", size)
+        found.append({r.doc_id: r for r in lm.score_texts(docs, docs.where("doc_id % 3 > 0")).collect()})
+    assert len(found[0]) == len(found[1]) == 202
+    for i, row in found[0].items():
+        assert tuple(found[1][i])[:4] == tuple(row)[:4] and tuple(found[1][i])[4:] == pytest.approx(tuple(row)[4:], rel=1e-6)
+
+
+def test_counting_leaves_no_shuffle_files(spark, documents):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return {f for f in files.split() if "shuffle_" in f}
+    before = shuffled()
+    saved(lm.count_pairs(documents(made_up(50)), 1), "pair-counts", tidy=True)
+    for _ in range(50):  # they go in the background
+        if left := shuffled() - before:
+            time.sleep(0.2)
+    assert not left
+
+
 def test_filter_returns_every_level_and_few_false_ones(spark):
     rng = np.random.default_rng(4)
     hashes = rng.integers(0, 2**63, 40_000).astype(np.uint64)
