@@ -32,6 +32,7 @@ PROBES = 6
 BITS_PER_ENTRY = 12  # about one wrong answer in 250
 BLOCK_TOKENS = 200_000
 COUNTED_TOKENS = 1_000_000  # counted together before they are sent on
+ASKED_PAIRS = 1_000_000  # dealt out together
 PART_BYTES = 8 << 20  # of text for each part of the pair counts
 COMMON_SHARE = 2000  # a word is common if it is at least one in so many
 
@@ -87,7 +88,8 @@ def pair_rows(part: np.ndarray, before: np.ndarray, pairs: np.ndarray, counts: n
     order = np.argsort(pairs)
     starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order[:1]]))
     counts, kept = np.add.reduceat(counts[order], starts), order[starts]
-    order = np.lexsort((before[kept], part[kept]))
+    order = np.argsort(before[kept])
+    order = order[np.argsort(part[kept][order], kind="stable")]  # much faster than a lexsort of both
     part, before, pairs, counts = part[kept][order], before[kept][order], pairs[kept][order], counts[order]
     first = np.flatnonzero((np.diff(before, prepend=~before[:1]) != 0) | (np.diff(part, prepend=part[:1]) != 0))
     numbers, cuts = np.unique(part, return_index=True)
@@ -253,9 +255,15 @@ class Model:
         """Exact counts of frequent words and what their pairs leave of them, 0 for all others."""
         if not len(self.words):
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[place] == hashes
-        return np.where(known, self.counts[place], 0), np.where(known, self.spare[place], 0.0)
+        distinct, token = np.unique(hashes, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
+        known = self.words[place] == distinct
+        return np.where(known, self.counts[place], 0)[token], np.where(known, self.spare[place], 0.0)[token]
+
+    def pair_levels(self, hashes: np.ndarray) -> np.ndarray:
+        """Level of each token's pair in the filter. Frequent pairs take the most questions, so each distinct pair is read once."""
+        distinct, token = np.unique(hashes, return_inverse=True)
+        return read_levels(self.bits, distinct)[token]
 
     def prior(self, count, spare):
         """What a word has in a context beside the pair's own count. Works on arrays and on columns.
@@ -264,22 +272,21 @@ class Model:
         """
         return (SMOOTHING + spare) * (count + ADDED) / self.total
 
-    def score(self, texts: pd.Series) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def score(self, texts: pd.Series) -> Iterator[tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
         """Sums over each text's tokens as far as the model knows them, and what has to be looked up for the others.
 
-        The second result has the text, pair and prior of the tokens whose pair isn't in the filter. The lists in the
-        first belong to tokens of which the word or the one before is rare: its hash, and a count of 0. Where the count
-        is known the pair's hash stands for the word's, so that no frequent word gathers in one task of the join.
+        Comes in blocks of tokens, so a text can come several times; ``text`` is its number. The second result has the
+        text, pair and prior of the tokens whose pair isn't in the filter. The lists in the first belong to tokens of
+        which the word or the one before is rare: its hash, and a count of 0. Where the count is known the pair's hash
+        stands for the word's, so that no frequent word gathers in one task of the join.
         """
-        sums = np.zeros((4, len(texts)))
-        missing, rare = [(np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0))], []
         for owner, words, before in token_blocks(texts):
             (count, left), hashes = self.word_counts(words), pair_hashes(before, words)
             context, spare = np.concatenate([[0], count[:-1]]), np.concatenate([[0.0], left[:-1]])
             first = np.flatnonzero(np.concatenate([[True], before[1:] != words[:-1]]))  # words that don't follow the last one
             context[first], spare[first] = self.word_counts(before[first])
             known, both = count > 0, (count > 0) & (context > 0)
-            levels = read_levels(self.bits, hashes)
+            levels = self.pair_levels(hashes)
             pairs = least_count(np.where(levels > 0, levels + self.lowest - 1, 0))
             asked = np.flatnonzero(both)
             prior = self.prior(count[asked], spare[asked])
@@ -287,25 +294,25 @@ class Model:
             seen = np.minimum(pairs, np.minimum(count, context))[asked]
             settled = (seen > 0) | (self.lowest <= 1)  # a filter with room for all pairs lacks only those never seen
             chances = np.where(settled, np.log10(np.where(seen > 0, seen - DISCOUNT, 0) + prior), 0) - np.log10(context[asked] + SMOOTHING)
-            for row, values in zip(sums, (np.ones(len(words)), known, np.where(known, np.log10(count + ADDED), 0))):
-                row += np.bincount(owner, values, len(texts))
-            sums[3] += np.bincount(owner[asked], chances, len(texts))
-            at = asked[~settled]
-            missing.append((owner[at], hashes[at], prior[~settled]))
+            numbers = np.arange(owner[0], owner[-1] + 1)
+            place = owner - owner[0]
+            out = {"text": numbers, "n_tokens": np.bincount(place), "n_known": np.bincount(place, known).astype(int),
+                   "logs": np.bincount(place, np.where(known, np.log10(count + ADDED), 0)),
+                   "chances": np.bincount(place[asked], chances, len(numbers))}
             at = np.flatnonzero(~both)
-            rare.append((owner[at], hashes[at].view(np.int64), pairs[at].astype(int), np.where(known, hashes, words)[at].view(np.int64), count[at],
-                         np.where(context > 0, hashes, before)[at].view(np.int64), context[at], spare[at]))
-        out = {"n_tokens": sums[0].astype(int), "n_known": sums[1].astype(int), "logs": sums[2], "chances": sums[3]}
-        owner, *columns = map(np.concatenate, zip(*rare)) if rare else [np.zeros(0, int)] * (len(RARE) + 1)
-        ends = np.searchsorted(owner, np.arange(1, len(texts)))
-        out |= {name: pd.Series(np.split(column, ends)[:len(texts)], dtype=object) for name, column in zip(RARE, columns)}
-        return pd.DataFrame(out), tuple(map(np.concatenate, zip(*missing)))
+            rare = (hashes[at].view(np.int64), pairs[at].astype(int), np.where(known, hashes, words)[at].view(np.int64), count[at],
+                    np.where(context > 0, hashes, before)[at].view(np.int64), context[at], spare[at])
+            ends = np.searchsorted(owner[at], numbers[1:])
+            out |= {name: pd.Series(np.split(column, ends), dtype=object) for name, column in zip(RARE, rare)}
+            at = asked[~settled]
+            yield pd.DataFrame(out), (owner[at], hashes[at], prior[~settled])
 
 
 RARE = {"pairs": "long", "seen": "long", "words": "long", "counts": "long", "befores": "long", "contexts": "long", "spares": "double"}
 SUMS = {"row": "long", "n_tokens": "long", "n_known": "long", "logs": "double", "chances": "double"}
-FOUND = ", ".join(["doc_id string", *(f"{k} {v}" for k, v in SUMS.items()), *(f"{k} array<{v}>" for k, v in RARE.items())])
-ASKED = f"part long, {FOUND}, rows array<long>, keys array<int>, priors array<float>"
+ADDED_UP = ", ".join(f"{k} {v}" for k, v in SUMS.items())
+FOUND = ", ".join(["doc_id string", ADDED_UP, *(f"{k} array<{v}>" for k, v in RARE.items())])
+ASKED = "part long, rows array<long>, keys array<int>, priors array<float>"
 
 
 def filled(frame: pd.DataFrame, kind: str) -> pd.DataFrame:
@@ -319,8 +326,11 @@ def summed(rows: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"row": found} | {k: np.bincount(place, v, len(found)).astype(float if SUMS[k] == "double" else int) for k, v in columns.items()})
 
 
-def look_up(asked: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sums for each ``row``, with what the pairs add that were asked for. A row can come several times."""
+def look_up(asked: DataFrame, pairs: DataFrame, kind: str) -> DataFrame:
+    """Sums for each ``row``, with what the pairs add that were asked for. A row can come several times.
+
+    ``kind`` has the columns that ``asked`` has beside those of ``ASKED``.
+    """
     def answer(asked: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         settled = asked["keys"].map(len) == 0
         out = [asked[settled].drop(columns=["part", "rows", "keys", "priors"])]
@@ -332,10 +342,10 @@ def look_up(asked: DataFrame, pairs: DataFrame) -> DataFrame:
                 order = np.argsort(known)
                 place = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
                 n = np.where(known[place] == keys, counts[place] - DISCOUNT, 0)
-            out.append(filled(summed(rows, chances=np.log10(n + priors)), FOUND))
+            out.append(filled(summed(rows, chances=np.log10(n + priors)), kind))
         return pd.concat([x for x in out if len(x)]) if any(map(len, out)) else out[0]
 
-    return asked.groupBy("part").cogroup(pairs.groupBy("part")).applyInPandas(answer, FOUND)
+    return asked.groupBy("part").cogroup(pairs.groupBy("part")).applyInPandas(answer, kind)
 
 
 def rare_tokens(found: DataFrame, words: DataFrame, model: Model, parts: int) -> DataFrame:
@@ -347,7 +357,7 @@ def rare_tokens(found: DataFrame, words: DataFrame, model: Model, parts: int) ->
               .join(words.select(F.col("hash").alias("befores"), F.col("n").alias("m"), "spare"), "befores", "left")
               .select("row", "pairs", "seen", count.alias("count"), context.alias("context"), model.prior(count, spare).alias("prior"),
                       (F.col("counts") == 0).alias("unsure")))
-    lowest = model.lowest
+    lowest, kind = model.lowest, f"{ASKED}, {ADDED_UP}"
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -357,10 +367,10 @@ def rare_tokens(found: DataFrame, words: DataFrame, model: Model, parts: int) ->
             settled = (seen > 0) | (most == 0) | (lowest <= 1)
             chances = np.where(settled, np.log10(np.where(seen > 0, seen - DISCOUNT, 0) + prior), 0) - np.log10(context + SMOOTHING)
             sums = summed(row, n_known=unsure & (count > 0), logs=np.where(unsure, np.log10(count + ADDED), 0), chances=chances)
-            yield filled(sums.assign(part=sums["row"] % parts), ASKED)
-            yield filled(dealt(pairs[~settled].view(np.uint64), parts, rows=row[~settled], priors=prior[~settled].astype(np.float32)), ASKED)
+            yield filled(sums.assign(part=sums["row"] % parts), kind)
+            yield filled(dealt(pairs[~settled].view(np.uint64), parts, rows=row[~settled], priors=prior[~settled].astype(np.float32)), kind)
 
-    return tokens.mapInPandas(ask, ASKED)
+    return tokens.mapInPandas(ask, kind)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -385,19 +395,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                   known["spare"].to_numpy()[order], total)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
+    kind = f"{ASKED}, {FOUND}"
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def deal() -> pd.DataFrame:
+            rows, pairs, priors = map(np.concatenate, zip(*held))
+            return filled(dealt(pairs, parts, rows=rows, priors=priors.astype(np.float32)), kind)
+
+        held, size = [], 0
         for batch in batches:
-            found, (owner, pairs, priors) = sent.value.score(batch["text"])
-            row = batch["row"].to_numpy()
-            yield filled(found.assign(doc_id=batch["doc_id"], row=row, part=row % parts), ASKED)
-            yield filled(dealt(pairs, parts, rows=row[owner], priors=priors.astype(np.float32)), ASKED)
+            ids, rows = batch["doc_id"].to_numpy(), batch["row"].to_numpy()
+            for found, (owner, pairs, priors) in sent.value.score(batch["text"]):
+                text = found.pop("text")
+                yield filled(found.assign(doc_id=ids[text], row=rows[text], part=rows[text] % parts), kind)
+                held.append((rows[owner], pairs, priors))
+                size += len(pairs)
+                if size >= ASKED_PAIRS:
+                    yield deal()
+                    held, size = [], 0
+        if size:
+            yield deal()
 
     pairs = rare_pairs(table, lowest, parts)
-    asked = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text").mapInPandas(score, ASKED)
-    found = saved(look_up(asked, pairs), "scores", tidy=True)
-    rare = look_up(rare_tokens(found, words.where(~frequent), model, parts), pairs)
+    asked = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text").mapInPandas(score, kind)
+    found = saved(look_up(asked, pairs, FOUND), "scores", tidy=True)
+    rare = look_up(rare_tokens(found, words.where(~frequent), model, parts), pairs, ADDED_UP)
     columns = ["doc_id", *SUMS]
-    full = found.select(columns).unionByName(rare.select(columns)).groupBy("row").agg(
+    full = found.select(columns).unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), *(F.sum(c).alias(c) for c in SUMS if c != "row"))
     return full.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

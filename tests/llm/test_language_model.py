@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessitura.llm import language_model as lm
 from tessitura.llm.tables import saved
+from tessitura.llm.text import word_lists
 
 
 def tokens(text):
@@ -120,6 +121,38 @@ def test_scores_do_not_depend_on_the_number_of_parts(documents, monkeypatch, roo
         assert tuple(found[1][i])[:4] == tuple(row)[:4] and tuple(found[1][i])[4:] == pytest.approx(tuple(row)[4:], rel=1e-6)
 
 
+@pytest.mark.parametrize("entries", [1 << 20, 300])
+def test_texts_cut_into_blocks_keep_their_scores(documents, monkeypatch, entries):
+    """Also with ids that are null or come twice, and texts that are null, empty or longer than a block."""
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(lm, "BITS_PER_ENTRY", lm.SEGMENTS * lm.SEGMENT_BITS // entries)
+    texts = made_up(100)
+    docs = documents([*texts, " ".join(texts), None, ""]).withColumn("doc_id", F.when(F.col("doc_id") != 3, F.floor(F.col("doc_id") / 2)))
+
+    def scores():
+        return sorted(lm.score_texts(docs, docs).collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.n_tokens, r.base_score))
+    whole = scores()
+    monkeypatch.setattr(lm, "BLOCK_TOKENS", 70)
+    monkeypatch.setattr(lm, "ASKED_PAIRS", 50)
+    cut = scores()
+    assert len(whole) == len(cut) == 103 and sum(r.doc_id is None for r in cut) == 1
+    for a, b in zip(whole, cut):
+        assert tuple(a)[:4] == tuple(b)[:4] and tuple(a)[4:] == pytest.approx(tuple(b)[4:], rel=1e-6)
+
+
+def test_a_repeated_pair_is_read_once_and_long_texts_come_in_blocks(monkeypatch):
+    asked = []
+    monkeypatch.setattr(lm, "read_levels", lambda bits, hashes: asked.append(hashes) or np.zeros(len(hashes), int))
+    monkeypatch.setattr(lm, "BLOCK_TOKENS", 1000)
+    monkeypatch.setattr(word_lists, "__defaults__", (True, b"", 500))
+    none = np.zeros(0)
+    model = lm.Model(none, 1, none.astype(np.uint64), none, none, 1.0)
+    found = [sums for sums, _ in model.score(pd.Series(["a b " * 2000, None]))]
+    assert all(len(np.unique(hashes)) == len(hashes) <= 4 for hashes in asked)
+    assert sum(sums["n_tokens"].sum() for sums in found) == 4002
+    assert max(sums["words"].map(len).max() for sums in found) <= 1300
+
+
 def test_counting_leaves_no_shuffle_files(spark, documents):
     def shuffled():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
