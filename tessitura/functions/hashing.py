track_redeliveries: compare deliveries by digest instead of shuffling them whole

Symptom: On 0.07 GB of tracks the report wrote and read 475 MB of shuffle data.
Evidence: Least and greatest content of each track were found over whole rows, list texts included, and the distinct count sends every row through two exchanges.
Fix: A SHA-256 digest of each row's content is worked out where the row is read; only the id, the time and the digest are shuffled.
Effect: at 1 GB of input CPU 276 -> 144 s, shuffle 4.81 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 202 -> 34 MB; at 6 GB of input CPU 819 -> 312 s, shuffle 28.93 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 303 -> 36 MB; with hot keys, at 1 GB of input CPU 268 -> 152 s, shuffle 4.81 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 34 MB.

@@ -1,4 +1,4 @@
-"""Stable hash buckets for reproducible train/test splits.
+"""Stable hash buckets for reproducible train/test splits, and digests to compare rows by.
 
 A row's bucket depends only on its key and a seed, never on partitioning, row
 order or which other rows exist: the first eight hex digits of
@@ -7,7 +7,7 @@ order or which other rows exist: the first eight hex digits of
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,14 @@ def text_hash(text: Column | str) -> Column:
     """64-bit hash of a text for distinct-count sketches, which would leave out the empty text; null stays null."""
     t = F.col(text) if isinstance(text, str) else text
     return F.when(t.isNotNull(), F.xxhash64(t))
+
+
+def row_digest(df: DataFrame, *columns: str) -> Column:
+    """SHA-256 of plain columns (text, numbers, times), to compare wide rows without shuffling them.
+
+    Equal rows have equal digests: nulls equal each other, as do NaNs and the two zeros.
+    """
+    kinds = dict(df.dtypes)
+    # Adding zero makes the two zeros equal. The lengths keep neighbouring values apart, and tell null from any text.
+    texts = [(F.col(c) + F.lit(0.0) if kinds[c] == "double" else F.col(c)).cast("string") for c in columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)

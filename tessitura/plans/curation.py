@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessitura.functions.hashing import row_digest
 from tessitura.functions.lists import first_term
 from tessitura.operators.features import SCALAR_SLOTS, parse_track_lists
 from tessitura.operators.tracks import VALIDITY_COLUMNS, failed_rules, is_valid
@@ -64,18 +65,22 @@ def quarantine_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks with more than one row: rows, deliveries, copies, first/last arrival, changed.
 
-    ``changed`` compares the least and greatest content (every column but
-    loaded_at) of the track's rows, so equal rows (nulls equal) give false.
+    ``changed`` compares the least and greatest digest of the content (every column
+    but loaded_at) of the track's rows, so equal rows (nulls equal) give false.
     """
-    raw = read_table(spark, tables_dir, "tracks")
-    content = F.struct(*[c for c in raw.columns if c not in ("track_id", "loaded_at")])
-    per = raw.groupBy("track_id").agg(
+    return redeliveries(read_table(spark, tables_dir, "tracks"))
+
+
+def redeliveries(raw: DataFrame) -> DataFrame:
+    """The report of ``track_redeliveries`` for any deliveries. Only digests of their wide content are shuffled."""
+    content = row_digest(raw, *[c for c in raw.columns if c not in ("track_id", "loaded_at")])
+    per = raw.select("track_id", "loaded_at", content.alias("_content")).groupBy("track_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("loaded_at").alias("deliveries"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
-        F.min(content).alias("_lo"), F.max(content).alias("_hi"))
+        F.min("_content").alias("_lo"), F.max("_content").alias("_hi"))
     return per.filter(F.col("rows") > 1).select(
         "track_id", "rows", "deliveries", (F.col("rows") - F.col("deliveries")).alias("copies"),
-        "first_loaded_at", "last_loaded_at", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("changed"))
+        "first_loaded_at", "last_loaded_at", (F.col("_lo") != F.col("_hi")).alias("changed"))
 
 
 UPSERT_VALUES = ("artist_terms", "year", "tempo", "time_signature")

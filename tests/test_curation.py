@@ -117,3 +117,30 @@ def test_derived_training_table_follows_its_input(spark, small):
     second = features.write_training_table(spark, tables)
     assert second != first
     assert spark.read.parquet(second).count() < spark.read.parquet(first).count()
+
+
+def test_redeliveries_compare_wide_content_by_digest(spark):
+    """Each pair of rows tells whether the content counts as changed; the plan shuffles no content."""
+    one, other = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    nan, moment = float("nan"), datetime(2020, 5, 1, 12, 0, 0, 1)
+    pairs = {
+        "equal": [("a", "b", 1.0, moment), ("a", "b", 1.0, moment), False],
+        "nulls": [(None, None, None, moment), (None, None, None, moment), False],
+        "null or empty": [(None, "", 1.0, moment), ("", None, 1.0, moment), True],
+        "null or its sign": [(None, "a", 1.0, moment), ("-", "a", 1.0, moment), True],
+        "moved between columns": [("a1:", "b", 1.0, moment), ("a", "1:b", 1.0, moment), True],
+        "not numbers": [("a", "b", nan, moment), ("a", "b", nan, moment), False],
+        "zeros": [("a", "b", 0.0, moment), ("a", "b", -0.0, moment), False],
+        "last digit": [("a", "b", 0.1 + 0.2, moment), ("a", "b", 0.3, moment), True],
+        "microsecond": [("a", "b", 1.0, moment), ("a", "b", 1.0, moment.replace(microsecond=2)), True],
+        None: [("a", "b", 1.0, moment), ("a", "c", 1.0, moment), True],
+    }
+    rows = [(k, at, *content) for k, (x, y, _) in pairs.items() for at, content in ((one, x), (other, y), (other, y))]
+    raw = spark.createDataFrame([*rows, ("once", one, "a", "b", 1.0, moment)],
+                                "track_id string, loaded_at timestamp_ntz, title string, release string, tempo double, analyzed_at timestamp_ntz")
+    found = curation.redeliveries(raw)
+    assert {r.track_id: r.changed for r in found.collect()} == {k: changed for k, (_, _, changed) in pairs.items()}
+    assert {(r.rows, r.deliveries, r.copies, r.first_loaded_at, r.last_loaded_at) for r in found.collect()} == {(3, 2, 1, one, other)}
+    assert curation.redeliveries(raw.limit(0)).count() == 0
+    grouped = next(x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x)
+    assert "_content" in grouped and "title" not in grouped
