@@ -52,14 +52,15 @@ def channel_means(arr: Column | str, width: int = 12) -> Column:
     """Per channel ``j``: the sum of items at positions ``i % width == j`` over whole frames.
 
     Fewer than ``width`` items (or a null array) give ``width`` nulls; a null
-    item makes its channel null.
+    item makes its channel null. Each channel visits only its own positions, so
+    every item is read once.
     """
     a = _col(arr)
     frames = _frames(a, width)
     sums = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda j: F.aggregate(F.filter(a, lambda x, i: i % width == j),
-                              F.lit(0.0), lambda acc, x: acc + x))
+        lambda j: F.aggregate(F.sequence(j, F.size(a) - 1, F.lit(width)),
+                              F.lit(0.0), lambda acc, i: acc + F.get(a, i)))
     return F.when(F.size(a) >= width, divide_array(sums, frames)).otherwise(_null_channels(width))
 
 
